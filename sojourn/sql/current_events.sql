@@ -1,0 +1,4 @@
+-- Current version of every event id: the row recorded last.
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY recorded_at DESC) AS rn FROM flow_events
+) WHERE rn = 1

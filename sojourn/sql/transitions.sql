@@ -1,0 +1,48 @@
+-- Transitions by a self-join of each event's step to the case's next step.
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY recorded_at DESC) AS rn FROM flow_events
+  ) WHERE rn = 1
+),
+ev AS (
+  SELECT c.*, c.encounter_number AS case_id, ft.name AS state
+  FROM cur c JOIN flow_types ft ON c.flow_type_id = ft.id
+  WHERE c.event_time IS NOT NULL
+),
+ends AS (
+  SELECT DISTINCT case_id, state, visit_type_id FROM ev WHERE state IN ('Arrived', 'Check-out')
+),
+complete AS (
+  SELECT case_id FROM ends GROUP BY case_id
+  HAVING count(*) = 2 AND count(DISTINCT visit_type_id) = 1
+),
+stepped AS (
+  SELECT e.*, dense_rank() OVER (PARTITION BY case_id ORDER BY event_time) AS step
+  FROM ev e WHERE case_id IN (SELECT case_id FROM complete)
+),
+pairs AS (
+  SELECT a.id, a.case_id, a.state, a.event_time, a.doctor_id, a.visit_type_id, a.location_pod_id, a.date_id,
+         b.state AS successor_state, b.event_time AS successor_time
+  FROM stepped a LEFT JOIN stepped b ON a.case_id = b.case_id AND b.step = a.step + 1
+),
+shaped AS (
+  SELECT *,
+    CASE WHEN state = 'Check-out' THEN 'Check-out' ELSE coalesce(successor_state, 'Check-out') END AS next_state,
+    CAST(date_diff('minute', date_trunc('minute', event_time),
+                   date_trunc('minute', coalesce(successor_time, event_time))) AS BIGINT) AS duration
+  FROM pairs
+  WHERE event_time >= TIMESTAMP '2016-01-01'
+    AND (state = 'Check-out' OR (successor_state IS NOT NULL AND state <> successor_state))
+),
+picked AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY case_id, next_state, event_time ORDER BY id) AS rn FROM shaped
+  ) WHERE rn = 1
+)
+SELECT p.case_id, l.location_code AS location, d.name_last AS doctor, v.name AS visit_type,
+       p.state, p.next_state, p.duration
+FROM picked p
+JOIN doctors d ON p.doctor_id = d.id
+JOIN visit_types v ON p.visit_type_id = v.id
+JOIN location_pods l ON p.location_pod_id = l.id
+JOIN time_periods t ON p.date_id = t.id
