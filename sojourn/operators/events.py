@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.joins import sized_broadcast
+from sojourn.functions.lineage import materialize
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
 
 
@@ -69,7 +70,7 @@ def event_steps(events: DataFrame) -> DataFrame:
 
     Tied events share a step and steps have no gaps.
     """
-    stepped = local_steps(events)
+    stepped = materialize(local_steps(events))
     days = case_days(stepped).select("case_id", "_day", "_step_offset")
     return (
         stepped.join(days, ["case_id", "_day"], "inner")
@@ -86,9 +87,12 @@ def _successor_struct(prefix: str = "") -> list:
     return [F.col(f"{prefix}{c}").alias(names[c]) for c in SUCCESSOR_FIELDS]
 
 
-def successor_pairs(events: DataFrame, cases: DataFrame | None = None) -> DataFrame:
+def successor_pairs(stepped: DataFrame, cases: DataFrame | None = None) -> DataFrame:
     """Pair every event with each event of its case's next distinct time.
 
+    `stepped` is the output of `local_steps`, best materialized, since it is
+    read three times (rows, per-day table, first steps of each day).
+
     Ties fan out: an event followed by k tied events yields k rows. An event
     of the case's last step yields one row whose successor columns
     (successor_id, successor_state, successor_time) are NULL. If `cases`
@@ -100,7 +104,6 @@ def successor_pairs(events: DataFrame, cases: DataFrame | None = None) -> DataFr
     step of a day pairs with the first step of the case's next day through a
     join with a small table holding only those first steps.
     """
-    stepped = local_steps(events)
     days = case_days(stepped)
     if cases is not None:
         days = days.join(cases, "case_id", "left_semi")

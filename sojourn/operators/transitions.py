@@ -14,8 +14,9 @@ The rules, in order:
 * the winning event's doctor, visit type, location and time period are joined
   in; an event lacking any of them is dropped.
 
-Filtering by `since` before pairing is safe: an event on or after the bound
-has all its successors on or after it too, so no kept pair changes.
+The decoded events are stepped once per (case, day) and materialized; the
+complete-case test, the per-day table and the pairing all read that copy, so
+the raw feed is scanned and shuffled once.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.scalar import minute_boundaries
-from sojourn.operators.events import complete_cases, event_features, successor_pairs
+from sojourn.functions.lineage import materialize
+from sojourn.operators.events import complete_cases, event_features, local_steps, successor_pairs
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
 
 TRANSITION_COLUMNS = ("case_id", "location", "doctor", "visit_type", "state", "next_state", "duration")
@@ -37,12 +39,17 @@ def raw_transitions(decoded: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataFr
     location_pod_id, date_id) so the features can be attached afterwards.
     """
     absorbing = F.lit(spec.absorbing_state)
-    cases = complete_cases(decoded, spec)
-    recent = decoded.where(F.col("event_time") >= F.lit(spec.since).cast("timestamp_ntz")).select(
-        "id", "case_id", "state", "event_time", "doctor_id", "visit_type_id", "location_pod_id", "date_id"
+    stepped = materialize(
+        local_steps(
+            decoded.select(
+                "id", "case_id", "state", "event_time",
+                "doctor_id", "visit_type_id", "location_pod_id", "date_id",
+            )
+        )
     )
-    pairs = successor_pairs(recent, cases)
-    kept = pairs.where(
+    cases = complete_cases(stepped, spec)
+    pairs = successor_pairs(stepped, cases)
+    kept = pairs.where(F.col("event_time") >= F.lit(spec.since).cast("timestamp_ntz")).where(
         (F.col("state") == absorbing)
         | (F.col("successor_state").isNotNull() & (F.col("state") != F.col("successor_state")))
     )
