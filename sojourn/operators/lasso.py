@@ -256,7 +256,9 @@ def _problem_frames(mom: DataFrame, p: int, spec: FlowSpec, kind: str, names: li
         return pd.DataFrame(rows, columns=cols)
 
     ship_library(mom.sparkSession)
-    return mom.groupBy("state").applyInPandas(run, schema)
+    # A few moment rows per state: spread the states so their solves run in parallel.
+    spread = mom.repartition(mom.sparkSession.sparkContext.defaultParallelism, "state")
+    return spread.groupBy("state").applyInPandas(run, schema)
 
 
 def lasso_table(frame: DataFrame, features: list[str], names: list[str], kind: str,

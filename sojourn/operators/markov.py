@@ -203,7 +203,10 @@ def solve_chains(edges: DataFrame, keys: list[str], spec: FlowSpec = DEFAULT_SPE
         return pd.DataFrame(rows, columns=schema.fieldNames())
 
     ship_library(edges.sparkSession)
-    return src.groupBy(*grouping).applyInPandas(solve, schema)
+    # The edge table is tiny, so adaptive execution would merge it into one
+    # partition; the solve is Python work per model, so spread the models.
+    spread = src.repartition(edges.sparkSession.sparkContext.defaultParallelism, *grouping)
+    return spread.groupBy(*grouping).applyInPandas(solve, schema)
 
 
 @dataclass

@@ -50,8 +50,9 @@ class CurrentEventsTable:
             raise
 
     def last_applied(self) -> tuple[int, dt.date | None]:
-        row = self._progress().orderBy(F.col("batch").desc()).limit(1).collect()
-        return (row[0].batch, row[0].last_day) if row else (-1, None)
+        """The highest batch number and the latest day applied so far (re-applying an old day moves neither)."""
+        row = self._progress().agg(F.max("batch").alias("b"), F.max("last_day").alias("d")).collect()[0]
+        return (row.b if row.b is not None else -1, row.d)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Merge rows (with a `_day` column) of one or more whole days; record the last day."""
