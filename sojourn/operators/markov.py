@@ -125,9 +125,9 @@ def matrix_validity(edges: DataFrame, keys: list[str], spec: FlowSpec = DEFAULT_
 def _solve_one(pdf: pd.DataFrame, absorbing: str, start: str | None) -> tuple[str, int, str | None, list]:
     """Status, transient count, start state and N entries for one model's edges."""
     seen = sorted(set(pdf["state"]))
-    if absorbing not in seen:
-        return "no_absorbing", 0, None, []
     transient = [s for s in seen if s != absorbing]
+    if absorbing not in seen:
+        return "no_absorbing", len(transient), None, []
     if not transient:
         return "no_transient", 0, None, []
     idx = {s: i for i, s in enumerate(transient)}

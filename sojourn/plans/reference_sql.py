@@ -299,3 +299,112 @@ f AS (
         + " FROM f) ON COLUMNS(* EXCLUDE (n_checked)) INTO NAME rule VALUE n_failed",
     ),
 }
+
+
+def _chain_ctes(rows: str) -> str:
+    """Chains per (pred_var, pred_val) over `rows`: status by reachability, N by power series.
+
+    Expected visits are summed as I + Q + Q^2 + ... over at most 400 steps,
+    which is far beyond what these chains need to converge.
+    """
+    return f"""
+rows AS ({rows}),
+st AS (SELECT pred_var, pred_val, state, count(*) AS n, avg(duration) AS mean_minutes FROM rows GROUP BY ALL),
+tr AS (SELECT pred_var, pred_val, state FROM st WHERE state <> 'Check-out'),
+q AS (
+  SELECT r.pred_var, r.pred_val, r.state AS s, r.next_state AS t, count(*) / any_value(st.n) AS p
+  FROM rows r JOIN st USING (pred_var, pred_val, state)
+  JOIN tr x ON x.pred_var = r.pred_var AND x.pred_val = r.pred_val AND x.state = r.next_state
+  WHERE r.state <> 'Check-out'
+  GROUP BY r.pred_var, r.pred_val, r.state, r.next_state
+),
+exits AS (
+  SELECT DISTINCT r.pred_var, r.pred_val, r.state FROM rows r
+  WHERE r.state <> 'Check-out' AND NOT EXISTS (
+    SELECT 1 FROM tr x WHERE x.pred_var = r.pred_var AND x.pred_val = r.pred_val AND x.state = r.next_state)
+),
+reach(pred_var, pred_val, a, b) AS (
+  SELECT pred_var, pred_val, state, state FROM tr
+  UNION
+  SELECT r.pred_var, r.pred_val, r.a, q.t FROM reach r
+  JOIN q ON q.pred_var = r.pred_var AND q.pred_val = r.pred_val AND q.s = r.b
+),
+stuck AS (
+  SELECT DISTINCT t.pred_var, t.pred_val FROM tr t WHERE NOT EXISTS (
+    SELECT 1 FROM reach r JOIN exits e ON e.pred_var = r.pred_var AND e.pred_val = r.pred_val AND e.state = r.b
+    WHERE r.pred_var = t.pred_var AND r.pred_val = t.pred_val AND r.a = t.state)
+),
+model_status AS (
+  SELECT m.pred_var, m.pred_val,
+    CASE WHEN NOT bool_or(m.state = 'Check-out') THEN 'no_absorbing'
+         WHEN count(*) FILTER (WHERE m.state <> 'Check-out') = 0 THEN 'no_transient'
+         WHEN any_value(k.pred_var) IS NOT NULL THEN 'singular' ELSE 'ok' END AS status,
+    CAST(count(*) FILTER (WHERE m.state <> 'Check-out') AS INTEGER) AS n_transient
+  FROM st m LEFT JOIN stuck k USING (pred_var, pred_val) GROUP BY m.pred_var, m.pred_val
+),
+walk(pred_var, pred_val, k, start, state, v) AS (
+  SELECT t.pred_var, t.pred_val, 0, t.state, t.state, 1.0::DOUBLE
+  FROM tr t JOIN model_status m USING (pred_var, pred_val) WHERE m.status = 'ok'
+  UNION ALL
+  SELECT w.pred_var, w.pred_val, w.k + 1, w.start, q.t, sum(w.v * q.p)
+  FROM walk w JOIN q ON q.pred_var = w.pred_var AND q.pred_val = w.pred_val AND q.s = w.state
+  WHERE w.k < 400
+  GROUP BY w.pred_var, w.pred_val, w.k, w.start, q.t
+  HAVING sum(w.v * q.p) > 1e-20
+),
+visits AS (
+  SELECT a.pred_var, a.pred_val, a.state AS starting_from, b.state, coalesce(sum(w.v), 0.0) AS expected_visits
+  FROM tr a JOIN tr b ON a.pred_var = b.pred_var AND a.pred_val = b.pred_val
+  JOIN model_status m ON m.pred_var = a.pred_var AND m.pred_val = a.pred_val AND m.status = 'ok'
+  LEFT JOIN walk w ON w.pred_var = a.pred_var AND w.pred_val = a.pred_val AND w.start = a.state AND w.state = b.state
+  GROUP BY ALL
+),
+start_state AS (SELECT pred_var, pred_val, min(state) AS start FROM tr GROUP BY ALL),
+preds AS (
+  SELECT v.pred_var, v.pred_val, v.starting_from, v.state, v.expected_visits, s.mean_minutes,
+         v.expected_visits * s.mean_minutes AS predicted_duration
+  FROM visits v JOIN start_state x ON x.pred_var = v.pred_var AND x.pred_val = v.pred_val AND x.start = v.starting_from
+  JOIN st s ON s.pred_var = v.pred_var AND s.pred_val = v.pred_val AND s.state = v.state
+)"""
+
+
+GLOBAL_ROWS = "SELECT 'all' AS pred_var, 'all' AS pred_val, case_id, state, next_state, duration FROM trans"
+SEGMENT_ROWS = "SELECT pred_var, pred_val, case_id, state, next_state, duration FROM seg"
+GLOBAL_CHAIN = "WITH RECURSIVE " + TRANSITIONS_CTE.strip() + "," + _chain_ctes(GLOBAL_ROWS)
+SEGMENT_CHAIN = "WITH RECURSIVE " + SEGMENTS_CTE.strip() + "," + _chain_ctes(SEGMENT_ROWS)
+
+REFERENCE_SQL.update({
+    "global_chain_predictions": GLOBAL_CHAIN
+    + "\nSELECT starting_from, state, expected_visits, mean_minutes, predicted_duration FROM preds",
+    "global_expected_visits": GLOBAL_CHAIN + "\nSELECT starting_from, state, expected_visits FROM visits",
+    "observed_vs_expected_visits": GLOBAL_CHAIN
+    + """
+SELECT p.state, p.expected_visits, r.n_rows, r.n_rows / (SELECT count(DISTINCT case_id) FROM trans) AS observed_visits,
+       r.n_rows / (SELECT count(DISTINCT case_id) FROM trans) - p.expected_visits AS difference
+FROM preds p JOIN (SELECT state, count(*) AS n_rows FROM trans GROUP BY ALL) r USING (state)""",
+    "segment_model_status": SEGMENT_CHAIN + "\nSELECT pred_var, pred_val, status, n_transient FROM model_status",
+    "segment_expected_visits": SEGMENT_CHAIN
+    + "\nSELECT pred_var, pred_val, starting_from, state, expected_visits FROM visits",
+    "segment_expected_state_duration": SEGMENT_CHAIN
+    + "\nSELECT pred_var, pred_val, starting_from, state, predicted_duration FROM preds",
+    "segment_expected_total_duration": SEGMENT_CHAIN
+    + """
+SELECT p.pred_var, p.pred_val, sum(p.predicted_duration) AS expected_total, any_value(o.mean_observed) AS mean_observed
+FROM preds p JOIN (
+  SELECT pred_var, pred_val, avg(total) AS mean_observed
+  FROM (SELECT pred_var, pred_val, case_id, sum(duration) AS total FROM seg GROUP BY ALL) GROUP BY ALL
+) o USING (pred_var, pred_val) GROUP BY p.pred_var, p.pred_val""",
+    "slowest_doctors": SEGMENT_CHAIN
+    + """
+SELECT pred_val AS doctor, expected_total, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT pred_val, expected_total, row_number() OVER (ORDER BY expected_total DESC, pred_val) AS rank FROM (
+    SELECT pred_val, sum(predicted_duration) AS expected_total FROM preds WHERE pred_var = 'doctor' GROUP BY ALL))
+WHERE rank <= 10""",
+    "slowest_doctor_per_state": SEGMENT_CHAIN
+    + """
+SELECT state, CAST(rank AS INTEGER) AS rank, pred_val AS doctor, predicted_duration FROM (
+  SELECT state, pred_val, predicted_duration,
+         row_number() OVER (PARTITION BY state ORDER BY predicted_duration DESC, pred_val) AS rank
+  FROM preds WHERE pred_var = 'doctor')
+WHERE rank <= 3""",
+})
