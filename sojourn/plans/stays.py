@@ -44,12 +44,18 @@ def stays(events: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def with_all_types(detail: DataFrame, keys: list[str]) -> DataFrame:
-    """Add an '(All)' visit type row per keys, summing the detail counts (grouping-set subtotal)."""
-    total = detail.groupBy(*keys).agg(F.sum("n_cases").alias("n_cases")).withColumn(
-        "visit_type", F.lit(ALL_TYPES)
+def with_all_types(rows: DataFrame, keys: list[str], weight: str | None = None) -> DataFrame:
+    """Count `rows` (or sum their `weight`) per (keys, visit_type), plus an '(All)' row per keys.
+
+    Both levels come from one grouping-sets aggregation, so the rows are read
+    and shuffled once and the subtotal is combined map-side like the detail.
+    """
+    measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counted = rows.groupingSets([[*keys, "visit_type"], keys], *keys, "visit_type").agg(
+        measure.cast("long").alias("n_cases"), F.grouping("visit_type").alias("_subtotal")
     )
-    return detail.unionByName(total)
+    label = F.when(F.col("_subtotal") == 1, F.lit(ALL_TYPES)).otherwise(F.col("visit_type"))
+    return counted.withColumn("visit_type", label).drop("_subtotal")
 
 
 def encounter_stays(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
@@ -70,8 +76,7 @@ def encounter_stays_by_age(spark: SparkSession, tables_dir: str, spec: FlowSpec
 
 
 def stay_histogram(stay_rows: DataFrame) -> DataFrame:
-    detail = stay_rows.groupBy("stay", "visit_type").agg(F.count(F.lit(1)).alias("n_cases"))
-    return with_all_types(detail, ["stay"]).select("stay", "visit_type", "n_cases")
+    return with_all_types(stay_rows, ["stay"]).select("stay", "visit_type", "n_cases")
 
 
 def length_of_stay_report(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
@@ -85,10 +90,8 @@ def length_of_stay_by_age_report(spark: SparkSession, tables_dir: str,
     """Encounters per stay bin, age band and visit type, with an '(All)' subtotal per bin and band."""
     t = FlowTables(spark, tables_dir)
     rows = stays(_with_age(_report_events(t, spec), t.patients), ["encounter_number", "visit_type", "age_bin"])
-    detail = rows.where(F.col("age_bin").isNotNull()).groupBy("stay_bin", "age_bin", "visit_type").agg(
-        F.count(F.lit(1)).alias("n_cases")
-    )
-    return with_all_types(detail, ["stay_bin", "age_bin"]).select("stay_bin", "age_bin", "visit_type", "n_cases")
+    aged = rows.where(F.col("age_bin").isNotNull())
+    return with_all_types(aged, ["stay_bin", "age_bin"]).select("stay_bin", "age_bin", "visit_type", "n_cases")
 
 
 def stay_histogram_slice(spark: SparkSession, tables_dir: str, visit_type: str = "Follow-up",

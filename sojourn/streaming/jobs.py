@@ -227,4 +227,4 @@ def length_of_stay(spark: SparkSession, feed: DataFrame, visit_types: DataFrame,
         table.write(merged.where(F.col("n_cases") != 0), batch_id)
 
     _run(changes, sink, f"{out_dir}/checkpoint")
-    return with_all_types(table.read(), ["stay"]).select("stay", "visit_type", "n_cases")
+    return with_all_types(table.read(), ["stay"], weight="n_cases").select("stay", "visit_type", "n_cases")
