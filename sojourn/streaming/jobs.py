@@ -168,41 +168,55 @@ HIST_SCHEMA = T.StructType(
     [T.StructField("stay", T.LongType()), T.StructField("visit_type", T.StringType()),
      T.StructField("n_cases", T.LongType())]
 )
-_STAY_DELTA = "stay long, visit_type string, delta long"
-_STAY_STATE = "rows binary"
-_STAY_FIELDS = ["id", "recorded_at", "visit_type", "counted", "minutes"]
-
-
-def _stays(rows: pd.DataFrame) -> dict:
-    kept = rows[rows["counted"].astype(bool)]
-    sums = kept.groupby("visit_type")["minutes"].sum(min_count=1)
-    return {vt: int(v) for vt, v in sums.items() if pd.notna(v) and v > 0}
+STAY_SUM_SCHEMA = T.StructType(
+    [T.StructField("encounter_number", T.StringType()), T.StructField("visit_type", T.StringType()),
+     T.StructField("minutes", T.LongType()), T.StructField("known", T.LongType())]
+)
+_STAY_DELTA = "encounter_number string, visit_type string, d_minutes long, d_known long"
+_STAY_STATE = "recorded_at long, encounter_number string, visit_type string, minutes long, known long"
 
 
 def _stay_changes(key, batches, state):
-    """Per encounter: -1 for each stay that a new version changes and +1 for its new value."""
-    current = pickle.loads(state.get[0]) if state.exists else pd.DataFrame(columns=_STAY_FIELDS)
-    before = _stays(current)
-    rows = pd.concat([current] + [b[_STAY_FIELDS] for b in batches], ignore_index=True)
-    rows = rows.sort_values(["id", "recorded_at"]).drop_duplicates("id", keep="last").reset_index(drop=True)
-    state.update((pickle.dumps(rows),))
-    after = _stays(rows)
+    """Per event id: take back what its previous current version added to a stay, add the new version's.
+
+    A version adds its minutes (0 if NULL) and whether they are known to the
+    (encounter, visit type) it belongs to, if it is counted at all.
+    """
+    prev = state.get if state.exists else None
+    rows = pd.concat(list(batches))
+    latest = rows.sort_values("recorded_at").iloc[-1]
+    rec = int(latest["recorded_at"])
+    if prev is not None and rec <= prev[0]:
+        return
     out = []
-    for vt in set(before) | set(after):
-        if before.get(vt) == after.get(vt):
-            continue
-        if vt in before:
-            out.append((before[vt], vt, -1))
-        if vt in after:
-            out.append((after[vt], vt, 1))
+    if prev is not None and prev[1] is not None:
+        out.append((prev[1], prev[2], -prev[3], -prev[4]))
+    if bool(latest["counted"]):
+        known = 0 if pd.isna(latest["minutes"]) else 1
+        minutes = int(latest["minutes"]) if known else 0
+        out.append((latest["encounter_number"], latest["visit_type"], minutes, known))
+        state.update((rec, latest["encounter_number"], latest["visit_type"], minutes, known))
+    else:
+        state.update((rec, None, None, 0, 0))
     if out:
-        yield pd.DataFrame(out, columns=["stay", "visit_type", "delta"])
+        yield pd.DataFrame(out, columns=["encounter_number", "visit_type", "d_minutes", "d_known"])
+
+
+def _kept_stays(sums: DataFrame, sign: int) -> DataFrame:
+    """Stays of (encounter, visit type) sums that the report keeps, each counted `sign` times."""
+    kept = sums.where((F.col("known") > 0) & (F.col("minutes") > 0))
+    return kept.select(F.col("minutes").alias("stay"), "visit_type", F.lit(sign).cast("long").alias("delta"))
 
 
 def length_of_stay(spark: SparkSession, feed: DataFrame, visit_types: DataFrame, out_dir: str,
                    spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
     """Maintain the length-of-stay histogram; a changed stay moves its count to the new stay.
 
+    State is kept per event id (its last counted minutes), so an encounter
+    with very many events is spread like any other rows. Each micro-batch
+    sums its changes per (encounter, visit type), updates the stored sums of
+    the encounters it touched, and moves their histogram counts.
+
     Returns the histogram with an '(All)' row per stay.
     """
     ship_library(spark)
@@ -216,14 +230,29 @@ def length_of_stay(spark: SparkSession, feed: DataFrame, visit_types: DataFrame,
          & F.col("visit_type").isNotNull()).alias("counted"),
         F.col("minutes").cast("long").alias("minutes"),
     )
-    changes = shaped.groupBy("encounter_number").applyInPandasWithState(
+    changes = shaped.groupBy("id").applyInPandasWithState(
         _stay_changes, _STAY_DELTA, _STAY_STATE, "append", GroupStateTimeout.NoTimeout
     )
+    sums = KeyedLog(spark, f"{out_dir}/stays", "encounter_number", STAY_SUM_SCHEMA)
     table = VersionedTable(spark, f"{out_dir}/histogram", HIST_SCHEMA)
+    key = ["encounter_number", "visit_type"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # Written once and read back: the later steps read it several times.
+        delta_path = f"{out_dir}/deltas/batch={batch_id}"
+        batch.groupBy(*key).agg(
+            F.sum("d_minutes").alias("minutes"), F.sum("d_known").alias("known")
+        ).write.mode("overwrite").parquet(delta_path)
+        delta = spark.read.schema(STAY_SUM_SCHEMA).parquet(delta_path)
+        touched = delta.select("encounter_number").distinct()
+        before = sums.read(before=batch_id).join(touched, "encounter_number", "left_semi")
+        after = before.unionByName(delta).groupBy(*key).agg(
+            F.sum("minutes").alias("minutes"), F.sum("known").alias("known")
+        ).where(F.col("known") > 0)
+        moved = _kept_stays(before, -1).unionByName(_kept_stays(after, 1))
         old = table.read(before=batch_id).select("stay", "visit_type", F.col("n_cases").alias("delta"))
-        merged = old.unionByName(batch).groupBy("stay", "visit_type").agg(F.sum("delta").alias("n_cases"))
+        merged = old.unionByName(moved).groupBy("stay", "visit_type").agg(F.sum("delta").alias("n_cases"))
+        sums.write(after, touched, batch_id)
         table.write(merged.where(F.col("n_cases") != 0), batch_id)
 
     _run(changes, sink, f"{out_dir}/checkpoint")

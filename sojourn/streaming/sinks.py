@@ -74,8 +74,11 @@ class KeyedLog:
         touched.select(self.key).distinct().write.mode("overwrite").parquet(f"{self.path}/keys/batch={batch}")
         self.log.commit(batch)
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
+        """Current rows; with `before`, as of the last committed batch below it."""
         done = self.log.table()
+        if before is not None:
+            done = done.where(F.col("batch") < before)
         if done.limit(1).count() == 0:
             return self.spark.createDataFrame([], self.schema)
         keys = self.spark.read.parquet(f"{self.path}/keys").join(done, "batch", "left_semi")
