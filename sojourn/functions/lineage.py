@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sojourn.session import shared_dir
+from sojourn.session import run_dir, shared_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -20,3 +20,13 @@ def materialize(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         shared_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet into a new folder of the shared folder and read it back.
+
+    The plan before runs once, and a lost executor costs a re-read of the table.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

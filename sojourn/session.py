@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -56,38 +59,32 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+# Hold the zips that the context serves; removed when this process ends.
+_FOLDERS: list[tempfile.TemporaryDirectory] = []
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    Grouped pandas steps run library code on executors. When the package was
-    not already shipped with the job (spark-submit --py-files), zip it into
-    the shared folder and add it to the context.
+    Python steps run library code on executors. When the package was not
+    already shipped with the job (spark-submit --py-files), a zip of it is
+    handed to the context, which serves it to every executor over Spark's own
+    connections.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    if "sojourn" in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
-        _SHIPPED.add(app)
-        return
-    base = shared_dir(spark)
-    local = base[len("file:"):] if base.startswith("file:") else base
-    if "://" in local:
-        raise RuntimeError("ship the sojourn package with --py-files when the shared folder is not a local path")
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target_dir = os.path.join(local, "sojourn", "lib", uuid.uuid4().hex)
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "sojourn.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(target)
+    if "sojourn" not in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
+        package = os.path.dirname(os.path.abspath(__file__))
+        folder = tempfile.TemporaryDirectory(prefix="sojourn-")
+        _FOLDERS.append(folder)
+        target = os.path.join(folder.name, "sojourn.zip")
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _dirs, files in os.walk(package):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+        sc.addPyFile(target)
     _SHIPPED.add(app)
