@@ -167,7 +167,7 @@ def sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]
     covered = 8
     while covered < 8 * depth:
         # Suffixes with equal ranks stand side by side, so sorting those that go on leaves the others in place.
-        places = np.flatnonzero(word_left[order] > covered)
+        places = np.flatnonzero(word_left[order] >= covered)
         if not len(places):
             break
         some = order[places]
@@ -248,6 +248,8 @@ def encode_words(model: PieceModel, words: list[str]) -> list[list[int]]:
     while len(active):
         here = at[active]
         p, n = last[here], back[here]
+        if not n.all():
+            raise ValueError("the model's pieces don't fit its merges")
         odd = p == model.unknown
         write[active] -= np.where(odd, n, 1)
         ids[write[active][~odd]] = p[~odd]
