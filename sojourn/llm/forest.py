@@ -15,7 +15,7 @@ class Forest:
 
     def __init__(self, rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 8, seed: int = 7):
         self.random = np.random.default_rng(seed)
-        self.prior = (labels.sum() + 1) / (len(labels) + 2)
+        self.prior = labels.sum() / (len(labels) + 1)
         self.trees = []
         for _ in range(trees if len(np.unique(labels)) > 1 else 0):
             drawn = self.random.integers(0, len(rows), len(rows))

@@ -100,7 +100,7 @@ def fit_secrets(findings: DataFrame, sample: int = 4_000, words: int = 2_000) ->
 
     They are chosen by a hash. The dictionary has the `words` most frequent
     words of at least three letters around them. Without findings of both
-    labels, all candidates get the same score.
+    labels, all candidates get the same score, 0 without any finding.
     """
     columns = ["before", "value", "after", "label"]
     chosen = findings.select(columns).dropna().distinct().orderBy(F.xxhash64(*columns), *columns).limit(sample)
@@ -110,8 +110,8 @@ def fit_secrets(findings: DataFrame, sample: int = 4_000, words: int = 2_000) ->
         for word in _LETTERS.findall(f"{r.before} {r.after}".lower()):
             counts[word] = counts.get(word, 0) + 1
     dictionary = frozenset(sorted(counts, key=lambda w: (-counts[w], w))[:words])
-    table = np.array([features(r.before, r.value, r.after, dictionary) for r in rows], float).reshape(len(rows), -1)
-    return SecretModel(Forest(table, np.array([r.label for r in rows], float)), dictionary)
+    table = [features(r.before, r.value, r.after, dictionary) for r in rows]
+    return SecretModel(Forest(np.array(table, float), np.array([r.label for r in rows], float)), dictionary)
 
 
 def redact_secrets(
