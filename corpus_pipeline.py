@@ -44,7 +44,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The piece ids of every document that is left."""
-    encoded = encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+    encoded = encode_documents(docs, tokenizer_file("piece_bpe_32k.model"), drop=("text",))
     return encoded.select("doc_id", "lang", "source", "pieces", F.size("pieces").alias("n_pieces"))
 
 

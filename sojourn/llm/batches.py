@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from sojourn.session import ship_library
 
 # Bytes of text worked on at once. A single longer text forms a slice of its own.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 6_000_000
 
 
 def plain_strings(column: pa.Array | pa.ChunkedArray) -> pa.StringArray:
@@ -100,35 +100,41 @@ class WordTable:
     """What a function gives for each word, kept between batches of one worker.
 
     `function` takes a list of words and returns a list of integers for each.
-    Beyond `limit` words the table starts anew, which bounds its memory and
-    changes no result.
+    It gets at most `at_once` words in one call. Once the table holds `limit`
+    words, further ones stay only until the next search. Both bound the memory
+    of a worker and change no result.
     """
 
-    def __init__(self, function: Callable[[list[str]], list[list[int]]], limit: int = 400_000):
-        self.function, self.limit = function, limit
-        self.clear()
-
-    def clear(self) -> None:
+    def __init__(
+        self, function: Callable[[list[str]], list[list[int]]], limit: int = 400_000, at_once: int = 40_000
+    ):
+        self.function, self.limit, self.at_once = function, limit, at_once
         self.rows: dict[str, int] = {}
         self.starts = self.lengths = np.zeros(0, np.int64)
         self.values = np.zeros(0, np.int32)
 
     def find(self, words: list[str]) -> np.ndarray:
         """The row of each of the distinct `words`; see `starts`, `lengths` and `values`."""
-        if len(self.rows) > self.limit:
-            self.clear()
+        if len(self.lengths) > len(self.rows):
+            self.starts, self.lengths = self.starts[: len(self.rows)], self.lengths[: len(self.rows)]
+            self.values = self.values[: self.starts[-1] + self.lengths[-1]]
         get = self.rows.get
         rows = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
         missing = np.flatnonzero(rows < 0)
         if len(missing):
             new = [words[i] for i in missing]
-            made = self.function(new)
-            lengths = np.fromiter(map(len, made), np.int64, len(made))
-            values = np.fromiter(chain.from_iterable(made), np.int32, int(lengths.sum()))
+            kept_lengths, kept_values = [], []
+            for at in range(0, len(new), self.at_once):
+                made = self.function(new[at : at + self.at_once])
+                kept_lengths.append(np.fromiter(map(len, made), np.int64, len(made)))
+                total = int(kept_lengths[-1].sum())
+                kept_values.append(np.fromiter(chain.from_iterable(made), np.int32, total))
+            lengths, values = np.concatenate(kept_lengths), np.concatenate(kept_values)
             first = len(self.lengths)
             self.starts = np.concatenate([self.starts, len(self.values) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.values = np.concatenate([self.values, values])
             rows[missing] = np.arange(first, first + len(new))
-            self.rows.update(zip(new, rows[missing].tolist(), strict=True))
+            if first < self.limit:
+                self.rows.update(zip(new, rows[missing].tolist(), strict=True))
         return rows

@@ -61,7 +61,7 @@ def collect_terms(
         return [lists(terms, lengths, pa.int64()), lists(counts, lengths, pa.int32())]
 
     found = add_columns(sample.select("label", text), "terms array<bigint>, counts array<int>", find, text, (text,))
-    rows = found.orderBy("label", F.hash("terms")).toArrow()
+    rows = found.toArrow()
     terms = rows.column("terms").combine_chunks()
     counts = rows.column("counts").combine_chunks()
     offsets = terms.offsets.to_numpy()

@@ -267,38 +267,57 @@ def _loaded(path: str) -> tuple[PieceModel, WordTable]:
     return model, WordTable(lambda words: encode_words(model, words))
 
 
-def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
-    """Add the column pieces, the ids of every whole text.
+def encode_batch(path: str, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and how many each text has."""
+    _, table = _loaded(path)
+    texts = pc.replace_substring(texts, " ", SPACE)
+    # Texts with other white space than single spaces between words are cut with their runs of spaces whole.
+    odd = pc.match_substring_regex(texts, f"^$|^{SPACE}|{SPACE}$|{SPACE}{SPACE}").to_numpy(zero_copy_only=False)
+    offsets, codes, words = split_words(pc.if_else(pa.array(odd), "", texts), SPACE)
+    rows = table.find([SPACE + w for w in words])[codes]
+    lengths = table.lengths[rows]
+    ids = table.values[ranges(table.starts[rows], lengths)]
+    ends = np.concatenate([[0], np.cumsum(lengths)])[offsets]
+    if not odd.any():
+        return ids, np.diff(ends)
+    parts = [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+    for i in np.flatnonzero(odd):
+        chunks = _CHUNKS.findall(SPACE + t) if (t := texts[i].as_py()) else []
+        distinct = list(dict.fromkeys(chunks))
+        found = dict(zip(distinct, table.find(distinct).tolist(), strict=True))
+        own = np.array([found[c] for c in chunks], np.int64)
+        parts[i] = table.values[ranges(table.starts[own], table.lengths[own])]
+    return np.concatenate(parts), np.array([len(p) for p in parts])
+
+
+def decode_batch(path: str, ids: np.ndarray, lengths: np.ndarray) -> list[str]:
+    """The texts that ids in a row stand for, given how many each text has."""
+    model, _ = _loaded(path)
+    sizes = model.text_lengths[ids]
+    data = model.text[ranges(model.text_starts[ids], sizes)].tobytes()
+    ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(lengths)])].tolist()
+    # The first piece has a space before the text that isn't part of it.
+    return [data[a:b].decode(errors="replace")[1:] for a, b in zip(ends, ends[1:], strict=False)]
+
+
+def encode_documents(docs: DataFrame, model: str, text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
+    """Add pieces, the ids of every whole text, and restored, whether decoding them gives the text back.
 
     `model` is the path of a SentencePiece BPE model that every worker can
     read, one that keeps all white space and falls back to bytes. No piece of
     such a model goes on past the space after a word, so words are encoded
-    once per batch. A null or empty text has no pieces. A column named like
-    the new one is replaced.
+    once per batch. A null or empty text has no pieces. The model's own sign
+    for a space can't be told from a space, so texts with it aren't restored.
+    Columns named like the new ones are replaced, those in `drop` left out.
     """
 
     def encode(batch: pa.RecordBatch) -> list:
-        texts = pc.replace_substring(plain_strings(batch.column(text)), " ", SPACE)
-        _, table = _loaded(model)
-        # Texts with other white space than single spaces between words are cut with their runs of spaces whole.
-        odd = pc.match_substring_regex(texts, f"^$|^{SPACE}|{SPACE}$|{SPACE}{SPACE}").to_numpy(zero_copy_only=False)
-        offsets, codes, words = split_words(pc.if_else(pa.array(odd), "", texts), SPACE)
-        rows = table.find([SPACE + w for w in words])[codes]
-        lengths = table.lengths[rows]
-        ids = table.values[ranges(table.starts[rows], lengths)]
-        ends = np.concatenate([[0], np.cumsum(lengths)])[offsets]
-        if not odd.any():
-            return [lists(ids, np.diff(ends), pa.int32())]
-        parts = [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
-        for i in np.flatnonzero(odd):
-            chunks = _CHUNKS.findall(SPACE + t) if (t := texts[i].as_py()) else []
-            distinct = list(dict.fromkeys(chunks))
-            found = dict(zip(distinct, table.find(distinct).tolist(), strict=True))
-            own = np.array([found[c] for c in chunks], np.int64)
-            parts[i] = table.values[ranges(table.starts[own], table.lengths[own])]
-        return [lists(np.concatenate(parts), np.array([len(p) for p in parts]), pa.int32())]
-
-    return add_columns(docs, "pieces array<int>", encode, text)
+        texts = plain_strings(batch.column(text))
+        ids, lengths = encode_batch(model, texts)
+        same = pc.equal(texts, pa.array(decode_batch(model, ids, lengths), pa.string()))
+        return [lists(ids, lengths, pa.int32()), same]
+
+    return add_columns(docs, "pieces array<int>, restored boolean", encode, text, drop)
 
 
 def decode_documents(encoded: DataFrame, model: str, name: str = "decoded") -> DataFrame:
@@ -308,14 +327,10 @@ def decode_documents(encoded: DataFrame, model: str, name: str = "decoded") -> D
     """
 
     def decode(batch: pa.RecordBatch) -> list:
-        own, _ = _loaded(model)
-        column = pc.if_else(pc.is_valid(batch.column("pieces")), batch.column("pieces"), pa.scalar([], pa.list_(pa.int32())))
-        ids, offsets = column.flatten().to_numpy(), column.offsets.to_numpy()
-        lengths = own.text_lengths[ids]
-        data = own.text[ranges(own.text_starts[ids], lengths)].tobytes()
-        ends = np.concatenate([[0], np.cumsum(lengths)])[offsets - offsets[0]].tolist()
-        # The first piece has a space before the text that isn't part of it.
-        return [pa.array([data[a:b].decode(errors="replace")[1:] for a, b in zip(ends, ends[1:], strict=False)], pa.string())]
+        column = batch.column("pieces")
+        column = pc.if_else(pc.is_valid(column), column, pa.scalar([], column.type))
+        texts = decode_batch(model, column.flatten().to_numpy(), np.diff(column.offsets.to_numpy()))
+        return [pa.array(texts, pa.string())]
 
     return add_columns(encoded, f"`{name}` string", decode)
 
@@ -323,7 +338,5 @@ def decode_documents(encoded: DataFrame, model: str, name: str = "decoded") -> D
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the document back."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    model = tokenizer_file("piece_bpe_32k.model")
-    decoded = decode_documents(encode_documents(docs, model), model)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), same.alias("restored"))
+    encoded = encode_documents(docs, tokenizer_file("piece_bpe_32k.model"), drop=("text",))
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "restored")

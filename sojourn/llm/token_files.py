@@ -108,7 +108,7 @@ def _encoder(path: str):
     def encode(texts: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return tokenizer, encode, WordTable(encode, limit=300_000)
+    return tokenizer, encode, WordTable(encode)
 
 
 def encode_texts(texts: pa.StringArray, path: str, end: int) -> Iterator[np.ndarray]:
