@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,8 +28,20 @@ def stay_bin(stay: Column) -> Column:
 
 
 def minute_boundaries(start: Column, end: Column) -> Column:
-    """Number of minute boundaries crossed from start to end (09:00:59 to 09:01:00 is 1)."""
-    return F.timestamp_diff("MINUTE", F.date_trunc("minute", start), F.date_trunc("minute", end))
+    """Number of minute boundaries crossed from start to end (09:00:59 to 09:01:00 is 1).
+
+    Taken from the fields of wall-clock times, so that no time zone or change
+    of clocks has a say in it.
+    """
+    def minute_of_day(c: Column) -> Column:
+        return F.hour(c) * 60 + F.minute(c)
+
+    return F.date_diff(end, start).cast("long") * 1440 + minute_of_day(end) - minute_of_day(start)
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A wall-clock time as a literal that doesn't depend on the machine's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def seeded_hash(seed: int, *cols: Column | str) -> Column:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.joins import sized_broadcast
 from sojourn.functions.lineage import materialize
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
 
@@ -36,7 +35,7 @@ def decode_states(events: DataFrame, flow_types: DataFrame) -> DataFrame:
     Events without an event time or whose flow type matches no lookup row are
     dropped. Names and encounter numbers are kept exactly as stored.
     """
-    types = sized_broadcast(flow_types.select(F.col("id").alias("_ft_id"), F.col("name").alias("state")))
+    types = flow_types.select(F.col("id").alias("_ft_id"), F.col("name").alias("state"))
     return (
         events.where(F.col("event_time").isNotNull())
         .join(types, F.col("flow_type_id") == F.col("_ft_id"), "inner")
@@ -141,19 +140,15 @@ def event_features(events: DataFrame, doctors: DataFrame, visit_types: DataFrame
     lookup row (including NULL keys) is dropped. Lookup values are kept as
     stored, NULL names included.
     """
-    doc = sized_broadcast(doctors.select(F.col("id").alias("_doc_id"), F.col("name_last").alias("doctor")))
-    vis = sized_broadcast(visit_types.select(F.col("id").alias("_vis_id"), F.col("name").alias("visit_type")))
-    loc = sized_broadcast(
-        location_pods.select(F.col("id").alias("_loc_id"), F.col("location_code").alias("location"))
-    )
-    per = sized_broadcast(
-        time_periods.select(
+    doc = doctors.select(F.col("id").alias("_doc_id"), F.col("name_last").alias("doctor"))
+    vis = visit_types.select(F.col("id").alias("_vis_id"), F.col("name").alias("visit_type"))
+    loc = location_pods.select(F.col("id").alias("_loc_id"), F.col("location_code").alias("location"))
+    per = time_periods.select(
             F.col("id").alias("_per_id"),
             "month_name",
             "day_of_week",
             F.hour("date_time_stamp").cast("int").alias("hour"),
         )
-    )
     return (
         events.join(doc, F.col("doctor_id") == F.col("_doc_id"), "inner")
         .join(vis, F.col("visit_type_id") == F.col("_vis_id"), "inner")

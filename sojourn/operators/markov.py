@@ -86,6 +86,17 @@ def state_index(edges: DataFrame, keys: list[str], spec: FlowSpec = DEFAULT_SPEC
 
 def transition_matrix(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Every ordered pair of a model's states with n_pair and probability (0 where unobserved)."""
+    return _matrix_counts(edges, keys).select(
+        *keys,
+        "from_state",
+        "to_state",
+        "n_pair",
+        F.coalesce(safe_div(F.col("n_pair"), F.col("n_from")), F.lit(0.0)).alias("probability"),
+    )
+
+
+def _matrix_counts(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Every ordered pair of a model's states with n_pair and n_from, the rows out of from_state."""
     totals = state_totals(edges, keys)
     states = totals.groupBy(*keys).agg(F.collect_list("state").alias("_states"))
     pairs = states.select(*keys, F.explode("_states").alias("from_state"), "_states").select(
@@ -94,7 +105,7 @@ def transition_matrix(edges: DataFrame, keys: list[str]) -> DataFrame:
     observed = edges.select(
         *keys, F.col("state").alias("from_state"), F.col("next_state").alias("to_state"), "n_pair"
     )
-    n_from = totals.select(*keys, F.col("state").alias("from_state"), F.col("n").alias("_n_from"))
+    n_from = totals.select(*keys, F.col("state").alias("from_state"), F.col("n").alias("n_from"))
     return (
         pairs.join(observed, [*keys, "from_state", "to_state"], "left")
         .join(n_from, [*keys, "from_state"], "inner")
@@ -103,15 +114,19 @@ def transition_matrix(edges: DataFrame, keys: list[str]) -> DataFrame:
             "from_state",
             "to_state",
             F.coalesce("n_pair", F.lit(0)).cast("long").alias("n_pair"),
-            F.coalesce(safe_div(F.col("n_pair"), F.col("_n_from")), F.lit(0.0)).alias("probability"),
+            "n_from",
         )
     )
 
 
 def matrix_validity(edges: DataFrame, keys: list[str], spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per model: min and max row sum of the matrix and 'Valid' if all lie in [low, high]."""
-    m = transition_matrix(edges, keys)
-    sums = m.groupBy(*keys, "from_state").agg(F.sum("probability").alias("_row_sum"))
+    """Per model: min and max row sum of the matrix and 'Valid' if all lie in [low, high].
+
+    A row's counts are added before the one division, so a sum of exactly 0.99 is 0.99.
+    """
+    rows = _matrix_counts(edges, keys).groupBy(*keys, "from_state")
+    row_sum = safe_div(F.sum("n_pair"), F.max("n_from"))
+    sums = rows.agg(F.coalesce(row_sum, F.lit(0.0)).alias("_row_sum"))
     return sums.groupBy(*keys).agg(
         F.min("_row_sum").alias("min_row_sum"), F.max("_row_sum").alias("max_row_sum")
     ).withColumn(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.joins import sized_broadcast
 
 # Rule names, in report order, and the lookup each key rule checks.
 KEY_RULES = (
@@ -28,7 +27,7 @@ def flag_events(current: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """
     out = current
     for rule, key, table in KEY_RULES:
-        ids = sized_broadcast(lookups[table].select(F.col("id").alias(f"_{rule}_id")).distinct())
+        ids = lookups[table].select(F.col("id").alias(f"_{rule}_id")).distinct()
         out = out.join(ids, F.col(key) == F.col(f"_{rule}_id"), "left").withColumn(
             rule, F.col(f"_{rule}_id").isNull()
         ).drop(f"_{rule}_id")

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.scalar import minute_boundaries
+from sojourn.functions.scalar import minute_boundaries, wall_clock
 from sojourn.functions.lineage import materialize
 from sojourn.operators.events import complete_cases, event_features, local_steps, successor_pairs
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
@@ -49,7 +49,7 @@ def raw_transitions(decoded: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataFr
     )
     cases = complete_cases(stepped, spec)
     pairs = successor_pairs(stepped, cases)
-    kept = pairs.where(F.col("event_time") >= F.lit(spec.since).cast("timestamp_ntz")).where(
+    kept = pairs.where(F.col("event_time") >= wall_clock(spec.since)).where(
         (F.col("state") == absorbing)
         | (F.col("successor_state").isNotNull() & (F.col("state") != F.col("successor_state")))
     )

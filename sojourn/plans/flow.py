@@ -74,14 +74,11 @@ def transitions(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_S
 
 def hourly_state_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events entering each state per weekday and hour of day, with distinct encounters."""
-    from sojourn.functions.joins import sized_broadcast
 
     t = FlowTables(spark, tables_dir)
-    periods = sized_broadcast(
-        t.time_periods.select(
+    periods = t.time_periods.select(
             F.col("id").alias("_per_id"), "day_of_week", F.hour("date_time_stamp").cast("int").alias("hour")
         )
-    )
     return (
         decoded_events(t)
         .join(periods, F.col("date_id") == F.col("_per_id"), "inner")

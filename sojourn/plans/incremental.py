@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sojourn.session import run_dir
 from sojourn.sources.tables import FlowTables
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
-from sojourn.streaming.upsert import ModelTable, upsert_days
+from sojourn.streaming.upsert import ModelTable, feed_days, upsert_days
 
 LOOKUPS = ("flow_types", "doctors", "visit_types", "location_pods", "time_periods")
 
@@ -25,10 +25,11 @@ def flow_event_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_model_refresh(spark: SparkSession, tables_dir: str, target: str, days_per_job: int = 366,
                       spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
-    """Merge the feed day by day and refresh the segment models after each job (resumable)."""
+    """Merge the feed day by day and refresh the segment models (resumable)."""
     t = FlowTables(spark, tables_dir)
     models = ModelTable(spark, f"{target}/models", {n: getattr(t, n) for n in LOOKUPS}, spec)
-    upsert_days(spark, t.flow_events, f"{target}/current", days_per_job, after_each=models.refresh)
+    current = upsert_days(spark, t.flow_events, f"{target}/current", days_per_job)
+    models.catch_up(current, feed_days(t.flow_events), days_per_job)
     return models.read()
 
 

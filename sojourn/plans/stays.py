@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.joins import sized_broadcast
-from sojourn.functions.scalar import age_bin, stay_bin
+from sojourn.functions.scalar import age_bin, stay_bin, wall_clock
 from sojourn.plans.flow import current_events
 from sojourn.sources.tables import FlowTables
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
@@ -21,16 +20,16 @@ ALL_TYPES = "(All)"
 
 
 def _report_events(t: FlowTables, spec: FlowSpec) -> DataFrame:
-    vis = sized_broadcast(t.visit_types.select(F.col("id").alias("_vis_id"), F.col("name").alias("visit_type")))
+    vis = t.visit_types.select(F.col("id").alias("_vis_id"), F.col("name").alias("visit_type"))
     return (
         current_events(t)
-        .where(F.col("appointment_time") >= F.lit(spec.report_since).cast("timestamp_ntz"))
+        .where(F.col("appointment_time") >= wall_clock(spec.report_since))
         .join(vis, F.col("visit_type_id") == F.col("_vis_id"), "inner")
     )
 
 
 def _with_age(events: DataFrame, patients: DataFrame) -> DataFrame:
-    ages = sized_broadcast(patients.select(F.col("id").alias("_pat_id"), age_bin(F.col("age")).alias("age_bin")))
+    ages = patients.select(F.col("id").alias("_pat_id"), age_bin(F.col("age")).alias("age_bin"))
     return events.join(ages, F.col("patient_id") == F.col("_pat_id"), "inner")
 
 

@@ -31,6 +31,7 @@ from sojourn.plans.stays import with_all_types
 from sojourn.session import ship_library
 from sojourn.sources.tables import FLOW_EVENTS_SCHEMA
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
+from sojourn.functions.scalar import wall_clock
 from sojourn.streaming.sinks import KeyedLog, VersionedTable
 
 MICROS = 1_000_000
@@ -95,7 +96,7 @@ def live_state_counts(spark: SparkSession, feed: DataFrame, flow_types: DataFram
     shaped = feed.join(types, F.col("flow_type_id") == F.col("_ft_id"), "left").select(
         "id",
         F.unix_micros(F.col("recorded_at").cast("timestamp")).alias("recorded_at"),
-        F.unix_micros(F.date_trunc("hour", "event_time")).alias("hour"),
+        ((F.unix_date(F.to_date("event_time")).cast("long") * 24 + F.hour("event_time")) * 3_600_000_000).alias("hour"),
         "state",
     )
     changes = shaped.groupBy("id").applyInPandasWithState(
@@ -226,7 +227,7 @@ def length_of_stay(spark: SparkSession, feed: DataFrame, visit_types: DataFrame,
         "id",
         F.unix_micros(F.col("recorded_at").cast("timestamp")).alias("recorded_at"),
         "visit_type",
-        (F.coalesce(F.col("appointment_time") >= F.lit(spec.report_since).cast("timestamp_ntz"), F.lit(False))
+        (F.coalesce(F.col("appointment_time") >= wall_clock(spec.report_since), F.lit(False))
          & F.col("visit_type").isNotNull()).alias("counted"),
         F.col("minutes").cast("long").alias("minutes"),
     )

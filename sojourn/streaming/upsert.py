@@ -4,15 +4,16 @@ The target keeps one partition per applied day holding that day's rows
 (re-sends collapsed); its content is, per event id, the version recorded
 last across all applied days. Applying a day rewrites only that day's
 partition, so re-applying it changes nothing, and a progress table records
-the last applied day so a restart resumes after it. `compact` folds the
-applied days into one base copy when the partitions pile up.
+the last applied day. A restart resumes with that day, since more of its rows
+may have been delivered after it was applied.
 
 The segment models depend on transitions only through additive edge counts
 (rows and minutes per segment and state pair), and transitions depend only on
 the events of their own encounter. A refresh therefore recomputes the
 transitions of the encounters a batch touched, before and after it,
 subtracts the old edges, adds the new ones, and re-solves only the segments
-whose edges changed; every other segment keeps its rows.
+whose edges changed; every other segment keeps its rows. The models keep their
+own position in the feed, so a stop between merge and refresh loses nothing.
 """
 
 from __future__ import annotations
@@ -90,25 +91,22 @@ def feed_days(feed: DataFrame) -> list[dt.date]:
     return [r[0] for r in day_batches(feed).select(DAY).distinct().orderBy(DAY).collect()]
 
 
-def upsert_days(spark: SparkSession, feed: DataFrame, target: str, days_per_job: int = 366,
-                after_each=None) -> CurrentEventsTable:
-    """Apply the feed's day batches in day order, resuming after the last applied one.
+def upsert_days(spark: SparkSession, feed: DataFrame, target: str, days_per_job: int = 366) -> CurrentEventsTable:
+    """Apply the feed's day batches in day order, resuming with the last applied one.
 
     Up to `days_per_job` consecutive days are written by one Spark job; each
     day remains its own partition, so the result equals applying them one by
-    one. `after_each(table, batch, first_day, last_day)` runs after each job.
+    one.
     """
     table = CurrentEventsTable(spark, target)
     batch, last = table.last_applied()
-    pending = [d for d in feed_days(feed) if last is None or d > last]
+    pending = [d for d in feed_days(feed) if last is None or d >= last]
     staged = day_batches(feed)
     for start in range(0, len(pending), days_per_job):
         chunk = pending[start:start + days_per_job]
         batch += 1
         rows = staged.where(F.col(DAY).between(F.lit(chunk[0]), F.lit(chunk[-1])))
         table.apply(rows, batch)
-        if after_each is not None:
-            after_each(table, batch, chunk[0], chunk[-1])
     return table
 
 
@@ -141,20 +139,36 @@ class ModelTable:
                             self.lookups["location_pods"], self.lookups["time_periods"], self.spec)
         return mk.edge_counts(sp.segment_rows(trans, self.spec), SEGMENT)
 
-    def refresh(self, events: CurrentEventsTable, batch: int, first_day: dt.date, last_day: dt.date) -> None:
-        """Bring the models up to date with the days first_day..last_day (batch number `batch`)."""
-        if self.models.log.latest() is not None and self.models.log.latest() >= batch:
-            return
-        days = self.spark.read.parquet(f"{events.path}/days")
-        touched = days.where(F.col(DAY).between(F.lit(first_day), F.lit(last_day))).select("encounter_number")
-        touched = touched.distinct()
+    def catch_up(self, events: CurrentEventsTable, days: list[dt.date], days_per_job: int) -> None:
+        """Refresh the models for all of the feed's days since their own position.
+
+        A version is named after its last day. The latest one is made anew
+        from the one before, since its last day may have gained rows.
+        """
+        latest = self.models.log.latest()
+        base = self.models.log.latest(latest) if latest is not None else None
+        pending = [d for d in days if base is None or d.toordinal() > base]
+        for start in range(0, len(pending), days_per_job):
+            chunk = pending[start:start + days_per_job]
+            self.refresh(events, chunk[0], chunk[-1])
+
+    def refresh(self, events: CurrentEventsTable, first_day: dt.date, last_day: dt.date) -> None:
+        """Make the version for first_day..last_day from the latest one before first_day.
+
+        Touched are the encounters of the days' events and those that held
+        the same events before, as corrections move events.
+        """
+        before_version, version = first_day.toordinal(), last_day.toordinal()
+        days = self.spark.read.parquet(f"{events.path}/days").where(F.col(DAY) <= F.lit(last_day))
+        ids = days.where(F.col(DAY) >= F.lit(first_day)).select("id").distinct()
+        touched = days.join(ids, "id", "left_semi").select("encounter_number").distinct()
         before = events.read(first_day - dt.timedelta(days=1)).join(touched, "encounter_number", "left_semi")
         after = events.read(last_day).join(touched, "encounter_number", "left_semi")
         delta = self._edges_of(after).unionByName(
             self._edges_of(before).select(*SEGMENT, "state", "next_state", (-F.col("n_pair")).alias("n_pair"),
                                           (-F.col("sum_minutes")).alias("sum_minutes"))
         )
-        old_edges = self.edges.read(before=batch)
+        old_edges = self.edges.read(before=before_version)
         edges = (
             old_edges.unionByName(delta)
             .groupBy(*SEGMENT, "state", "next_state")
@@ -164,12 +178,12 @@ class ModelTable:
         changed = delta.groupBy(*SEGMENT, "state", "next_state").agg(
             F.sum("n_pair").alias("_n"), F.sum("sum_minutes").alias("_s")
         ).where((F.col("_n") != 0) | (F.col("_s") != 0)).select(*SEGMENT).distinct()
-        self.edges.write(edges, batch)
-        edges = self.edges.read(before=batch + 1)
+        self.edges.write(edges, version)
+        edges = self.edges.read(before=version + 1)
         fitted = mk.fit_chains(edges.join(changed, SEGMENT, "left_semi"), SEGMENT, self.spec)
         fresh = fitted.predictions().select(*MODEL_SCHEMA.fieldNames())
-        kept = self.models.read(before=batch).join(changed, SEGMENT, "left_anti")
-        self.models.write(kept.unionByName(fresh), batch)
+        kept = self.models.read(before=before_version).join(changed, SEGMENT, "left_anti")
+        self.models.write(kept.unionByName(fresh), version)
 
     def read(self) -> DataFrame:
         return self.models.read()

@@ -8,7 +8,7 @@ from sojourn.operators.events import current_versions
 from sojourn.plans import chains, incremental
 from sojourn.streaming.upsert import CurrentEventsTable, upsert_days
 
-from conftest import frame, ts
+from conftest import frame, ts, write_tables
 
 
 def row(i, enc, when, recorded, minutes=5, flow=1):
@@ -66,3 +66,52 @@ def test_model_refresh_equals_full_fit(spark, data_dir, tmp_path):
     merged = inc.merge(full, on=keys, how="outer", suffixes=("_inc", "_full"), indicator=True)
     assert (merged["_merge"] == "both").all()
     assert (merged["predicted_duration_inc"] - merged["predicted_duration_full"]).abs().max() < 1e-9
+
+
+def test_upsert_keeps_a_second_delivery_of_the_same_day(spark, tmp_path):
+    path = str(tmp_path / "t")
+    morning = FEED[:3]
+    evening = row(9, "d", "2016-01-01 18:00:00", "2016-01-01 18:01:00")
+    upsert_days(spark, frame(spark, "flow_events", morning), path)
+    feed = frame(spark, "flow_events", [*morning, evening])
+    assert as_set(upsert_days(spark, feed, path).read()) == as_set(current_versions(feed))
+
+
+# Made-up visits of two encounters; on the second day one event moves from the first to the second.
+def visit(i, enc, hour, minute, flow, recorded="2016-01-01 20:00:00"):
+    return row(i, enc, f"2016-01-01 {hour:02d}:{minute:02d}:00", recorded, flow=flow)
+
+
+VISITS = [
+    visit(1, "a", 9, 0, 1), visit(2, "a", 9, 10, 2), visit(3, "a", 9, 30, 3),
+    visit(4, "b", 10, 0, 1), visit(5, "b", 11, 0, 3),
+]
+MOVED = visit(2, "b", 10, 20, 2, "2016-01-02 08:00:00")
+
+
+def lookup_tables(spark, folder, events):
+    period = ts("2016-01-01 09:00:00")
+    return write_tables(spark, folder, {
+        "flow_events": frame(spark, "flow_events", events),
+        "flow_types": frame(spark, "flow_types", [(1, "Arrived"), (2, "Exam"), (3, "Check-out")]),
+        "visit_types": frame(spark, "visit_types", [(1, "New")]),
+        "location_pods": frame(spark, "location_pods", [(1, "N1")]),
+        "doctors": frame(spark, "doctors", [(1, "Okafor")]),
+        "time_periods": frame(spark, "time_periods", [(1, "January", "Friday", period)]),
+    })
+
+
+def predictions(df):
+    return sorted((r.pred_var, r.pred_val, r.state, round(r.predicted_duration, 9)) for r in df.collect())
+
+
+def test_model_refresh_after_a_stop_and_a_moved_event(spark, tmp_path):
+    target = str(tmp_path / "target")
+    first = lookup_tables(spark, tmp_path / "first", VISITS)
+    incremental.run_model_refresh(spark, first, target, days_per_job=1)
+    both = lookup_tables(spark, tmp_path / "both", [*VISITS, MOVED])
+    # The merge of the second day ends, and the job stops before the models are refreshed.
+    incremental.run_upsert(spark, both, f"{target}/current", days_per_job=1)
+    found = predictions(incremental.run_model_refresh(spark, both, target, days_per_job=1))
+    assert found == predictions(chains.segment_expected_state_duration(spark, both))
+    assert ("doctor", "Okafor", "Arrived", 25.0) in found
