@@ -8,13 +8,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sojourn.functions.lineage import stored
 from sojourn.llm.batches import add_columns, lists, plain_strings
 from sojourn.llm.forest import Forest
 from sojourn.llm.hashed_text import hashed
 from sojourn.llm.tables import read
+from sojourn.session import ship_library
 
 # A long run of the characters that keys are made of; only runs with a digit are candidates.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
@@ -95,16 +98,40 @@ def known_secret() -> Column:
     return (F.col("value").rlike(ISSUED) | F.col("before").rlike(ASSIGNED)).cast("int")
 
 
+def sample_findings(findings: DataFrame, size: int) -> list[Row]:
+    """At most `size` distinct findings of each label (0 and 1), chosen by a hash.
+
+    Every task first reduces its findings to as many, so few are stored.
+    """
+    ship_library(findings.sparkSession)
+    columns = ["before", "value", "after", "label"]
+    usable = findings.select(*columns[:3], F.col("label").cast("int").alias("label")).dropna()
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held else table
+            table = table.group_by(table.column_names, use_threads=False).aggregate([])
+            table = table.sort_by([(c, "ascending") for c in ("place", *columns)])
+            held = pa.concat_tables([table.filter(pc.field("label") == v).slice(0, size) for v in (0, 1)])
+        if held:
+            yield from held.to_batches()
+
+    placed = usable.withColumn("place", F.xxhash64(*columns))
+    few = stored(placed.mapInArrow(reduce, placed.schema), "findings")
+    return [r for v in (0, 1) for r in few.where(F.col("label") == v).distinct().orderBy("place", *columns).limit(size).collect()]
+
+
 def fit_secrets(findings: DataFrame, sample: int = 4_000, words: int = 2_000) -> SecretModel:
     """Fit to at most `sample` distinct labelled findings (before, value, after, label).
 
-    They are chosen by a hash. The dictionary has the `words` most frequent
+    Half of them at most have either label, so that secrets are learned
+    however rare they are. The dictionary has the `words` most frequent
     words of at least three letters around them. Without findings of both
     labels, all candidates get the same score, 0 without any finding.
     """
-    columns = ["before", "value", "after", "label"]
-    chosen = findings.select(columns).dropna().distinct().orderBy(F.xxhash64(*columns), *columns).limit(sample)
-    rows = chosen.collect()
+    rows = sample_findings(findings, sample // 2)
     counts: dict[str, int] = {}
     for r in rows:
         for word in _LETTERS.findall(f"{r.before} {r.after}".lower()):

@@ -303,3 +303,14 @@ def test_secrets_are_hidden(spark):
             assert row.text == text
     empty = secret_scan.fit_secrets(findings.limit(0))
     assert secret_scan.redact_secrets(docs.limit(0), empty).count() == 0
+
+
+def test_rare_secrets_are_learned(spark):
+    # The order numbers and keys are made up for the test.
+    rows = [f"see order {i * 7_919_993:016d} today" for i in range(6000)]
+    rows += [f"is AKIA{hashlib.sha256(str(i).encode()).hexdigest()[:16].upper()} it" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    findings = secret_scan.list_findings(docs).withColumn("label", secret_scan.known_secret())
+    model = secret_scan.fit_secrets(findings, sample=200)
+    found = secret_scan.redact_secrets(docs, model).where("n_secrets > 0")
+    assert sorted(r.doc_id for r in found.collect()) == list(range(6000, 6005))
