@@ -19,13 +19,19 @@ from sojourn.llm.hashed_text import hashed
 from sojourn.llm.tables import read
 from sojourn.session import ship_library
 
-# A long run of the characters that keys are made of; only runs with a digit are candidates.
+# A long run of the characters that keys are made of; only runs with a digit are candidates, or what is assigned.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
 # Beginnings of keys by which their issuers make them recognisable.
 ISSUED = r"^(AKIA|ASIA|AIza|ghp_|gho_|ghs_|github_pat_|glpat-|sk-|sk_live_|rk_live_|xox[abpr]-|npm_|eyJ[A-Za-z0-9])"
-# A name of a credential to which the candidate is assigned.
-ASSIGNED = r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|auth|credential)s?[\"']?\s*(=|:|=>)\s*[\"']?$"
+# A name of a credential, and what assigns a value to it.
+NAME = r"(?i)(?:password|passwd|passphrase|pwd|secret|token|api_?key|access_?key|auth|credential)s?[\"']?\s*"
+OPERATOR = r"(?:=>|:=|=+|:)"
+# The assigned value: all between quotes, or else up to the next white space.
+VALUE = re.compile(r"""\s*(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|["']?([^\s"']\S*))""")
+# Values that can as well be prose, a count or a call if they stand without quotes.
+UNCLEAR = r"^([A-Z]?[a-z]+|[0-9]{1,11}|.*[(\[{].*)$"
 BEFORE, AFTER, WORD_FEATURES = 48, 24, 16
+_NAMED, _OPERATORS = re.compile(NAME + "$"), re.compile(OPERATOR)
 _CLASSES = str.maketrans(
     {**{chr(c): "a" for c in range(97, 123)}, **{chr(c): "A" for c in range(65, 91)}, **{str(d): "0" for d in range(10)}}
 )
@@ -33,10 +39,33 @@ _LETTERS, _LAST_WORD = re.compile(r"[A-Za-z]{3,}"), re.compile(r"(\w+)\W*$")
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of every run of characters that could be a secret."""
+    """Start and end of everything that could be a secret, in order and without overlaps.
+
+    That is the whole value assigned to a credential's name, of any length and
+    characters, and elsewhere every long run of a key's characters with a digit.
+    """
+    assigned = []
+    for operator in _OPERATORS.finditer(text):
+        if assigned and operator.start() < assigned[-1][1] or not _NAMED.search(text[max(0, operator.start() - BEFORE) : operator.start()]):
+            continue
+        match = VALUE.match(text, operator.end())
+        if not match:
+            continue
+        start, end = match.span(match.lastindex)
+        if match.lastindex == 3:
+            end = start + len(match[3].rstrip(".,;)]}>\"'"))
+        if start < end:
+            assigned.append((start, end))
+    at = 0
     for match in CANDIDATE.finditer(text):
-        if any(c.isdigit() for c in match[0]):
-            yield match.span()
+        start, end = match.span()
+        while at < len(assigned) and assigned[at][1] <= start:
+            yield assigned[at]
+            at += 1
+        inside = at < len(assigned) and assigned[at][0] < end
+        if not inside and any(c.isdigit() for c in match[0]):
+            yield start, end
+    yield from assigned[at:]
 
 
 def features(before: str, value: str, after: str, dictionary: frozenset[str]) -> list[float]:
@@ -94,8 +123,13 @@ def list_findings(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def known_secret() -> Column:
-    """Labels findings that an issuer's prefix or the name they are assigned to gives away."""
-    return (F.col("value").rlike(ISSUED) | F.col("before").rlike(ASSIGNED)).cast("int")
+    """Labels findings that an issuer's prefix or the name they are assigned to gives away.
+
+    Values without quotes that can as well be a word, a count or a call get no label.
+    """
+    issued, assigned = F.col("value").rlike(ISSUED), F.col("before").rlike(NAME + OPERATOR + r"\s*[\"']?$")
+    unclear = assigned & ~F.col("before").rlike("[\"']$") & F.col("value").rlike(UNCLEAR)
+    return F.when(issued | ~unclear, (issued | assigned).cast("int"))
 
 
 def sample_findings(findings: DataFrame, size: int) -> list[Row]:

@@ -314,3 +314,15 @@ def test_rare_secrets_are_learned(spark):
     model = secret_scan.fit_secrets(findings, sample=200)
     found = secret_scan.redact_secrets(docs, model).where("n_secrets > 0")
     assert sorted(r.doc_id for r in found.collect()) == list(range(6000, 6005))
+
+
+def test_short_passwords_are_hidden(spark):
+    # All passwords here are made up for the test.
+    secrets = ["hunter2", "Tr0ub4dor&3", "correct horse battery staple", "swordfish"]
+    rows = [f'the password = "{s}" here' for s in secrets] + ["pwd: Tr0ub4dor&3, then", 'see order 0012345678901234 today']
+    rows += [f"see order {i * 7_919_993:016d} today" for i in range(60)]
+    rows += [f'a token = "{hashlib.sha256(str(i).encode()).hexdigest()[: 4 + i % 30]}" there' for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    findings = secret_scan.list_findings(docs.where("doc_id > 5")).withColumn("label", secret_scan.known_secret())
+    found = secret_scan.redact_secrets(docs, secret_scan.fit_secrets(findings)).where("doc_id < 6").orderBy("doc_id")
+    assert [r.text for r in found.collect()] == ['the password = "[SECRET]" here'] * 4 + ["pwd: [SECRET], then", rows[5]]
