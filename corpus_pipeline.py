@@ -19,8 +19,13 @@ from sojourn.llm.tables import read, tokenizer_file
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are more likely of the lowest quality grade than of a higher one."""
+    """Drop documents that are more likely of the lowest quality grade than of a higher one.
+
+    Without ratings of at least two grades nothing tells them apart, and all documents stay.
+    """
     model = fit_quality(docs, read(spark, tables_dir, "labels"))
+    if len(model.grades) < 2:
+        return docs
     return grade_documents(docs, model).where("selected").select(docs.columns)
 
 

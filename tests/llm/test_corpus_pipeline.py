@@ -13,3 +13,11 @@ def test_stages_keep_clean_documents(spark, data_dir):
             assert docs.columns == columns
     assert before / 2 < docs.count() < before
     assert docs.where("n_pieces = 0").count() == 0
+
+
+def test_all_documents_stay_without_two_grades(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(9)], "doc_id long, text string")
+    for name, rated in (("none", []), ("others", [(99, 1), (98, 0)]), ("zeros", [(i, 0) for i in range(9)])):
+        labels = spark.createDataFrame(rated, "doc_id long, quality int")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.keep_good_documents(spark, docs, f"{tmp_path}/{name}").count() == 9
