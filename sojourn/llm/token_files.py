@@ -111,12 +111,16 @@ def _encoder(path: str):
     return tokenizer, encode, WordTable(encode)
 
 
+# A space beside other white space, of any kind.
+SPACES = r" [\s\v\x{85}\p{Z}]|[\s\v\x{85}\p{Z}] "
+
+
 def encode_texts(texts: pa.StringArray, path: str, end: int) -> Iterator[np.ndarray]:
     """The ids of every text under a byte-level BPE tokenizer, with `end` after the last.
 
-    Such a tokenizer never joins a space to what stands before it, so a word
-    with the space before it is encoded once for all its occurrences. Texts
-    with several spaces in a row are encoded whole.
+    Such a tokenizer joins a space only to other white space before it, so a
+    word with the space before it is encoded once for all its occurrences.
+    Texts with a space beside other white space are encoded whole.
     """
     _, encode, table = _encoder(path)
     offsets, codes, words = split_words(texts)
@@ -128,7 +132,7 @@ def encode_texts(texts: pa.StringArray, path: str, end: int) -> Iterator[np.ndar
     own[offsets[:-1]] = rows[len(words) + np.searchsorted(leading, first)]
     ids = table.values[ranges(table.starts[own], table.lengths[own])]
     ends = np.concatenate([[0], np.cumsum(table.lengths[own])])[offsets]
-    irregular = pc.match_substring(texts, "  ").to_numpy(zero_copy_only=False)
+    irregular = pc.match_substring_regex(texts, SPACES).to_numpy(zero_copy_only=False)
     for i in range(len(texts)):
         found = encode([texts[i].as_py()])[0] if irregular[i] else ids[ends[i] : ends[i + 1]]
         yield np.append(found, end)

@@ -27,6 +27,7 @@ from sojourn.llm.components import connected
 WORDS = "the heron stood in shallow water while a barge went by and nobody on deck looked up".split()
 # Made up for these tests: odd white space, signs of the tokenizers' own, and characters that no piece has.
 ODD = [None, "", " ", "a", " a  b ", "x\n\n y\t", "▁▁ z", "<|endoftext|> <s> hi</s>", "é̀ 中文😀\0", "w" * 3000, "same", "same"]
+ODD += ["a \u00a0 \u00a0 b", "a\u00a0 \u00a0 \u00a0c", "x \u3000 \u2003 y"]
 
 
 @pytest.fixture(scope="module")
