@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -31,57 +32,104 @@ ASIDE_NAMES = frozenset(
 )
 # An open element that a new one of the second kind ends.
 ENDS = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+# Elements that structure running text.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption".split())
 _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+(?![a-z])")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？¿¡«»\"'()-]")
 
 
+@dataclass
+class Element:
+    """An open element. `named` ones have only a name that marks them as no part of the article."""
+
+    tag: str
+    aside: bool = False
+    named: bool = False
+    holds_article: bool = False
+    length: int = 0
+
+
+@dataclass
+class Block:
+    """A run of text and the elements around it, outermost first."""
+
+    around: list[Element]
+    text: str
+
+    @property
+    def path(self) -> tuple[str, ...]:
+        return tuple(e.tag for e in self.around)
+
+
 class PageBlocks(HTMLParser):
-    """Collects a page's blocks of text with the path of elements that leads to each."""
+    """Collects a page's blocks of text with the elements that lead to each."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.open: list[Element] = []
+        self.blocks: list[Block] = []
         self.text: list[str] = []
 
     def end_block(self) -> None:
-        """Store the text so far under the path of block elements that are open."""
+        """Store the text so far with the block elements that are open."""
         text = " ".join("".join(self.text).split())
-        if text and not any(aside for _, aside in self.open):
-            self.blocks.append((tuple(tag for tag, _ in self.open if tag not in INLINE), text))
+        if text and not any(e.aside for e in self.open):
+            self.blocks.append(Block([e for e in self.open if e.tag not in INLINE or e.named], text))
+            for e in self.open:
+                e.length += len(text)
         self.text = []
 
+    def article_blocks(self) -> list[Block]:
+        """The blocks outside elements whose name marks them as no part of the article.
+
+        A name doesn't count for an element that holds an article or main
+        element or, on a page without these, most of the text.
+        """
+        whole = sum(len(b.text) for b in self.blocks)
+        plain = not any(e.tag in ("article", "main") for b in self.blocks for e in b.around)
+        return [
+            Block([e for e in b.around if e.tag not in INLINE], b.text)
+            for b in self.blocks
+            if not any(e.named and not e.holds_article and not (plain and 2 * e.length > whole) for e in b.around)
+        ]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in INLINE and not self.is_aside(tag, attrs):
-            self.open.append((tag, False))
+        element = Element(tag, self.is_aside(tag, attrs), self.is_named(attrs))
+        if tag in INLINE and not element.aside and not element.named:
+            self.open.append(element)
             return
         self.end_block()
         if tag in VOID:
             return
         for at in range(len(self.open) - 1, -1, -1):
-            name = self.open[at][0]
+            name = self.open[at].tag
             if name in ENDS and (ENDS[name] is None or tag in ENDS[name]):
                 del self.open[at:]
                 break
             if name not in INLINE:
                 break
-        self.open.append((tag, self.is_aside(tag, attrs)))
+        if tag in ("article", "main") and not element.named:
+            for e in self.open:
+                e.holds_article = True
+        if tag in ("html", "body", "main", "article"):
+            element.named = False
+        self.open.append(element)
 
     def is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ASIDE or tag == "header" and not any(name in ("article", "main") for name, _ in self.open):
+        if tag in ASIDE or tag == "header" and not any(e.tag in ("article", "main") for e in self.open):
             return True
         given = dict(attrs)
-        if "hidden" in given or given.get("aria-hidden") == "true" or re.search(r"display:\s*none", given.get("style") or ""):
-            return True
-        if tag in ("html", "body", "main", "article"):
-            return False
+        return "hidden" in given or given.get("aria-hidden") == "true" or bool(re.search(r"display:\s*none", given.get("style") or ""))
+
+    def is_named(self, attrs: list[tuple[str, str | None]]) -> bool:
+        given = dict(attrs)
         names = _NAME.findall(" ".join(given.get(a) or "" for a in ("class", "id", "role")))
         return any(name.lower() in ASIDE_NAMES for name in names)
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                if any(name not in INLINE or aside for name, aside in self.open[at:]):
+            if self.open[at].tag == tag:
+                if any(e.tag not in INLINE or e.aside or e.named for e in self.open[at:]):
                     self.end_block()
                 del self.open[at:]
                 return
@@ -90,7 +138,7 @@ class PageBlocks(HTMLParser):
         self.text.append(data)
 
 
-def content_paths(blocks: list[tuple[tuple[str, ...], str]], share: float) -> set[tuple[str, ...]]:
+def content_paths(blocks: list[Block], share: float) -> set[tuple[str, ...]]:
     """The element paths that hold an article.
 
     For every path, the length of its text and its punctuation are taken per
@@ -99,10 +147,10 @@ def content_paths(blocks: list[tuple[tuple[str, ...], str]], share: float) -> se
     `share` of the highest product are content.
     """
     totals = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
-        total = totals[path]
-        total[0] += len(text)
-        total[1] += len(_PUNCTUATION.findall(text))
+    for block in blocks:
+        total = totals[block.path]
+        total[0] += len(block.text)
+        total[1] += len(_PUNCTUATION.findall(block.text))
         total[2] += 1
     under = defaultdict(list)
     for path, (length, marks, n) in totals.items():
@@ -116,14 +164,34 @@ def content_paths(blocks: list[tuple[tuple[str, ...], str]], share: float) -> se
     return {path for path, value in fused.items() if value >= share * highest}
 
 
+def content_blocks(blocks: list[Block], share: float) -> list[Block]:
+    """The blocks on content paths, and what else belongs to the elements that hold them.
+
+    That is all in the same article or main element, and elsewhere the lists,
+    tables, quotes and headings directly in the element around a content block.
+    """
+    paths = content_paths(blocks, share)
+    whole, holders = set(), set()
+    for block in blocks:
+        if block.path in paths:
+            whole |= {id(e) for e in block.around if e.tag in ("article", "main")}
+            holders |= {id(e) for e in [e for e in block.around if e.tag not in TEXT][-1:]}
+
+    def belongs(block: Block) -> bool:
+        outer = [e for e in block.around if e.tag not in TEXT][-1:]
+        in_text = len(block.around) > 0 and block.around[-1].tag in TEXT and any(id(e) in holders for e in outer)
+        return block.path in paths or in_text or any(id(e) in whole for e in block.around)
+
+    return [b for b in blocks if belongs(b)]
+
+
 def main_text(html: str, share: float = 0.1) -> str:
     """The text of a page's article, its blocks in page order joined by one space."""
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    content = content_paths(parser.blocks, share)
-    return " ".join(text for path, text in parser.blocks if path in content)
+    return " ".join(b.text for b in content_blocks(parser.article_blocks(), share))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -327,3 +327,12 @@ def test_short_passwords_are_hidden(spark):
     findings = secret_scan.list_findings(docs.where("doc_id > 5")).withColumn("label", secret_scan.known_secret())
     found = secret_scan.redact_secrets(docs, secret_scan.fit_secrets(findings)).where("doc_id < 6").orderBy("doc_id")
     assert [r.text for r in found.collect()] == ['the password = "[SECRET]" here'] * 4 + ["pwd: [SECRET], then", rows[5]]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_page_text_keeps_short_parts_of_an_article(tag):
+    long = "The heron, as ever, stood still; the barge, late again, went by. " * 6
+    parts = [long.strip(), "Bread.", "Salt, and tea", "12", "So it goes."]
+    page = """<body><div class="menu"><ul><li>Home</ul></div><div class="content with-sidebar"><{0}><p>{1}</p><ul><li>{2}<li>{3}</ul>
+    <table><tr><td>{4}</table><blockquote>{5}</blockquote></{0}><div class="sidebar">Read on</div></div></body>"""
+    assert html_text.main_text(page.format(tag, *parts)) == " ".join(parts)
