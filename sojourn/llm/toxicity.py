@@ -52,17 +52,46 @@ class FactorizationMachine:
             total += 0.5 * (rows.dot(f) ** 2 - rows.dot(f * f))
         return total
 
+    def without_idle_terms(self, least: float = 0.02) -> FactorizationMachine:
+        """The same without terms that have no vector and a weight under `least`, the size of the last steps."""
+        kept = (np.abs(self.weights) >= least) | self.factors.any(axis=0)
+        return FactorizationMachine(self.vocabulary[kept], self.bias, self.weights[kept], self.factors[:, kept])
+
     def score(self, rows: SparseRows) -> np.ndarray:
         return logistic(self.raw(rows.known(self.vocabulary)))
 
 
 def telling_terms(rows: SparseRows, labels: np.ndarray, least: int, deviations: float) -> np.ndarray:
-    """The sorted terms whose share of label 1 is `deviations` standard deviations from the overall share."""
+    """The sorted terms whose share of label 1 is `deviations` standard deviations from the overall share.
+
+    They must also be off by as many rows, or rare terms would pass by one row.
+    """
     terms, at = np.unique(rows.terms, return_inverse=True)
     n = np.bincount(at, minlength=len(terms))
     ones = np.bincount(at, labels[rows.row], len(terms))
     share = labels.mean() if len(labels) else 0
-    return terms[(n >= least) & (np.abs(ones - n * share) >= deviations * np.sqrt(n * share * (1 - share)))]
+    chance = np.maximum(np.sqrt(n * share * (1 - share)), 1)
+    return terms[(n >= least) & (np.abs(ones - n * share) >= deviations * chance)]
+
+
+def telling_pairs(rows: SparseRows, labels: np.ndarray, least: int, deviations: float, most: int = 1_000) -> np.ndarray:
+    """The sorted terms of pairs whose share of label 1 is not the sum of what either term adds alone.
+
+    Looks at all pairs of the `most` terms that are most frequent in rows of
+    label 1. As they are many, chance must be exceeded by twice `deviations`.
+    """
+    terms, n = np.unique(rows.terms[labels[rows.row] == 1], return_counts=True)
+    terms = np.sort(terms[np.argsort(-n, kind="stable")[:most]])
+    few = rows.known(terms)
+    table = np.zeros((len(rows), len(terms)), np.float32)
+    table[few.row, few.terms] = 1
+    n, ones = table.T @ table, table[labels == 1].T @ table[labels == 1]
+    alone = np.diag(ones) / np.diag(n)
+    share = np.clip(alone[:, None] + alone - labels.mean(), 0, 1)
+    chance = np.maximum(np.sqrt(n * share * (1 - share)), 1)
+    telling = (n >= least) & (np.abs(ones - n * share) >= 2 * deviations * chance)
+    np.fill_diagonal(telling, False)
+    return terms[telling.any(axis=0)]
 
 
 def fit_machine(
@@ -76,33 +105,50 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Fit to rows of terms with 0/1 labels.
 
-    `size` is the length of a term's vector, `decay` the pull of all weights
-    towards zero. Terms take part that occur in `least` rows and whose share
-    of label 1 is `deviations` standard deviations from that of all rows. With labels of one
+    All terms that occur in `least` rows take part. Each weight is pulled to
+    zero by what `deviations` standard deviations of chance would move it.
+    Then the terms that tell, alone or in pairs, which rows of label 1 the
+    weights miss get vectors of length `size`, with `decay` as their pull
+    towards zero, so terms count that are harmless but for their company.
+    Terms that end near zero are dropped. With labels of one
     kind only, or none, every score is the share of label 1 with one row of
     either kind added.
     """
     rows.values[:] = 1
-    vocabulary = telling_terms(rows, labels, least, deviations)
+    vocabulary = rows.vocabulary(least)
     known, n = rows.known(vocabulary), max(len(rows), 1)
     share = (labels.sum() + 1) / (len(labels) + 2)
-    model = FactorizationMachine(
-        vocabulary,
-        np.array([np.log(share / (1 - share))]),
-        np.zeros(len(vocabulary)),
-        np.random.default_rng(7).normal(0, 0.01, (size, len(vocabulary))),
-    )
+    bias, weights = np.array([np.log(share / (1 - share))]), np.zeros(len(vocabulary))
+    model = FactorizationMachine(vocabulary, bias, weights, np.zeros((size, len(vocabulary))))
     if len(np.unique(labels)) < 2 or not len(vocabulary):
         return model
-
-    def gradients() -> list[np.ndarray]:
-        error = (logistic(model.raw(known)) - labels) / n
-        each = known.back(error, len(vocabulary))
-        pairs = [known.back(error * known.dot(f), len(vocabulary)) - f * each for f in model.factors]
-        return [np.array([error.sum()]), each + decay * model.weights, np.stack(pairs) + decay * model.factors]
-
-    descend([model.bias, model.weights, model.factors], gradients, steps, 0.15)
-    return model
+    pull = deviations * np.sqrt(np.bincount(known.terms, minlength=len(vocabulary)) * share * (1 - share)) / n
+
+    def alone() -> list[np.ndarray]:
+        error = (logistic(bias[0] + known.dot(weights)) - labels) / n
+        return [np.array([error.sum()]), known.back(error, len(vocabulary)) + pull * np.sign(weights)]
+
+    descend([bias, weights], alone, steps, 0.15)
+    missed = (labels == 1) & (logistic(bias[0] + known.dot(weights)) < 0.6)
+    if missed.sum() < least:
+        return model.without_idle_terms()
+    paired = np.union1d(*[f(known, missed.astype(int), least, deviations) for f in (telling_terms, telling_pairs)])
+    if not len(paired):
+        return model.without_idle_terms()
+    few = known.known(paired)
+    offset, own = known.dot(weights), np.zeros(len(paired))
+    pairs = FactorizationMachine(paired, bias, own, np.random.default_rng(7).normal(0, 0.01, (size, len(paired))))
+
+    def together() -> list[np.ndarray]:
+        error = (logistic(offset + pairs.raw(few)) - labels) / n
+        each = few.back(error, len(paired))
+        by_factor = [few.back(error * few.dot(f), len(paired)) - f * each for f in pairs.factors]
+        return [np.array([error.sum()]), each + decay * own, np.stack(by_factor) + decay * pairs.factors]
+
+    descend([bias, own, pairs.factors], together, steps, 0.15)
+    weights[paired] += own
+    model.factors[:, paired] = pairs.factors
+    return model.without_idle_terms()
 
 
 def fit_toxicity(

@@ -279,7 +279,7 @@ def test_machine_learns_a_pair_of_terms():
     terms = [np.flatnonzero([a, b, True]) for a, b in both]
     rows = toxicity.SparseRows(np.concatenate(terms), np.ones(sum(map(len, terms))), np.array([len(t) for t in terms]))
     labels = (both[:, 0] == both[:, 1]).astype(int)
-    model = toxicity.fit_machine(rows, labels, deviations=0, steps=400, decay=1e-6)
+    model = toxicity.fit_machine(rows, labels)
     assert ((model.score(rows) > 0.5) == labels).mean() > 0.95
 
 
