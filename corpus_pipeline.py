@@ -30,9 +30,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of every group of near copies, keep the document with the smallest id."""
-    first = near_copies(docs, shingle=3, distance=3).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Of every group of near copies, keep one row, with the smallest id that is not null.
+
+    Rows get a number of their own, written once, as ids can be null or repeated.
+    """
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_copies(rows, shingle=3, distance=3, key="row_number")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    first = groups.join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(
+        F.min_by("row_number", order).alias("row_number")
+    )
+    return rows.join(first, "row_number", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

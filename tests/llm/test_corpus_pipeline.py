@@ -21,3 +21,10 @@ def test_all_documents_stay_without_two_grades(spark, tmp_path):
         labels = spark.createDataFrame(rated, "doc_id long, quality int")
         labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
         assert corpus_pipeline.keep_good_documents(spark, docs, f"{tmp_path}/{name}").count() == 9
+
+
+def test_one_of_near_copies_stays_with_null_and_repeated_ids(spark):
+    rows = [(None, "one text"), (5, "one text"), (3, "one text"), (3, "one text"), (None, "another"), (7, "a third")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == ["(3, 'one text')", "(7, 'a third')", "(None, 'another')"]
