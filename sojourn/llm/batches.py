@@ -99,17 +99,22 @@ def split_words(texts: pa.StringArray, separator: str | None = " ") -> tuple[np.
 class WordTable:
     """What a function gives for each word, kept between batches of one worker.
 
-    `function` takes a list of words and returns a list of integers for each.
-    It gets at most `at_once` words in one call. Once the table holds `limit`
-    words, further ones stay only until the next search. Both bound the memory
-    of a worker and change no result.
+    `function` takes a list of words and returns a list of integers for each,
+    or all these integers in a row as an array, and how many each word has.
+    It gets words of at most `at_once` characters in one call, or one word.
+    Once the table holds words of `limit` characters, further ones stay only
+    until the next search. Both bound the memory of a worker and change no result.
     """
 
     def __init__(
-        self, function: Callable[[list[str]], list[list[int]]], limit: int = 400_000, at_once: int = 40_000
+        self,
+        function: Callable[[list[str]], list[list[int]] | tuple[np.ndarray, np.ndarray]],
+        limit: int = 4_000_000,
+        at_once: int = 400_000,
     ):
         self.function, self.limit, self.at_once = function, limit, at_once
         self.rows: dict[str, int] = {}
+        self.characters = 0
         self.starts = self.lengths = np.zeros(0, np.int64)
         self.values = np.zeros(0, np.int32)
 
@@ -117,24 +122,36 @@ class WordTable:
         """The row of each of the distinct `words`; see `starts`, `lengths` and `values`."""
         if len(self.lengths) > len(self.rows):
             self.starts, self.lengths = self.starts[: len(self.rows)], self.lengths[: len(self.rows)]
-            self.values = self.values[: self.starts[-1] + self.lengths[-1]]
+            self.values = self.values[: self.starts[-1] + self.lengths[-1]] if len(self.rows) else self.values[:0]
         get = self.rows.get
         rows = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
         missing = np.flatnonzero(rows < 0)
         if len(missing):
             new = [words[i] for i in missing]
+            sizes = np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
             kept_lengths, kept_values = [], []
-            for at in range(0, len(new), self.at_once):
-                made = self.function(new[at : at + self.at_once])
-                kept_lengths.append(np.fromiter(map(len, made), np.int64, len(made)))
-                total = int(kept_lengths[-1].sum())
-                kept_values.append(np.fromiter(chain.from_iterable(made), np.int32, total))
+            at = 0
+            while at < len(new):
+                stop = int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + self.at_once, side="right"))
+                values, lengths = self.integers(new[at : (at := max(stop, at + 1))])
+                kept_values.append(values)
+                kept_lengths.append(lengths)
             lengths, values = np.concatenate(kept_lengths), np.concatenate(kept_values)
             first = len(self.lengths)
             self.starts = np.concatenate([self.starts, len(self.values) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.values = np.concatenate([self.values, values])
             rows[missing] = np.arange(first, first + len(new))
-            if first < self.limit:
-                self.rows.update(zip(new, rows[missing].tolist(), strict=True))
+            # Words are kept from the first on, as far as there is room.
+            room = int(np.searchsorted(sizes, self.limit - self.characters, side="right"))
+            if room:
+                self.rows.update(zip(new[:room], rows[missing[:room]].tolist(), strict=True))
+                self.characters += int(sizes[room - 1])
         return rows
+
+    def integers(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        made = self.function(words)
+        if isinstance(made, tuple):
+            return made
+        lengths = np.fromiter(map(len, made), np.int64, len(made))
+        return np.fromiter(chain.from_iterable(made), np.int32, int(lengths.sum())), lengths

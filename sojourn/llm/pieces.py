@@ -25,6 +25,10 @@ from sojourn.llm.tables import read, tokenizer_file
 SPACE = "▁"
 _CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _MEMO_BITS = 20
+# Characters of the parts in which long words are encoded, and by how many these overlap.
+PART, OVERLAP = 1000, 100
+# Characters that are encoded side by side.
+AT_ONCE = 150_000
 
 
 class PieceModel:
@@ -208,9 +212,57 @@ def occurrences(model: PieceModel, text: np.ndarray) -> tuple[np.ndarray, np.nda
     return order[ranges(begin, counts)], np.repeat(model.usable, counts)
 
 
-def encode_words(model: PieceModel, words: list[str]) -> list[list[int]]:
-    """The piece ids of every word; spaces are written as the model's own sign."""
-    raw = [w.encode() for w in words]
+def encode_words(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The piece ids of all words in a row, and how many each has; spaces are written as the model's own sign.
+
+    A long word, such as a text in a script without spaces, is encoded in
+    parts that overlap, side by side with other words.
+    """
+    if max(map(len, words), default=0) <= PART + OVERLAP:
+        return encode_parts(model, [w.encode() for w in words])
+    parts, first = [], []
+    for w in words:
+        first.append(len(parts))
+        parts += [w[at : at + PART + OVERLAP].encode() for at in range(0, max(len(w) - OVERLAP, 1), PART)]
+    made = [encode_parts(model, parts[at : at + AT_ONCE // PART]) for at in range(0, len(parts), AT_ONCE // PART)]
+    values, lengths = (np.concatenate(c) for c in zip(*made, strict=True))
+    ends = np.cumsum(lengths)
+    found = []
+    for w, a, b in zip(words, first, [*first[1:], len(parts)], strict=True):
+        ids = [values[ends[i] - lengths[i] : ends[i]] for i in range(a, b)]
+        joined = join_parts(model, w, ids) if b - a > 1 else ids[0]
+        found.append(encode_parts(model, [w.encode()])[0] if joined is None else joined)
+    return np.concatenate(found), np.array([len(ids) for ids in found])
+
+
+def join_parts(model: PieceModel, word: str, parts: list[np.ndarray]) -> np.ndarray | None:
+    """The ids of a word from those of its overlapping parts, or none if they nowhere fit together.
+
+    Only one row of pieces for a text has all neighbours staying apart. So if
+    two parts both have a cut at some place, and the pieces around it stay apart,
+    the row that changes from one part to the other there is the right one.
+    """
+    sizes = np.array([len(b) for b in model.bytes])
+    starts = np.concatenate([[0], np.cumsum([len(word[at : at + PART].encode()) for at in range(0, len(word), PART)])])
+    kept, held, cuts = [], parts[0], np.cumsum(sizes[parts[0]])
+    for k, following in enumerate(parts[1:], 1):
+        own = starts[k] + np.cumsum(sizes[following]) - sizes[following]
+        shared, left, right = np.intersect1d(cuts, own, return_indices=True)
+        # Single bytes can lie within a character.
+        whole = (sizes[held[left]] > 0) & ~np.isin(held[left], model.byte_ids) & ~np.isin(following[right], model.byte_ids)
+        fits = np.flatnonzero(whole)
+        fits = fits[model.stay_apart(held[left[fits]].astype(np.int64), following[right[fits]].astype(np.int64))]
+        if not len(fits):
+            return None
+        # Far from both ends, as the end of a part can change the pieces before it.
+        at = fits[len(fits) // 2]
+        kept.append(held[: left[at] + 1])
+        held, cuts = following[right[at] :], (own + sizes[following])[right[at] :]
+    return np.concatenate([*kept, held])
+
+
+def encode_parts(model: PieceModel, raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The piece ids of all words in a row, and how many each has."""
     sizes = np.fromiter(map(len, raw), np.int64, len(raw))
     text = np.frombuffer(b"\0".join(raw) + b"\0", np.uint8)
     starts = np.cumsum(sizes + 1) - sizes - 1
@@ -256,15 +308,14 @@ def encode_words(model: PieceModel, words: list[str]) -> list[list[int]]:
         ids[ranges(write[active][odd], n[odd])] = model.byte_ids[text[ranges(here[odd] - n[odd], n[odd])]]
         at[active] = here - n
         active = active[at[active] > starts[active]]
-    flat = ids.tolist()
-    return [flat[b - n : b] for b, n in zip(ends.tolist(), total.tolist(), strict=True)]
+    return ids, total
 
 
 @lru_cache(maxsize=2)
 def _loaded(path: str) -> tuple[PieceModel, WordTable]:
     """The model and the ids of the words it has met, once per worker."""
     model = PieceModel(path)
-    return model, WordTable(lambda words: encode_words(model, words))
+    return model, WordTable(lambda words: encode_words(model, words), at_once=AT_ONCE)
 
 
 def encode_batch(path: str, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

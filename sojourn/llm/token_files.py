@@ -10,6 +10,8 @@ end of the file and then only the frames it needs.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.lineage import stored
-from sojourn.llm.batches import WordTable, plain_strings, ranges, slices, split_words
+from sojourn.llm.batches import WordTable, plain_strings, ranges, slices
 from sojourn.llm.tables import read, tokenizer_file
 from sojourn.session import run_dir, ship_library
 
@@ -97,44 +99,104 @@ class TokenFileReader:
         return self.frame(at)
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str):
-    """The tokenizer and the ids of the words it has met, once per worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+# Words that a tokenizer gets in one text.
+JOINED = 64
+
+
+class ByteEncoder:
+    """A byte-level BPE tokenizer with the ids of the words it has met, once per worker."""
 
-    tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.size = self.tokenizer.get_vocab_size()
+        # In the vocabulary every byte is written as one character; special tokens stand as they are.
+        self.bytes = np.zeros(self.size, np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.bytes[i] = len(token)
+        added = self.tokenizer.get_added_tokens_decoder()
+        for i, token in added.items():
+            self.bytes[i] = len(token.content.encode())
+        # Texts that are encoded whole: with a space beside other white space of any kind,
+        # with two line breaks in a row, or with a special token.
+        self.irregular = "|".join(
+            [r" [\s\v\x{85}\p{Z}]", r"[\s\v\x{85}\p{Z}] ", r"\n\n", *(re.escape(t.content) for t in added.values())]
+        )
+        self.table = WordTable(self.words)
+
+    def texts(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int64) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has.
+
+        Words that begin with white space and don't end with it are encoded
+        several to a text. No token goes on from one into the next,
+        and the bytes of the tokens tell where each word ends.
+        """
+        joint = np.fromiter((w[:1] in (" ", "\n") and not w[-1].isspace() for w in words), bool, len(words))
+        order = np.argsort(~joint, kind="stable")
+        listed, n = [words[i] for i in order.tolist()], int(joint.sum())
+        texts = ["".join(listed[i : min(i + JOINED, n)]) for i in range(0, n, JOINED)] + listed[n:]
+        ids = np.concatenate(self.texts(texts))
+        ends = np.cumsum(pc.binary_length(pa.array(listed)).to_numpy())
+        stops = np.empty(len(words), np.int64)
+        stops[order] = np.searchsorted(np.cumsum(self.bytes[ids]), ends, side="right")
+        lengths = np.empty(len(words), np.int64)
+        lengths[order] = np.diff(stops[order], prepend=0)
+        return ids[ranges(stops - lengths, lengths)].astype(np.int32), lengths
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return tokenizer, encode, WordTable(encode)
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> ByteEncoder:
+    return ByteEncoder(path)
 
 
-# A space beside other white space, of any kind.
-SPACES = r" [\s\v\x{85}\p{Z}]|[\s\v\x{85}\p{Z}] "
+def cut_signs(words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
+    """Every word without the ASCII punctuation after its last letter or digit, and that punctuation."""
+    bare = pc.ascii_rtrim(words, characters=string.punctuation)
+    bare = pc.if_else(pc.match_substring_regex(bare, r"[\p{L}\p{N}]$"), bare, words)
+    left = pc.subtract(pc.binary_length(words), pc.binary_length(bare)).to_numpy(zero_copy_only=False)
+    _, offsets, data = words.buffers()
+    ends = np.frombuffer(offsets, np.int32)[words.offset + 1 : words.offset + len(words) + 1]
+    signs = np.frombuffer(data, np.uint8)[ranges(ends - left, left)] if left.any() else np.zeros(0, np.uint8)
+    places = np.concatenate([[0], np.cumsum(left)]).astype(np.int32)
+    return bare, pa.StringArray.from_buffers(len(words), pa.py_buffer(places), pa.py_buffer(signs))
 
 
 def encode_texts(texts: pa.StringArray, path: str, end: int) -> Iterator[np.ndarray]:
     """The ids of every text under a byte-level BPE tokenizer, with `end` after the last.
 
-    Such a tokenizer joins a space only to other white space before it, so a
-    word with the space before it is encoded once for all its occurrences.
-    Texts with a space beside other white space are encoded whole.
+    No token of such a tokenizer spans a letter or digit and other signs, or goes on
+    past the space or single line break after a word. So words with the white space before
+    them and the signs after them are each encoded once for all their occurrences.
     """
-    _, encode, table = _encoder(path)
-    offsets, codes, words = split_words(texts)
+    encoder = _encoder(path)
+    table = encoder.table
+    irregular = pc.match_substring_regex(texts, encoder.irregular)
+    cut = pc.split_pattern(pc.replace_substring(pc.if_else(irregular, "", texts), "\n", " \n"), " ")
+    offsets, coded = cut.offsets.to_numpy(), cut.flatten().dictionary_encode()
+    offsets, codes, words = offsets - offsets[0], coded.indices.to_numpy(), coded.dictionary
     # The first word of a text has no space before it.
-    first = codes[offsets[:-1]]
-    leading = np.unique(first)
-    rows = table.find([" " + w for w in words] + [words[i] for i in leading])
-    own = rows[codes]
-    own[offsets[:-1]] = rows[len(words) + np.searchsorted(leading, first)]
-    ids = table.values[ranges(table.starts[own], table.lengths[own])]
-    ends = np.concatenate([[0], np.cumsum(table.lengths[own])])[offsets]
-    irregular = pc.match_substring_regex(texts, SPACES).to_numpy(zero_copy_only=False)
-    for i in range(len(texts)):
-        found = encode([texts[i].as_py()])[0] if irregular[i] else ids[ends[i] : ends[i + 1]]
+    leading, first = np.unique(codes[offsets[:-1]], return_inverse=True)
+    spaced = pc.if_else(pc.starts_with(words, "\n"), words, pc.binary_join_element_wise("", words, " "))
+    bare, signs = cut_signs(pa.concat_arrays([spaced, words.take(pa.array(leading))]))
+    parts = pa.concat_arrays([bare, signs]).dictionary_encode()
+    rows = table.find(parts.dictionary.to_pylist())[parts.indices.to_numpy()].reshape(2, -1)
+    # The ids of every distinct word in a row, and from these the ids of all texts.
+    lengths = table.lengths[rows]
+    of_words = table.values[ranges(table.starts[rows.T.ravel()], lengths.T.ravel())]
+    lengths = lengths.sum(axis=0)
+    starts = np.cumsum(lengths) - lengths
+    codes = codes.copy()
+    codes[offsets[:-1]] = len(words) + first
+    lengths = lengths[codes]
+    ids = of_words[ranges(starts[codes], lengths)]
+    ends = np.concatenate([[0], np.cumsum(lengths)])[offsets]
+    for i, whole in enumerate(irregular.to_pylist()):
+        found = encoder.texts([texts[i].as_py()])[0] if whole else ids[ends[i] : ends[i + 1]]
         yield np.append(found, end)
 
 
@@ -163,7 +225,7 @@ def write_token_files(
         with system.open_output_stream(part) as file:
             for batch in batches:
                 for piece in slices(batch, text):
-                    writer = writer or TokenFileWriter(file, _encoder(tokenizer)[0].get_vocab_size())
+                    writer = writer or TokenFileWriter(file, _encoder(tokenizer).size)
                     encoded = encode_texts(plain_strings(piece.column(text)), tokenizer, end)
                     for k, ids in zip(piece.column(key).to_pylist(), encoded, strict=True):
                         writer.add(k, ids)

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,7 +72,24 @@ def test_pieces_of_words_that_end_where_sorted_bytes_end():
     pick = random.Random(5)
     stems = ["teach", "teacher", "teachers", "inter", "nation", "national", "er", "s", "ing", "water"]
     words = sorted({"".join(pick.choices(stems, k=pick.randint(1, 4))) for _ in range(4000)})
-    assert pieces.encode_words(pieces.PieceModel(path), ["▁" + w for w in words]) == library.encode(words)
+    assert encoded(pieces.PieceModel(path), ["▁" + w for w in words]) == library.encode(words)
+
+
+def encoded(model, words):
+    ids, lengths = pieces.encode_words(model, words)
+    return [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])]
+
+
+def test_pieces_of_long_texts_without_spaces():
+    """Parts of long words fit together, or the word is encoded whole."""
+    import sentencepiece
+
+    path = tokenizer("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    pick = random.Random(6)
+    letters = "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
+    words = ["".join(WORDS * 300), letters, "é中😀文" * 900, "a" * 5003, "ab" * 4001, "=" * 3000, "short", "x" * 1101]
+    assert encoded(pieces.PieceModel(path), ["▁" + w for w in words]) == library.encode(words)
 
 
 def test_token_counts(docs, texts):
@@ -100,6 +118,20 @@ def test_token_files_round_trip(docs, texts, tmp_path):
         start += len(ids)
 
 
+def test_token_ids_around_white_space_and_signs():
+    """Made-up texts in which tokens could span the places where texts are cut."""
+    from tokenizers import Tokenizer
+
+    path = tokenizer("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    pick = random.Random(8)
+    bits = [" ", " ", "\n", "\t", "a", "it's", "don't", "x.", "...", "'", "(b)", "<|endoftext|>", "\u00a0", "9,", "»,", "é!", "\n\n"]
+    texts = ["".join(pick.choices(bits, k=pick.randint(0, 12))) for _ in range(3000)]
+    found = token_files.encode_texts(pa.array(texts), path, end=2)
+    for text, ids in zip(texts, found, strict=True):
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], repr(text)
+
+
 def test_single_documents_and_damage():
     file = io.BytesIO()
     writer = token_files.TokenFileWriter(file, 70_000)
@@ -261,6 +293,16 @@ def test_quality_on_held_out_ratings(spark):
     assert quality.grade_documents(rows, empty).where("selected").count() == 0
 
 
+def test_grades_can_start_at_any_number(spark):
+    """Made-up texts: those of the lowest grade are not selected, whatever its number is."""
+    pick = random.Random(4)
+    texts = [(i, " ".join(pick.choices(WORDS if i % 2 else ["BUY", "now!!!", "$$$", "free"], k=30)), 5 - 4 * (i % 2 == 0)) for i in range(200)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    graded = quality.grade_documents(rows, quality.fit_quality(rows.drop("quality"), rows.select("doc_id", "quality")))
+    assert graded.where("selected != (quality = 5)").count() == 0
+    assert graded.where("expected_grade < 1 or expected_grade > 5").count() == 0
+
+
 def test_toxicity_on_held_out_labels(spark):
     def insult(words, pick):
         return [*words[:4], pick.choice(["nitwitted,", "Nitwits", "nitwit"]), *words[4:]]
