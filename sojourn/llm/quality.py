@@ -119,16 +119,16 @@ def fit_quality(
 
 
 def grade_documents(
-    docs: DataFrame, model: GradeModel, least: int = 1, probability: float = 0.5, text: str = "text"
+    docs: DataFrame, model: GradeModel, least: int | None = None, probability: float = 0.5, text: str = "text"
 ) -> DataFrame:
     """Add expected_grade, tail_probability and selected to every document.
 
-    tail_probability is the chance of grade `least` or better; a document is
-    selected from `probability` on. Whole texts are graded; a null or empty
+    tail_probability is the chance of grade `least` or better, by default of any
+    grade above the lowest; a document is selected from `probability` on. Whole texts are graded; a null or empty
     text is graded by the thresholds alone. Columns named like the new ones
     are replaced.
     """
-    grades, at = model.grades, int(np.searchsorted(model.grades, least))
+    grades, at = model.grades, 1 if least is None else int(np.searchsorted(model.grades, least))
 
     def grade(batch: pa.RecordBatch) -> list:
         texts = plain_strings(batch.column(text))

@@ -1,16 +1,20 @@
 """The corpus pipeline on a small table folder."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
 def test_stages_keep_clean_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    names = ["selected", "Items", "n_words", "n_secrets", "row_number", "set_aside"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({n: F.col("doc_id") for n in names})
     columns, before = docs.columns, docs.count()
     for name, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, folder), name)
         if name != "encoding":
             assert docs.columns == columns
+            assert docs.where(" or ".join(f"{n} != doc_id" for n in names)).count() == 0
     assert before / 2 < docs.count() < before
     assert docs.where("n_pieces = 0").count() == 0
 
