@@ -6,6 +6,8 @@ the last return the columns of the documents table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,17 @@ from sojourn.llm.simhash import near_copies
 from sojourn.llm.tables import read, tokenizer_file
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The documents with all columns but those `used` packed into one, and a function that unpacks them.
+
+    Packed columns can't be replaced by a job's new ones, whatever their names.
+    """
+    others = [c for c in docs.columns if c not in used]
+    packed = docs.select(*used, *([F.struct(*[F.col(f"`{c}`") for c in others]).alias("set_aside")] if others else []))
+    back = [F.col(c) if c in used else F.col("set_aside").getField(c).alias(c) for c in docs.columns]
+    return packed, lambda rows: rows.select(back)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are more likely of the lowest quality grade than of a higher one.
 
@@ -26,7 +39,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     model = fit_quality(docs, read(spark, tables_dir, "labels"))
     if len(model.grades) < 2:
         return docs
-    return grade_documents(docs, model).where("selected").select(docs.columns)
+    packed, unpacked = set_aside(docs, "text")
+    return unpacked(grade_documents(packed, model).where("selected"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,25 +48,28 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
     Rows get a number of their own, written once, as ids can be null or repeated.
     """
-    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    packed, unpacked = set_aside(docs, "doc_id", "text")
+    rows = stored(packed.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
     groups = near_copies(rows, shingle=3, distance=3, key="row_number")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
     first = groups.join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(
         F.min_by("row_number", order).alias("row_number")
     )
-    return rows.join(first, "row_number", "left_semi").select(docs.columns)
+    return unpacked(rows.join(first, "row_number", "left_semi"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is passages of benchmark items."""
-    return find_contamination(docs, read(spark, tables_dir, "benchmark")).where("not contaminated").select(docs.columns)
+    packed, unpacked = set_aside(docs, "text")
+    return unpacked(find_contamination(packed, read(spark, tables_dir, "benchmark")).where("not contaminated"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace keys, tokens and passwords in the texts by a mark; all documents stay."""
     model = fit_secrets(list_findings(docs).withColumn("label", known_secret()))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return redact_secrets(docs, model).withColumn("n_chars", length).select(docs.columns)
+    packed, unpacked = set_aside(docs, "text")
+    return unpacked(redact_secrets(packed, model)).withColumn("n_chars", length)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
