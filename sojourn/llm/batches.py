@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -37,6 +38,14 @@ def slices(batch: pa.RecordBatch, column: str | None, limit: int = SLICE_BYTES)
         start, before = stop, int(ends[stop - 1])
 
 
+def release_memory() -> None:
+    """Give unused memory back to the machine; a worker lives on after its task, beside others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def add_columns(
     df: DataFrame,
     schema: str,
@@ -61,6 +70,8 @@ def add_columns(
             for part in slices(batch, text) if batch.num_rows else ():
                 made = function(part)
                 yield pa.RecordBatch.from_arrays([part.column(n) for n in names] + made, names + new.names)
+                del made, part
+        release_memory()
 
     return df.mapInArrow(run, StructType(kept + new.fields))
 

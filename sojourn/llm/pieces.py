@@ -315,7 +315,7 @@ def encode_parts(model: PieceModel, raw: list[bytes]) -> tuple[np.ndarray, np.nd
 def _loaded(path: str) -> tuple[PieceModel, WordTable]:
     """The model and the ids of the words it has met, once per worker."""
     model = PieceModel(path)
-    return model, WordTable(lambda words: encode_words(model, words), at_once=AT_ONCE)
+    return model, WordTable(lambda words: encode_words(model, words), limit=1_500_000, at_once=AT_ONCE)
 
 
 def encode_batch(path: str, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
