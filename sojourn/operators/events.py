@@ -9,7 +9,7 @@ with a very large number of events is spread over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.lineage import materialize
@@ -81,12 +81,12 @@ def event_steps(events: DataFrame) -> DataFrame:
 SUCCESSOR_FIELDS = ("id", "state", "event_time")
 
 
-def _successor_struct(prefix: str = "") -> list:
-    names = {"id": "successor_id", "state": "successor_state", "event_time": "successor_time"}
-    return [F.col(f"{prefix}{c}").alias(names[c]) for c in SUCCESSOR_FIELDS]
+SUCCESSOR_NAMES = {"id": "successor_id", "state": "successor_state", "event_time": "successor_time"}
 
 
-def successor_pairs(stepped: DataFrame, cases: DataFrame | None = None) -> DataFrame:
+def successor_pairs(
+    stepped: DataFrame, cases: DataFrame | None = None, fields: tuple[str, ...] = SUCCESSOR_FIELDS
+) -> DataFrame:
     """Pair every event with each event of its case's next distinct time.
 
     `stepped` is the output of `local_steps`, best materialized, since it is
@@ -94,8 +94,9 @@ def successor_pairs(stepped: DataFrame, cases: DataFrame | None = None) -> DataF
 
     Ties fan out: an event followed by k tied events yields k rows. An event
     of the case's last step yields one row whose successor columns
-    (successor_id, successor_state, successor_time) are NULL. If `cases`
-    (a table of case_id) is given, only those cases take part.
+    (successor_id, successor_state, successor_time) are NULL. With fewer
+    `fields`, successors equal in these count once, so tied events don't multiply.
+    If `cases` (a table of case_id) is given, only those cases take part.
 
     The output keeps the (case_id, _day) partitioning of the step window and
     carries `_day`, so later per-case-and-time windows need no new shuffle.
@@ -108,12 +109,15 @@ def successor_pairs(stepped: DataFrame, cases: DataFrame | None = None) -> DataF
         days = days.join(cases, "case_id", "left_semi")
     stepped = stepped.join(days.select("case_id", "_day", "_day_steps", "_next_day"), ["case_id", "_day"], "inner")
 
+    def successor(prefix: str = "") -> Column:
+        return F.struct(*[F.col(f"{prefix}{c}").alias(SUCCESSOR_NAMES[c]) for c in fields])
+
     w_next = Window.partitionBy("case_id", "_day").orderBy("_local_step").rangeBetween(1, 1)
-    stepped = stepped.withColumn("_succs", F.collect_list(F.struct(*_successor_struct())).over(w_next))
+    stepped = stepped.withColumn("_succs", F.collect_set(successor()).over(w_next))
 
     first_steps = stepped.where(F.col("_local_step") == 1).select(
-        "case_id", F.col("_day").alias("_next_day"), *[F.col(c).alias(f"_n_{c}") for c in SUCCESSOR_FIELDS]
-    )
+        "case_id", F.col("_day").alias("_next_day"), *[F.col(c).alias(f"_n_{c}") for c in fields]
+    ).distinct()
     next_day_firsts = days.select("case_id", "_day", "_next_day").join(first_steps, ["case_id", "_next_day"]).drop(
         "_next_day"
     )
@@ -122,8 +126,8 @@ def successor_pairs(stepped: DataFrame, cases: DataFrame | None = None) -> DataF
         next_day_firsts.alias("nd"),
         (stepped["case_id"] == F.col("nd.case_id")) & (stepped["_day"] == F.col("nd._day")) & is_last,
         "left",
-    ).select(stepped["*"], *[F.col(f"nd._n_{c}") for c in SUCCESSOR_FIELDS])
-    succ = F.when(is_last, F.array(F.struct(*_successor_struct("_n_")))).otherwise(F.col("_succs"))
+    ).select(stepped["*"], *[F.col(f"nd._n_{c}") for c in fields])
+    succ = F.when(is_last, F.array(successor("_n_"))).otherwise(F.col("_succs"))
     out = joined.withColumn("_succ", F.explode(succ))
     return out.select(
         *[c for c in out.columns if c not in ("_succ", "_succs", "_local_step", "_day_steps", "_next_day")

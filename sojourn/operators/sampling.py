@@ -25,7 +25,8 @@ def segment_rows(transitions: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataF
     values differing only in case or blanks are separate segments.
     """
     ids = [c for c in transitions.columns if c not in spec.predictors]
-    long = transitions.unpivot(ids, list(spec.predictors), "pred_var", "pred_val")
+    named = transitions.withColumns({p: F.col(p).cast("string") for p in spec.predictors})
+    long = named.unpivot(ids, list(spec.predictors), "pred_var", "pred_val")
     return long.where(F.col("pred_val").isNotNull())
 
 

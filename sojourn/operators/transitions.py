@@ -32,30 +32,24 @@ from sojourn.spec import DEFAULT_SPEC, FlowSpec
 TRANSITION_COLUMNS = ("case_id", "location", "doctor", "visit_type", "state", "next_state", "duration")
 
 
-def raw_transitions(decoded: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
-    """Deduplicated transitions before the feature join.
+EVENT_COLUMNS = ("id", "case_id", "state", "event_time", "doctor_id", "visit_type_id", "location_pod_id", "date_id")
+
 
-    Keeps the event's id and foreign keys (doctor_id, visit_type_id,
-    location_pod_id, date_id) so the features can be attached afterwards.
+def paired_transitions(
+    stepped: DataFrame, spec: FlowSpec = DEFAULT_SPEC, cases: DataFrame | None = None
+) -> DataFrame:
+    """Deduplicated transitions of events with `local_steps`, before the feature join.
+
+    Keeps the event's id and foreign keys, so that the features can be
+    attached afterwards, and its `_day`. If `cases` is given, only those take part.
     """
     absorbing = F.lit(spec.absorbing_state)
-    stepped = materialize(
-        local_steps(
-            decoded.select(
-                "id", "case_id", "state", "event_time",
-                "doctor_id", "visit_type_id", "location_pod_id", "date_id",
-            )
-        )
-    )
-    cases = complete_cases(stepped, spec)
-    pairs = successor_pairs(stepped, cases)
+    pairs = successor_pairs(stepped, cases, fields=("state", "event_time"))
     kept = pairs.where(F.col("event_time") >= wall_clock(spec.since)).where(
-        (F.col("state") == absorbing)
-        | (F.col("successor_state").isNotNull() & (F.col("state") != F.col("successor_state")))
+        (F.col("state") == absorbing) | (F.col("state") != F.col("successor_state"))
     )
     shaped = kept.withColumn(
-        "next_state",
-        F.when(F.col("state") == absorbing, absorbing).otherwise(F.coalesce("successor_state", absorbing)),
+        "next_state", F.when(F.col("state") == absorbing, absorbing).otherwise(F.col("successor_state"))
     ).withColumn(
         "duration",
         minute_boundaries(F.col("event_time"), F.coalesce("successor_time", "event_time")).cast("long"),
@@ -66,18 +60,25 @@ def raw_transitions(decoded: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataFr
     return (
         shaped.withColumn("_pick", F.row_number().over(w))
         .where("_pick = 1")
-        .drop("_pick", "_day", "successor_id", "successor_state", "successor_time")
+        .drop("_pick", "successor_state", "successor_time")
     )
 
 
+def raw_transitions(decoded: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
+    """Deduplicated transitions of complete cases before the feature join."""
+    stepped = materialize(local_steps(decoded.select(*EVENT_COLUMNS)))
+    return paired_transitions(stepped, spec, complete_cases(stepped, spec)).drop("_day")
+
+
 def transitions(decoded: DataFrame, doctors: DataFrame, visit_types: DataFrame, location_pods: DataFrame,
                 time_periods: DataFrame, spec: FlowSpec = DEFAULT_SPEC, keep_event: bool = False) -> DataFrame:
-    """The transitions table: case_id, location, doctor, visit_type, state, next_state, duration.
+    """The transitions table: case_id, the predictors, state, next_state, duration.
 
     `decoded` are current events with state names (see `decode_states`).
+    Predictors are any of location, doctor, visit_type, month_name, day_of_week and hour.
     With keep_event the event's id and time are kept as well.
     """
     raw = raw_transitions(decoded, spec)
     featured = event_features(raw, doctors, visit_types, location_pods, time_periods)
-    cols = list(TRANSITION_COLUMNS) + (["id", "event_time"] if keep_event else [])
+    cols = ["case_id", *spec.predictors, "state", "next_state", "duration"] + (["id", "event_time"] if keep_event else [])
     return featured.select(*cols)

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from sojourn.session import run_dir
 from sojourn.sources.tables import FlowTables
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
-from sojourn.streaming.upsert import ModelTable, feed_days, upsert_days
+from sojourn.streaming.upsert import ModelTable, upsert_days
 
 LOOKUPS = ("flow_types", "doctors", "visit_types", "location_pods", "time_periods")
 
 
-def run_upsert(spark: SparkSession, tables_dir: str, target: str, days_per_job: int = 366) -> DataFrame:
+def run_upsert(spark: SparkSession, tables_dir: str, target: str, days_at_once: int = 366) -> DataFrame:
     """Merge the feed under tables_dir into the current-events table at `target` (resumable)."""
     feed = FlowTables(spark, tables_dir).flow_events
-    return upsert_days(spark, feed, target, days_per_job).read()
+    return upsert_days(spark, feed, target, days_at_once).read()
 
 
 def flow_event_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,13 +23,13 @@ def flow_event_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_upsert(spark, tables_dir, f"{run_dir(spark, 'flow_event_upsert')}/current")
 
 
-def run_model_refresh(spark: SparkSession, tables_dir: str, target: str, days_per_job: int = 366,
+def run_model_refresh(spark: SparkSession, tables_dir: str, target: str, days_at_once: int = 366,
                       spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
     """Merge the feed day by day and refresh the segment models (resumable)."""
     t = FlowTables(spark, tables_dir)
     models = ModelTable(spark, f"{target}/models", {n: getattr(t, n) for n in LOOKUPS}, spec)
-    current = upsert_days(spark, t.flow_events, f"{target}/current", days_per_job)
-    models.catch_up(current, feed_days(t.flow_events), days_per_job)
+    current = upsert_days(spark, t.flow_events, f"{target}/current", days_at_once, models.catch_up)
+    models.catch_up(current, current.last_applied()[0])
     return models.read()
 
 

@@ -40,7 +40,7 @@ LOOKUP_SCHEMAS = {
     "patients": T.StructType([T.StructField("id", T.LongType()), T.StructField("age", T.IntegerType())]),
 }
 
-SCHEMAS = {"flow_events": FLOW_EVENTS_SCHEMA, **LOOKUP_SCHEMAS}
+SCHEMAS = {"flow_events": FLOW_EVENTS_SCHEMA, "annex_events": FLOW_EVENTS_SCHEMA, **LOOKUP_SCHEMAS}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -1,40 +1,33 @@
-"""Streaming jobs that keep tables current as the event feed arrives.
+"""Streaming jobs that keep tables current as event feeds arrive.
 
-The feed is read as a file stream; lookups are static. Late rows, re-sends
+A feed is read as a file stream; lookups are static. Late rows, re-sends
 and corrections are handled the same way as in the batch jobs: per event id
 the version recorded last counts, however late it arrives. Progress is kept
 in the stream's checkpoint, and each micro-batch's output is idempotent (see
-`sinks`), so a stop and restart from the checkpoint gives the same tables.
+`buckets` and `sinks`), so a stop and restart from the checkpoint gives the same tables.
 
-State lives in Spark's state store, partitioned by key across executors:
-
-* hourly counts keep, per event id, where the event was last counted, and
-  emit -1/+1 changes when a later version moves it;
-* length-of-stay and transitions keep, per encounter, its current events,
-  and recompute only the encounters a micro-batch touched. An event is taken
-  to keep its encounter number across versions.
+Every job merges a micro-batch into its table of current events, one row per
+id. What the merge replaced tells what each changed event added before
+and adds now; only these differences are worked on, with Spark's own functions.
 """
 
 from __future__ import annotations
 
-import pickle
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from sojourn.operators.events import decode_states
-from sojourn.operators.transitions import TRANSITION_COLUMNS, transitions
+from sojourn.functions.scalar import wall_clock
+from sojourn.operators.events import complete_cases, event_features, local_steps
+from sojourn.operators.transitions import EVENT_COLUMNS, TRANSITION_COLUMNS, paired_transitions
+from sojourn.functions.lineage import materialize
 from sojourn.plans.stays import with_all_types
-from sojourn.session import ship_library
 from sojourn.sources.tables import FLOW_EVENTS_SCHEMA
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
-from sojourn.functions.scalar import wall_clock
-from sojourn.streaming.sinks import KeyedLog, VersionedTable
-
-MICROS = 1_000_000
+from sojourn.streaming.buckets import BucketTable, CurrentRows
+from sojourn.streaming.sinks import VersionedTable
 
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -47,11 +40,20 @@ def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> D
     )
 
 
-def _run(query_df: DataFrame, sink, checkpoint: str) -> None:
-    """Run a query over all input available now, resuming from `checkpoint` if it exists."""
+def follow(feed: DataFrame, out_dir: str, apply: Callable[[CurrentRows, int], None]) -> None:
+    """Merge all input available now into current events, resuming where the last run stopped.
+
+    `apply` is called after every merge with the table of current events and the number of the batch.
+    """
+    current = CurrentRows(feed.sparkSession, f"{out_dir}/events", FLOW_EVENTS_SCHEMA)
+
+    def sink(rows: DataFrame, batch: int) -> None:
+        current.merge(rows, batch)
+        apply(current, batch)
+
     q = (
-        query_df.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
+        feed.writeStream.outputMode("append")
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
         .foreachBatch(sink)
         .trigger(availableNow=True)
         .start()
@@ -59,108 +61,146 @@ def _run(query_df: DataFrame, sink, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def differences(changes: DataFrame) -> DataFrame:
+    """The rows of changed events with `sign`: -1 as they were before, 1 as they are now."""
+    before = changes.where(F.col("before").isNotNull()).select("before.*", F.lit(-1).alias("sign"))
+    return before.unionByName(changes.select("after.*", F.lit(1).alias("sign")))
+
+
 # ------------------------------------------------------------- hourly counts
 
 COUNT_SCHEMA = T.StructType(
     [T.StructField("hour", T.TimestampNTZType()), T.StructField("state", T.StringType()),
      T.StructField("n_events", T.LongType())]
 )
-_DELTA_SCHEMA = "hour timestamp_ntz, state string, delta long"
-_SEEN_SCHEMA = "recorded_at long, hour long, state string"
-
-
-def _count_changes(key, batches, state):
-    """Per event id: -1 where its previous current version was counted, +1 where the new one is."""
-    prev = state.get if state.exists else (None, None, None)
-    rows = pd.concat(list(batches))
-    latest = rows.sort_values("recorded_at").iloc[-1]
-    rec = int(latest["recorded_at"])
-    if prev[0] is not None and rec <= prev[0]:
-        return
-    hour = None if pd.isna(latest["hour"]) or latest["state"] is None else int(latest["hour"])
-    name = latest["state"] if hour is not None else None
-    out = []
-    if prev[1] is not None:
-        out.append((pd.Timestamp(prev[1], unit="us"), prev[2], -1))
-    if hour is not None:
-        out.append((pd.Timestamp(hour, unit="us"), name, 1))
-    state.update((rec, hour, name))
-    if out:
-        yield pd.DataFrame(out, columns=["hour", "state", "delta"])
+
+
+def hour_of(time: Column) -> Column:
+    """The start of a wall-clock time's hour, whatever the session's time zone."""
+    return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))
 
 
 def live_state_counts(spark: SparkSession, feed: DataFrame, flow_types: DataFrame, out_dir: str) -> DataFrame:
     """Maintain events per (hour of event time, state) over current events; return the table."""
-    ship_library(spark)
-    types = flow_types.select(F.col("id").alias("_ft_id"), F.col("name").alias("state"))
-    shaped = feed.join(types, F.col("flow_type_id") == F.col("_ft_id"), "left").select(
-        "id",
-        F.unix_micros(F.col("recorded_at").cast("timestamp")).alias("recorded_at"),
-        ((F.unix_date(F.to_date("event_time")).cast("long") * 24 + F.hour("event_time")) * 3_600_000_000).alias("hour"),
-        "state",
-    )
-    changes = shaped.groupBy("id").applyInPandasWithState(
-        _count_changes, _DELTA_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    types = flow_types.select(F.col("id").alias("flow_type_id"), F.col("name").alias("state"))
     table = VersionedTable(spark, f"{out_dir}/counts", COUNT_SCHEMA)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        old = table.read(before=batch_id).select("hour", "state", F.col("n_events").alias("delta"))
-        merged = old.unionByName(batch).groupBy("hour", "state").agg(F.sum("delta").alias("n_events"))
-        table.write(merged.where(F.col("n_events") != 0), batch_id)
+    def apply(current: CurrentRows, batch: int) -> None:
+        changed = differences(current.changes(batch)).where("event_time is not null").join(types, "flow_type_id")
+        moved = changed.select(hour_of(F.col("event_time")).alias("hour"), "state", F.col("sign").alias("n_events"))
+        merged = table.read(before=batch).unionByName(moved).groupBy("hour", "state").agg(
+            F.sum("n_events").alias("n_events")
+        )
+        table.write(merged.where("n_events != 0"), batch)
 
-    _run(changes, sink, f"{out_dir}/checkpoint")
+    follow(feed, out_dir, apply)
     return table.read()
 
 
-# --------------------------------------------------------- per-encounter state
-
-_EVENT_FIELDS = FLOW_EVENTS_SCHEMA.fieldNames()
-
-
-def _merge_encounter(key, batches, state, emit_schema_cols):
-    """Fold new versions into an encounter's current events; yield them all."""
-    current = pickle.loads(state.get[0]) if state.exists else pd.DataFrame(columns=_EVENT_FIELDS)
-    rows = pd.concat([current] + list(batches), ignore_index=True)
-    rows = rows.sort_values(["id", "recorded_at"]).drop_duplicates("id", keep="last")
-    state.update((pickle.dumps(rows[_EVENT_FIELDS].reset_index(drop=True)),))
-    yield rows[emit_schema_cols]
-
-
-def encounter_snapshots(feed: DataFrame) -> DataFrame:
-    """For every encounter a micro-batch touches, all its current events (one stream of snapshots)."""
-    ship_library(feed.sparkSession)
-    cols = _EVENT_FIELDS
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FLOW_EVENTS_SCHEMA.fields)
+# ---------------------------------------------------------------- transitions
 
-    def merge(key, batches, state):
-        yield from _merge_encounter(key, batches, state, cols)
+MONTH = (F.year("_day") * 12 + F.month("_day")).cast("long")
+DAY_EVENTS_SCHEMA = T.StructType(
+    [T.StructField("_day", T.DateType())]
+    + [
+        T.StructField(c, {"event_time": T.TimestampNTZType(), "case_id": T.StringType(), "state": T.StringType()}.get(c, T.LongType()))
+        for c in EVENT_COLUMNS
+    ]
+)
+DAY_TRANSITIONS_SCHEMA = T.StructType(
+    [T.StructField("_day", T.DateType())]
+    + [T.StructField(c, T.LongType() if c == "duration" else T.StringType()) for c in TRANSITION_COLUMNS]
+)
+CASE_DAY = ["case_id", "_day"]
 
-    return feed.groupBy("encounter_number").applyInPandasWithState(
-        merge, schema, "rows binary", "append", GroupStateTimeout.NoTimeout
-    )
 
+class TransitionsTable:
+    """The transitions of one feed, kept by encounter and day.
 
-# ---------------------------------------------------------------- transitions
+    A changed event concerns the day it was on, in the encounter that held it,
+    the day it is on now, and in both encounters the last day before with an
+    event, as that day's last step leads to the next one. Only these days are made
+    anew, so no encounter is worked on or stored as a whole. Transitions are kept
+    for all encounters; which of these are complete is decided on reading.
+    """
 
-TRANSITIONS_SCHEMA = T.StructType(
-    [T.StructField(c, T.LongType() if c == "duration" else T.StringType()) for c in TRANSITION_COLUMNS]
-)
+    def __init__(self, spark: SparkSession, path: str, lookups: dict[str, DataFrame], spec: FlowSpec = DEFAULT_SPEC):
+        self.lookups, self.spec = lookups, spec
+        self.events = BucketTable(spark, f"{path}/days", DAY_EVENTS_SCHEMA, MONTH)
+        self.rows = BucketTable(spark, f"{path}/transitions", DAY_TRANSITIONS_SCHEMA, MONTH)
+
+    def placed(self, events: DataFrame) -> DataFrame:
+        """Timed events of a known state with their encounter and day."""
+        types = self.lookups["flow_types"].select(F.col("id").alias("flow_type_id"), F.col("name").alias("state"))
+        return (
+            events.where("event_time is not null").join(types, "flow_type_id")
+            .withColumns({"case_id": F.col("encounter_number"), "_day": F.to_date("event_time")})
+        )
+
+    def apply(self, current: CurrentRows, batch: int) -> None:
+        changed = materialize(self.placed(differences(current.changes(batch))))
+        touched = changed.select(CASE_DAY).distinct()
+        months = self.events.touched(touched)
+        held = self.events.read(months, before=batch).join(changed.select("id"), "id", "left_anti")
+        now = changed.where("sign = 1").select(DAY_EVENTS_SCHEMA.fieldNames())
+        self.events.write(held.unionByName(now), months, batch)
+
+        # All days of the touched encounters; of the table only two columns are read.
+        days = self.events.read(before=batch + 1).select(CASE_DAY).join(
+            touched.select("case_id").distinct(), "case_id", "left_semi"
+        )
+        known = days.withColumns({"held": F.lit(True), "touched": F.lit(False)}).unionByName(
+            touched.withColumns({"held": F.lit(False), "touched": F.lit(True)})
+        ).groupBy(CASE_DAY).agg(F.max("held").alias("held"), F.max("touched").alias("touched"))
+        order = Window.partitionBy("case_id").orderBy("_day")
+        held_day = F.when(F.col("held"), F.col("_day"))
+        around = known.withColumns({
+            "before": F.last(held_day, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)),
+            "after": F.first(held_day, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing)),
+        })
+        # From the touched days back to the ones before, and on to the days that these lead to.
+        stale = materialize(
+            around.where("touched").select("case_id", F.explode(F.array("_day", "before")).alias("_day"))
+            .where("_day is not null").distinct()
+        )
+        following = around.join(stale, CASE_DAY, "left_semi").select("case_id", F.col("after").alias("_day"))
+        needed = stale.union(following.where("_day is not null")).distinct()
+        events = self.events.read(self.events.touched(needed), before=batch + 1).join(needed, CASE_DAY, "left_semi")
+        stepped = materialize(local_steps(events.drop("_day")))
+        fresh = paired_transitions(stepped, self.spec).join(stale, CASE_DAY, "left_semi")
+        tables = (self.lookups[n] for n in ("doctors", "visit_types", "location_pods", "time_periods"))
+        months = self.rows.touched(stale)
+        kept = self.rows.read(months, before=batch).join(stale, CASE_DAY, "left_anti")
+        columns = DAY_TRANSITIONS_SCHEMA.fieldNames()
+        self.rows.write(kept.unionByName(event_features(fresh, *tables).select(columns)), months, batch)
+
+    def read(self) -> DataFrame:
+        """The transitions of the encounters that are complete now."""
+        cases = complete_cases(self.events.read(), self.spec)
+        return self.rows.read().join(cases, "case_id", "left_semi").select(*TRANSITION_COLUMNS)
 
 
 def transitions_table(spark: SparkSession, feed: DataFrame, lookups: dict[str, DataFrame], out_dir: str,
                       spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
-    """Maintain the transitions table; only encounters touched by a micro-batch are recomputed."""
-    table = KeyedLog(spark, f"{out_dir}/transitions", "case_id", TRANSITIONS_SCHEMA)
+    """Maintain the transitions table; only the encounters' days that a micro-batch touches are made anew."""
+    table = TransitionsTable(spark, out_dir, lookups, spec)
+    follow(feed, out_dir, table.apply)
+    return table.read()
 
-    def sink(snap: DataFrame, batch_id: int) -> None:
-        decoded = decode_states(snap, lookups["flow_types"])
-        rows = transitions(decoded, lookups["doctors"], lookups["visit_types"], lookups["location_pods"],
-                           lookups["time_periods"], spec)
-        table.write(rows, snap.select(F.col("encounter_number").alias("case_id")), batch_id)
 
-    _run(encounter_snapshots(feed), sink, f"{out_dir}/checkpoint")
-    return table.read()
+def joint_transitions(spark: SparkSession, feeds: dict[str, DataFrame], lookups: dict[str, DataFrame], out_dir: str,
+                      spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
+    """Maintain one transitions table for several clinics, each with a feed of its own, and write it.
+
+    Ids and encounter numbers belong to their clinic, so each keeps its own
+    progress and state, and it doesn't matter which feed arrives first. The table gets a
+    column `clinic` with the feed's name and one folder per clinic, replaced on every run.
+    """
+    for clinic, feed in feeds.items():
+        rows = transitions_table(spark, feed, lookups, f"{out_dir}/{clinic}", spec)
+        rows.write.mode("overwrite").parquet(f"{out_dir}/joint/clinic={clinic}")
+    schema = T.StructType([*[f for f in DAY_TRANSITIONS_SCHEMA if f.name != "_day"], T.StructField("clinic", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{out_dir}/joint").select("clinic", *TRANSITION_COLUMNS)
 
 
 # ------------------------------------------------------------- length of stay
@@ -173,88 +213,53 @@ STAY_SUM_SCHEMA = T.StructType(
     [T.StructField("encounter_number", T.StringType()), T.StructField("visit_type", T.StringType()),
      T.StructField("minutes", T.LongType()), T.StructField("known", T.LongType())]
 )
-_STAY_DELTA = "encounter_number string, visit_type string, d_minutes long, d_known long"
-_STAY_STATE = "recorded_at long, encounter_number string, visit_type string, minutes long, known long"
-
-
-def _stay_changes(key, batches, state):
-    """Per event id: take back what its previous current version added to a stay, add the new version's.
-
-    A version adds its minutes (0 if NULL) and whether they are known to the
-    (encounter, visit type) it belongs to, if it is counted at all.
-    """
-    prev = state.get if state.exists else None
-    rows = pd.concat(list(batches))
-    latest = rows.sort_values("recorded_at").iloc[-1]
-    rec = int(latest["recorded_at"])
-    if prev is not None and rec <= prev[0]:
-        return
-    out = []
-    if prev is not None and prev[1] is not None:
-        out.append((prev[1], prev[2], -prev[3], -prev[4]))
-    if bool(latest["counted"]):
-        known = 0 if pd.isna(latest["minutes"]) else 1
-        minutes = int(latest["minutes"]) if known else 0
-        out.append((latest["encounter_number"], latest["visit_type"], minutes, known))
-        state.update((rec, latest["encounter_number"], latest["visit_type"], minutes, known))
-    else:
-        state.update((rec, None, None, 0, 0))
-    if out:
-        yield pd.DataFrame(out, columns=["encounter_number", "visit_type", "d_minutes", "d_known"])
+# Sums of an encounter are found again by a hash of its number.
+STAY_BUCKETS = 64
 
 
 def _kept_stays(sums: DataFrame, sign: int) -> DataFrame:
     """Stays of (encounter, visit type) sums that the report keeps, each counted `sign` times."""
     kept = sums.where((F.col("known") > 0) & (F.col("minutes") > 0))
-    return kept.select(F.col("minutes").alias("stay"), "visit_type", F.lit(sign).cast("long").alias("delta"))
+    return kept.select(F.col("minutes").alias("stay"), "visit_type", F.lit(sign).cast("long").alias("n_cases"))
 
 
 def length_of_stay(spark: SparkSession, feed: DataFrame, visit_types: DataFrame, out_dir: str,
                    spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
     """Maintain the length-of-stay histogram; a changed stay moves its count to the new stay.
 
-    State is kept per event id (its last counted minutes), so an encounter
-    with very many events is spread like any other rows. Each micro-batch
-    sums its changes per (encounter, visit type), updates the stored sums of
-    the encounters it touched, and moves their histogram counts.
+    Each micro-batch sums its differences per (encounter, visit type), updates
+    the stored sums of these, and moves their histogram counts. Sums are combined
+    before the shuffle, so an encounter with very many events is spread like any other rows.
 
     Returns the histogram with an '(All)' row per stay.
     """
-    ship_library(spark)
-    vis = visit_types.select(F.col("id").alias("_vis_id"), F.col("name").alias("visit_type"))
-    shaped = feed.join(vis, F.col("visit_type_id") == F.col("_vis_id"), "left").select(
-        "encounter_number",
-        "id",
-        F.unix_micros(F.col("recorded_at").cast("timestamp")).alias("recorded_at"),
-        "visit_type",
-        (F.coalesce(F.col("appointment_time") >= wall_clock(spec.report_since), F.lit(False))
-         & F.col("visit_type").isNotNull()).alias("counted"),
-        F.col("minutes").cast("long").alias("minutes"),
-    )
-    changes = shaped.groupBy("id").applyInPandasWithState(
-        _stay_changes, _STAY_DELTA, _STAY_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    sums = KeyedLog(spark, f"{out_dir}/stays", "encounter_number", STAY_SUM_SCHEMA)
+    vis = visit_types.select(F.col("id").alias("visit_type_id"), F.col("name").alias("visit_type"))
+    bucket = F.pmod(F.xxhash64("encounter_number"), F.lit(STAY_BUCKETS))
+    sums = BucketTable(spark, f"{out_dir}/stays", STAY_SUM_SCHEMA, bucket)
     table = VersionedTable(spark, f"{out_dir}/histogram", HIST_SCHEMA)
     key = ["encounter_number", "visit_type"]
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # Written once and read back: the later steps read it several times.
-        delta_path = f"{out_dir}/deltas/batch={batch_id}"
-        batch.groupBy(*key).agg(
-            F.sum("d_minutes").alias("minutes"), F.sum("d_known").alias("known")
-        ).write.mode("overwrite").parquet(delta_path)
-        delta = spark.read.schema(STAY_SUM_SCHEMA).parquet(delta_path)
-        touched = delta.select("encounter_number").distinct()
-        before = sums.read(before=batch_id).join(touched, "encounter_number", "left_semi")
-        after = before.unionByName(delta).groupBy(*key).agg(
-            F.sum("minutes").alias("minutes"), F.sum("known").alias("known")
-        ).where(F.col("known") > 0)
+    def added(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.sum("minutes").alias("minutes"), F.sum("known").alias("known"))
+
+    def apply(current: CurrentRows, batch: int) -> None:
+        counted = differences(current.changes(batch)).where(
+            F.col("appointment_time") >= wall_clock(spec.report_since)
+        ).join(vis, "visit_type_id")
+        delta = materialize(added(counted.select(
+            *key, (F.coalesce("minutes", F.lit(0)) * F.col("sign")).cast("long").alias("minutes"),
+            (F.col("minutes").isNotNull().cast("long") * F.col("sign")).alias("known"),
+        )))
+        buckets = sums.touched(delta)
+        held = sums.read(buckets, before=batch)
+        before = held.join(delta.select(key), key, "left_semi")
+        after = added(before.unionByName(delta)).where("known > 0")
         moved = _kept_stays(before, -1).unionByName(_kept_stays(after, 1))
-        old = table.read(before=batch_id).select("stay", "visit_type", F.col("n_cases").alias("delta"))
-        merged = old.unionByName(moved).groupBy("stay", "visit_type").agg(F.sum("delta").alias("n_cases"))
-        sums.write(after, touched, batch_id)
-        table.write(merged.where(F.col("n_cases") != 0), batch_id)
+        merged = table.read(before=batch).unionByName(moved).groupBy("stay", "visit_type").agg(
+            F.sum("n_cases").alias("n_cases")
+        )
+        sums.write(held.join(delta.select(key), key, "left_anti").unionByName(after), buckets, batch)
+        table.write(merged.where("n_cases != 0"), batch)
 
-    _run(changes, sink, f"{out_dir}/checkpoint")
+    follow(feed, out_dir, apply)
     return with_all_types(table.read(), ["stay"], weight="n_cases").select("stay", "visit_type", "n_cases")

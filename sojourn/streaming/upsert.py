@@ -1,24 +1,24 @@
 """Day-by-day merge of the event feed into a current-events table, and refresh of the chain models.
 
-The target keeps one partition per applied day holding that day's rows
-(re-sends collapsed); its content is, per event id, the version recorded
-last across all applied days. Applying a day rewrites only that day's
-partition, so re-applying it changes nothing, and a progress table records
-the last applied day. A restart resumes with that day, since more of its rows
-may have been delivered after it was applied.
+The target holds one row per event id. A day's rows replace the stored ones that
+were recorded earlier, and only the buckets of ids that the day touches are read
+and written. Merging a day again changes nothing, and a progress table records the
+last merged day. A restart resumes with that day, since more of its rows may have been
+delivered after it was merged.
 
 The segment models depend on transitions only through additive edge counts
 (rows and minutes per segment and state pair), and transitions depend only on
-the events of their own encounter. A refresh therefore recomputes the
-transitions of the encounters a batch touched, before and after it,
+the events of their own encounter. After each merge a refresh therefore recomputes the
+transitions of the encounters it touched, before and after it,
 subtracts the old edges, adds the new ones, and re-solves only the segments
 whose edges changed; every other segment keeps its rows. The models keep their
-own position in the feed, so a stop between merge and refresh loses nothing.
+own position among the merges, so a stop between merge and refresh loses nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,11 @@ from pyspark.sql import types as T
 
 from sojourn.operators import markov as mk
 from sojourn.operators import sampling as sp
-from sojourn.operators.events import current_versions, decode_states
+from sojourn.operators.events import decode_states
 from sojourn.operators.transitions import transitions
 from sojourn.sources.tables import FLOW_EVENTS_SCHEMA
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
+from sojourn.streaming.buckets import CurrentRows
 from sojourn.streaming.sinks import VersionedTable
 
 DAY = "_day"
@@ -41,6 +42,7 @@ class CurrentEventsTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self.rows = CurrentRows(spark, path, FLOW_EVENTS_SCHEMA)
 
     def _progress(self) -> DataFrame:
         try:
@@ -55,58 +57,43 @@ class CurrentEventsTable:
         row = self._progress().agg(F.max("batch").alias("b"), F.max("last_day").alias("d")).collect()[0]
         return (row.b if row.b is not None else -1, row.d)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Merge rows (with a `_day` column) of one or more whole days; record the last day."""
-        dedup = rows.dropDuplicates(["id", "recorded_at"])
-        (
-            dedup.select(*FLOW_EVENTS_SCHEMA.fieldNames(), DAY)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY)
-            .parquet(f"{self.path}/days")
-        )
-        last = rows.agg(F.max(DAY)).collect()[0][0]
-        self.spark.createDataFrame([(int(batch), last)], PROGRESS).write.mode("append").parquet(
+    def apply(self, rows: DataFrame, batch: int, last_day: dt.date) -> None:
+        """Merge the rows of one or more whole days, of which `last_day` is the last."""
+        self.rows.merge(rows, batch)
+        self.spark.createDataFrame([(int(batch), last_day)], PROGRESS).write.mode("append").parquet(
             f"{self.path}/_progress"
         )
 
-    def read(self, through: dt.date | None = None) -> DataFrame:
-        """Current events over the applied days up to `through` (all applied days by default)."""
-        _, last = self.last_applied()
-        if last is None:
-            return self.spark.createDataFrame([], FLOW_EVENTS_SCHEMA)
-        days = self.spark.read.parquet(f"{self.path}/days")
-        bound = through if through is not None else last
-        days = days.where(F.col(DAY) <= F.lit(min(bound, last)))
-        return current_versions(days.select(*FLOW_EVENTS_SCHEMA.fieldNames()))
-
-
-def day_batches(feed: DataFrame) -> DataFrame:
-    """The feed with `_day`, the calendar day of recorded_at that names its batch."""
-    return feed.withColumn(DAY, F.to_date("recorded_at"))
+    def read(self, before: int | None = None) -> DataFrame:
+        """Current events; with `before`, as they were before that batch."""
+        return self.rows.read(before)
 
 
 def feed_days(feed: DataFrame) -> list[dt.date]:
     """The batch days present in the feed, in order (one per calendar day, so a short list)."""
-    return [r[0] for r in day_batches(feed).select(DAY).distinct().orderBy(DAY).collect()]
+    day = F.to_date("recorded_at").alias(DAY)
+    return [r[0] for r in feed.select(day).distinct().orderBy(DAY).collect()]
 
 
-def upsert_days(spark: SparkSession, feed: DataFrame, target: str, days_per_job: int = 366) -> CurrentEventsTable:
-    """Apply the feed's day batches in day order, resuming with the last applied one.
+def upsert_days(
+    spark: SparkSession, feed: DataFrame, target: str, days_at_once: int = 366,
+    after_merge: Callable[[CurrentEventsTable, int], None] | None = None,
+) -> CurrentEventsTable:
+    """Merge the feed's days in order, resuming with the last one merged.
 
-    Up to `days_per_job` consecutive days are written by one Spark job; each
-    day remains its own partition, so the result equals applying them one by
-    one.
+    The result doesn't depend on how many days of a backlog are merged at
+    once; the latest version of an id wins in any case. `after_merge` is called with
+    the table and the number of each merge when it is complete.
     """
     table = CurrentEventsTable(spark, target)
     batch, last = table.last_applied()
     pending = [d for d in feed_days(feed) if last is None or d >= last]
-    staged = day_batches(feed)
-    for start in range(0, len(pending), days_per_job):
-        chunk = pending[start:start + days_per_job]
+    for start in range(0, len(pending), days_at_once):
+        days = pending[start : start + days_at_once]
         batch += 1
-        rows = staged.where(F.col(DAY).between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        table.apply(rows, batch)
+        table.apply(feed.where(F.to_date("recorded_at").between(F.lit(days[0]), F.lit(days[-1]))), batch, days[-1])
+        if after_merge is not None:
+            after_merge(table, batch)
     return table
 
 
@@ -139,36 +126,27 @@ class ModelTable:
                             self.lookups["location_pods"], self.lookups["time_periods"], self.spec)
         return mk.edge_counts(sp.segment_rows(trans, self.spec), SEGMENT)
 
-    def catch_up(self, events: CurrentEventsTable, days: list[dt.date], days_per_job: int) -> None:
-        """Refresh the models for all of the feed's days since their own position.
-
-        A version is named after its last day. The latest one is made anew
-        from the one before, since its last day may have gained rows.
-        """
+    def catch_up(self, events: CurrentEventsTable, batch: int) -> None:
+        """Refresh the models for all merges up to `batch` that they haven't followed yet."""
         latest = self.models.log.latest()
-        base = self.models.log.latest(latest) if latest is not None else None
-        pending = [d for d in days if base is None or d.toordinal() > base]
-        for start in range(0, len(pending), days_per_job):
-            chunk = pending[start:start + days_per_job]
-            self.refresh(events, chunk[0], chunk[-1])
+        for number in range(0 if latest is None else latest + 1, batch + 1):
+            self.refresh(events, number)
 
-    def refresh(self, events: CurrentEventsTable, first_day: dt.date, last_day: dt.date) -> None:
-        """Make the version for first_day..last_day from the latest one before first_day.
+    def refresh(self, events: CurrentEventsTable, batch: int) -> None:
+        """Make the version for a merge from the one before it.
 
-        Touched are the encounters of the days' events and those that held
-        the same events before, as corrections move events.
+        Touched are the encounters that the changed events belong to now and
+        those that held them before, as corrections move events.
         """
-        before_version, version = first_day.toordinal(), last_day.toordinal()
-        days = self.spark.read.parquet(f"{events.path}/days").where(F.col(DAY) <= F.lit(last_day))
-        ids = days.where(F.col(DAY) >= F.lit(first_day)).select("id").distinct()
-        touched = days.join(ids, "id", "left_semi").select("encounter_number").distinct()
-        before = events.read(first_day - dt.timedelta(days=1)).join(touched, "encounter_number", "left_semi")
-        after = events.read(last_day).join(touched, "encounter_number", "left_semi")
+        changes = events.rows.changes(batch)
+        touched = changes.select("before.encounter_number").union(changes.select("after.encounter_number")).distinct()
+        before = events.read(batch).join(touched, "encounter_number", "left_semi")
+        after = events.read(batch + 1).join(touched, "encounter_number", "left_semi")
         delta = self._edges_of(after).unionByName(
             self._edges_of(before).select(*SEGMENT, "state", "next_state", (-F.col("n_pair")).alias("n_pair"),
                                           (-F.col("sum_minutes")).alias("sum_minutes"))
         )
-        old_edges = self.edges.read(before=before_version)
+        old_edges = self.edges.read(before=batch)
         edges = (
             old_edges.unionByName(delta)
             .groupBy(*SEGMENT, "state", "next_state")
@@ -178,12 +156,12 @@ class ModelTable:
         changed = delta.groupBy(*SEGMENT, "state", "next_state").agg(
             F.sum("n_pair").alias("_n"), F.sum("sum_minutes").alias("_s")
         ).where((F.col("_n") != 0) | (F.col("_s") != 0)).select(*SEGMENT).distinct()
-        self.edges.write(edges, version)
-        edges = self.edges.read(before=version + 1)
+        self.edges.write(edges, batch)
+        edges = self.edges.read(before=batch + 1)
         fitted = mk.fit_chains(edges.join(changed, SEGMENT, "left_semi"), SEGMENT, self.spec)
         fresh = fitted.predictions().select(*MODEL_SCHEMA.fieldNames())
-        kept = self.models.read(before=before_version).join(changed, SEGMENT, "left_anti")
-        self.models.write(kept.unionByName(fresh), version)
+        kept = self.models.read(before=batch).join(changed, SEGMENT, "left_anti")
+        self.models.write(kept.unionByName(fresh), batch)
 
     def read(self) -> DataFrame:
         return self.models.read()

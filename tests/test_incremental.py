@@ -33,7 +33,7 @@ def as_set(df):
 
 def test_upsert_equals_current_versions(spark, tmp_path):
     feed = frame(spark, "flow_events", FEED)
-    table = upsert_days(spark, feed, str(tmp_path / "t"), days_per_job=1)
+    table = upsert_days(spark, feed, str(tmp_path / "t"), days_at_once=1)
     assert as_set(table.read()) == as_set(current_versions(feed))
     assert table.last_applied()[0] == 2
 
@@ -42,25 +42,34 @@ def test_upsert_reapply_and_restart(spark, tmp_path):
     feed = frame(spark, "flow_events", FEED)
     first_day = feed.where(F.to_date("recorded_at") == F.lit("2016-01-01"))
     path = str(tmp_path / "t")
-    upsert_days(spark, first_day, path, days_per_job=1)
-    table = upsert_days(spark, feed, path, days_per_job=1)
+    upsert_days(spark, first_day, path, days_at_once=1)
+    table = upsert_days(spark, feed, path, days_at_once=1)
     expected = as_set(current_versions(feed))
     assert as_set(table.read()) == expected
-    staged = feed.withColumn("_day", F.to_date("recorded_at"))
-    table.apply(staged.where(F.col("_day") == F.lit("2016-01-02")), 99)
+    table.apply(feed.where(F.to_date("recorded_at") == F.lit("2016-01-02")), 99, dt.date(2016, 1, 2))
     assert as_set(table.read()) == expected
+    assert table.rows.changes(99).count() == 0
 
 
-def test_upsert_reads_as_of_a_day(spark, tmp_path):
+def test_upsert_reads_as_before_a_merge(spark, tmp_path):
     feed = frame(spark, "flow_events", FEED)
-    table = upsert_days(spark, feed, str(tmp_path / "t"), days_per_job=2)
-    as_of = {r.id: r.minutes for r in table.read(dt.date(2016, 1, 1)).collect()}
+    table = upsert_days(spark, feed, str(tmp_path / "t"), days_at_once=1)
+    as_of = {r.id: r.minutes for r in table.read(before=1).collect()}
     assert as_of == {1: 5, 2: 7}
 
 
+def test_merge_writes_only_the_buckets_it_touches(spark, tmp_path):
+    rows = [row(i, "a", "2016-01-01 09:00:00", "2016-01-01 09:01:00") for i in (1, 150_000, 950_000)]
+    table = upsert_days(spark, frame(spark, "flow_events", rows), str(tmp_path / "t"))
+    later = frame(spark, "flow_events", [row(150_000, "b", "2016-01-01 09:00:00", "2016-01-02 09:01:00")])
+    table.apply(later, 1, dt.date(2016, 1, 2))
+    assert [p.name for p in sorted((tmp_path / "t/current/rows/batch=1").glob("_bucket=*"))] == ["_bucket=1"]
+    assert sorted((r.id, r.encounter_number) for r in table.read().collect()) == [(1, "a"), (150_000, "b"), (950_000, "a")]
+
+
 def test_model_refresh_equals_full_fit(spark, data_dir, tmp_path):
     tables = f"{data_dir}/sf0.001"
-    inc = incremental.run_model_refresh(spark, tables, str(tmp_path / "m"), days_per_job=400).toPandas()
+    inc = incremental.run_model_refresh(spark, tables, str(tmp_path / "m"), days_at_once=400).toPandas()
     full = chains.segment_expected_state_duration(spark, tables).toPandas()
     keys = ["pred_var", "pred_val", "state"]
     merged = inc.merge(full, on=keys, how="outer", suffixes=("_inc", "_full"), indicator=True)
@@ -108,10 +117,10 @@ def predictions(df):
 def test_model_refresh_after_a_stop_and_a_moved_event(spark, tmp_path):
     target = str(tmp_path / "target")
     first = lookup_tables(spark, tmp_path / "first", VISITS)
-    incremental.run_model_refresh(spark, first, target, days_per_job=1)
+    incremental.run_model_refresh(spark, first, target, days_at_once=1)
     both = lookup_tables(spark, tmp_path / "both", [*VISITS, MOVED])
     # The merge of the second day ends, and the job stops before the models are refreshed.
-    incremental.run_upsert(spark, both, f"{target}/current", days_per_job=1)
-    found = predictions(incremental.run_model_refresh(spark, both, target, days_per_job=1))
+    incremental.run_upsert(spark, both, f"{target}/current", days_at_once=1)
+    found = predictions(incremental.run_model_refresh(spark, both, target, days_at_once=1))
     assert found == predictions(chains.segment_expected_state_duration(spark, both))
     assert ("doctor", "Okafor", "Arrived", 25.0) in found
