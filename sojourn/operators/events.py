@@ -201,3 +201,27 @@ def incomplete_cases(events: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataFr
         )
         .where(~((F.col("n_endpoint_rows") == 2) & (F.col("n_visit_types") == 1)))
     )
+
+
+def moved_events(feed: DataFrame) -> DataFrame:
+    """Corrections that moved an event to another case: id, moved_at, from_encounter, to_encounter, events_left.
+
+    Successive versions of an id are compared; copies of one count once.
+    events_left is the number of ids whose last version is in from_encounter.
+    """
+    versions = feed.select("id", "recorded_at", "encounter_number").dropDuplicates(["id", "recorded_at"])
+    order = Window.partitionBy("id").orderBy("recorded_at")
+    compared = versions.withColumns({
+        "from_encounter": F.lag("encounter_number").over(order), "_later": F.lead("recorded_at").over(order),
+    })
+    compared = materialize(compared)
+    left = compared.where("_later is null").groupBy(F.col("encounter_number").alias("from_encounter")).agg(
+        F.count(F.lit(1)).alias("events_left")
+    )
+    return compared.where("from_encounter != encounter_number").join(left, "from_encounter", "left").select(
+        "id",
+        F.col("recorded_at").alias("moved_at"),
+        "from_encounter",
+        F.col("encounter_number").alias("to_encounter"),
+        F.coalesce("events_left", F.lit(0)).cast("long").alias("events_left"),
+    )

@@ -278,3 +278,55 @@ def fit_chains(edges: DataFrame, keys: list[str], spec: FlowSpec = DEFAULT_SPEC,
     """Materialize the (small) edge table once and solve every model on it."""
     edges = materialize(edges)
     return Chains(edges, materialize(solve_chains(edges, keys, spec, starting_from)), keys, spec)
+
+
+def _sum_visits(pdf: pd.DataFrame, absorbing: str, start: str, tolerance: float) -> tuple[list[str], np.ndarray]:
+    """Expected visits from `start` as the sum of the chances to be in each state after 0, 1, 2, ... transitions.
+
+    Each round doubles the transitions summed: with S the sum over the first m
+    and P the chances after m, it goes on to S + P S and P P. Nothing is subtracted, so
+    small values keep their digits. What is left to add to a state is at most
+    the chance to be in any transient state after m transitions, over one less
+    the largest such chance, times the state's largest sum.
+    """
+    states = sorted(set(pdf["state"]) - {absorbing})
+    place = {s: i for i, s in enumerate(states)}
+    step = np.zeros((len(states), len(states)))
+    totals = pdf.groupby("state")["n_pair"].sum()
+    for s, t, n in zip(pdf["state"], pdf["next_state"], pdf["n_pair"]):
+        if s in place and t in place:
+            step[place[s], place[t]] += n / totals[s]
+    sums, at = np.eye(len(states)), place[start]
+    while True:
+        staying = step.sum(axis=1)
+        if staying.max() < 1:
+            rest = staying[at] / (1 - staying.max()) * sums.max(axis=0)
+            if (rest <= tolerance * sums[at])[sums[at] > 0].all() and not (step[at][sums[at] == 0] > 0).any():
+                return states, sums[at]
+        sums = sums + step @ sums
+        step = step @ step
+
+
+def summed_visits(solved: DataFrame, edges: DataFrame, keys: list[str], spec: FlowSpec = DEFAULT_SPEC,
+                  tolerance: float = 1e-8) -> DataFrame:
+    """Expected visits of solvable chains, summed over transitions instead of solved: keys, starting_from, state, summed_visits.
+
+    `solved` names the models and their start states (keys, start); their chains must be solvable.
+    The sum goes on until what is left changes no value by more than a relative `tolerance`.
+    """
+    absorbing = spec.absorbing_state
+    rows = edges.join(solved, keys).select(*keys, "start", "state", "next_state", "n_pair")
+    fields = [f for k in keys for f in edges.schema.fields if f.name == k]
+    schema = T.StructType(
+        [*fields, T.StructField("starting_from", T.StringType()), T.StructField("state", T.StringType()),
+         T.StructField("summed_visits", T.DoubleType())]
+    )
+
+    def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        start = pdf["start"].iloc[0]
+        states, visits = _sum_visits(pdf, absorbing, start, tolerance)
+        made = {k: pdf[k].iloc[0] for k in keys}
+        return pd.DataFrame({**made, "starting_from": start, "state": states, "summed_visits": visits})
+
+    ship_library(edges.sparkSession)
+    return rows.groupBy(*keys).applyInPandas(add_up, schema)

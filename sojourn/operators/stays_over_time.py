@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.lineage import materialize
-from sojourn.operators.events import case_days, local_steps
+from sojourn.operators.events import local_steps
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
 
 HOUR = 3_600_000_000
@@ -55,8 +55,14 @@ def state_stays(decoded: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
 
 def micros(time: Column) -> Column:
     """A wall-clock time as microseconds since 1970, whatever the session's time zone."""
-    day = F.date_trunc("day", time)
-    return F.unix_date(F.to_date(time)).cast("long") * 24 * HOUR + F.timestamp_diff("MICROSECOND", day, time)
+    seconds = (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+    hours = F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)
+    return hours * HOUR + F.minute(time).cast("long") * 60_000_000 + seconds
+
+
+def hour_number(time: Column) -> Column:
+    """The whole hours in a number of microseconds."""
+    return ((time - F.pmod(time, F.lit(HOUR))) / HOUR).cast("long")
 
 
 def hour_start(hour: Column) -> Column:
@@ -76,9 +82,9 @@ def hourly_census(stays: DataFrame) -> DataFrame:
     spans = stays.select(
         "case_id", "state", micros(F.col("start")).alias("start"), micros(F.col("end")).alias("end")
     ).withColumns({
-        "first": F.floor(F.col("start") / HOUR).cast("long"),
+        "first": hour_number(F.col("start")),
         # The end is excluded, so a stay until ten o'clock isn't in the hour from ten on.
-        "last": F.floor((F.col("end") - 1) / HOUR).cast("long"),
+        "last": hour_number(F.col("end") - 1),
     })
     parts = spans.select(
         "state",
@@ -107,10 +113,10 @@ def hourly_census(stays: DataFrame) -> DataFrame:
         F.lead("hour").over(order).alias("until"),
     )
     # Between two changes each hour is alike, and only the first holds parts of hours.
-    hours = running.select(
+    hours = running.where("cases > 0").select(
         "state", "micros", "whole", "cases", F.col("hour").alias("_from"),
         F.explode(F.sequence("hour", F.coalesce(F.col("until") - 1, F.col("hour")))).alias("_hour"),
-    ).where(F.col("cases") > 0)
+    )
     inside = F.when(F.col("_hour") == F.col("_from"), F.col("micros")).otherwise(0)
     return hours.select(
         hour_start(F.col("_hour")).alias("hour"),
@@ -156,3 +162,59 @@ def _case_changes(spans: DataFrame) -> DataFrame:
         ).alias("c"),
     ).select("state", "c.*")
     return ends.unionByName(back).select("state", "hour", F.lit(0).alias("whole"), F.lit(0).cast("long").alias("micros"), "cases")
+
+
+def pathways(decoded: DataFrame) -> DataFrame:
+    """The route of every case: case_id, pathway and the minutes from its first to its last event.
+
+    A step's entry is its distinct states in code-point order, joined with '+'; an
+    entry equal to the one before is left out. Steps are sorted and collapsed per
+    case and day, and only what is left of each day is put together.
+    """
+    stepped = materialize(local_steps(decoded.select("case_id", "state", "event_time")))
+    steps = stepped.groupBy("case_id", "_day", "_local_step").agg(
+        F.array_join(F.array_sort(F.collect_set("state")), "+").alias("entry"), F.min("event_time").alias("time")
+    )
+    order = Window.partitionBy("case_id", "_day").orderBy("_local_step")
+    changed = steps.withColumn("before", F.lag("entry").over(order)).withColumn(
+        "kept", F.when(F.col("before").isNull() | (F.col("entry") != F.col("before")), F.struct("_local_step", "entry"))
+    )
+    days = changed.groupBy("case_id", "_day").agg(
+        F.array_sort(F.collect_list("kept")).getField("entry").alias("entries"),
+        F.min("time").alias("first"), F.max("time").alias("last"),
+    )
+    by_day = Window.partitionBy("case_id").orderBy("_day")
+    again = F.element_at(F.lag("entries").over(by_day), -1) == F.element_at("entries", 1)
+    joined = days.withColumn(
+        "entries", F.when(again, F.slice("entries", 2, F.size("entries"))).otherwise(F.col("entries"))
+    ).groupBy("case_id").agg(
+        F.array_sort(F.collect_list(F.struct("_day", "entries"))).getField("entries").alias("entries"),
+        F.min("first").alias("first"), F.max("last").alias("last"),
+    )
+    minutes = (micros(F.col("last")) - micros(F.col("first"))) / 60_000_000
+    return joined.select("case_id", F.array_join(F.flatten("entries"), " > ").alias("pathway"), minutes.alias("minutes"))
+
+
+def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key: n and the exact median of a number that isn't negative, as (key, n, median).
+
+    Rows are first counted by the number's whole part. Only those in the one or
+    two whole parts that hold the middle are put in order, so a key with very
+    many different values is not sorted by one task.
+    """
+    parted = rows.withColumn("_part", F.floor(value))
+    counts = parted.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_c"))
+    order = Window.partitionBy(key).orderBy("_part")
+    ranked = counts.withColumns({
+        "_before": F.sum("_c").over(order) - F.col("_c"), "n": F.sum("_c").over(Window.partitionBy(key)),
+    }).withColumns({"_low": F.floor((F.col("n") + 1) / 2), "_high": F.floor(F.col("n") / 2) + 1})
+
+    def holds(place: str) -> Column:
+        return (F.col("_before") < F.col(place)) & (F.col(place) <= F.col("_before") + F.col("_c"))
+
+    middle = ranked.where(holds("_low") | holds("_high"))
+    inside = Window.partitionBy(key, "_part").orderBy(value)
+    placed = parted.join(middle, [key, "_part"]).withColumn("_place", F.row_number().over(inside) + F.col("_before"))
+    return placed.where("_place in (_low, _high)").groupBy(key).agg(
+        F.first("n").alias("n"), F.avg(value).alias("median")
+    )

@@ -17,8 +17,9 @@ from sojourn.operators import lasso as ls
 from sojourn.operators import outliers as ol
 from sojourn.operators import sampling as sp
 from sojourn.plans.chains import BootstrapModels, segment_predictions, transitions_table
-from sojourn.sources.sinks import write_delimited
-from sojourn.spec import DEFAULT_SPEC, FlowSpec
+from sojourn.session import run_dir
+from sojourn.sources.sinks import read_delimited, write_delimited
+from sojourn.spec import CALENDAR_SPEC, DEFAULT_SPEC, FlowSpec
 
 ROW_KEY = ["case_id", "location", "doctor", "visit_type"]
 
@@ -191,19 +192,12 @@ def evaluation_metrics(trans: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataF
     return sizes.join(fitted, "state", "left").select(*METRIC_COLUMNS)
 
 
-def evaluation_report(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per state, training and test R-squared and MAE of the blend of bagged segment predictions."""
-    return evaluation_metrics(transitions_table(spark, tables_dir, spec), spec)
-
-
 def nth_row(metrics: DataFrame, n: int = 2) -> DataFrame:
     """The metrics row at 0-based position n in state order; empty if there are n or fewer states."""
     return metrics.orderBy("state").offset(n).limit(1)
 
 
-def nth_state_metrics(spark: SparkSession, tables_dir: str, n: int = 2, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
-    """The metrics row of the n-th state (0-based, default the third) of the evaluation report."""
-    return nth_row(evaluation_report(spark, tables_dir, spec), n)
+METRICS_SCHEMA = "state string, n_train long, n_test long, r2_train double, r2_test double, mae_train double, mae_test double"
 
 
 def write_evaluation_report(spark: SparkSession, tables_dir: str, out_dir: str, n: int = 2,
@@ -213,8 +207,28 @@ def write_evaluation_report(spark: SparkSession, tables_dir: str, out_dir: str,
     Returns the two output folders (each holding one part file with a header).
     Both are overwritten.
     """
-    metrics = materialize(evaluation_report(spark, tables_dir, spec))
+    metrics = materialize(evaluation_metrics(transitions_table(spark, tables_dir, spec), spec))
     all_path, nth_path = f"{out_dir}/metrics", f"{out_dir}/nth_state_metrics"
     write_delimited(metrics.orderBy("state"), all_path)
     write_delimited(nth_row(metrics, n), nth_path)
     return all_path, nth_path
+
+
+def evaluation_report(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per state, training and test R-squared and MAE of the blend of bagged segment predictions.
+
+    Written as a pipe-separated file, beside one with the third state's row, and read back.
+    """
+    metrics, _ = write_evaluation_report(spark, tables_dir, run_dir(spark, "evaluation_report"), spec=spec)
+    return read_delimited(spark, metrics, METRICS_SCHEMA)
+
+
+def calendar_evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The evaluation report with month, weekday and hour as further predictors."""
+    return evaluation_report(spark, tables_dir, CALENDAR_SPEC)
+
+
+def nth_state_metrics(spark: SparkSession, tables_dir: str, n: int = 2, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
+    """The metrics row of the n-th state (0-based, default the third), written as its own file and read back."""
+    _, row = write_evaluation_report(spark, tables_dir, run_dir(spark, "nth_state_metrics"), n, spec)
+    return read_delimited(spark, row, METRICS_SCHEMA)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.lineage import materialize
+from sojourn.functions.lineage import materialize, stored
 from sojourn.functions.scalar import safe_div
 from sojourn.operators import markov as mk
 from sojourn.operators import sampling as sp
@@ -299,8 +299,8 @@ class BootstrapModels:
 
 
 def segment_models(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
-    """Status, validity and expected total of ten bootstrapped chains per segment."""
-    return BootstrapModels(transitions_table(spark, tables_dir, spec), spec).models()
+    """Status, validity and expected total of ten bootstrapped chains per segment, written as a table and read back."""
+    return stored(BootstrapModels(transitions_table(spark, tables_dir, spec), spec).models(), "segment-models")
 
 
 def bagged_predictions(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:

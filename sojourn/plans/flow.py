@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.functions.lineage import materialize
+from sojourn.functions.lineage import materialize, stored
 from sojourn.operators import events as ev
 from sojourn.operators.transitions import transitions as build_transitions
 from sojourn.sources.tables import FlowTables
@@ -68,8 +68,8 @@ def event_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transitions(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
-    """The transitions table over the whole log."""
-    return transitions_frame(FlowTables(spark, tables_dir), spec)
+    """The transitions table over the whole log, written as Parquet and read back."""
+    return stored(transitions_frame(FlowTables(spark, tables_dir), spec), "transitions")
 
 
 def hourly_state_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Writers for job outputs."""
+"""Writers for job outputs, and their readers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
@@ -14,6 +14,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
     df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
 
 
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "|") -> DataFrame:
+    """Read back what write_delimited wrote."""
+    return spark.read.schema(schema).option("header", True).option("sep", sep).csv(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write `df` as a Parquet table."""
     df.write.mode(mode).parquet(path)

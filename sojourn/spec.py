@@ -35,3 +35,5 @@ class FlowSpec:
 
 
 DEFAULT_SPEC = FlowSpec()
+# With the calendar of the event's time period as further predictors.
+CALENDAR_SPEC = FlowSpec(predictors=("location", "doctor", "visit_type", "month_name", "day_of_week", "hour"))
