@@ -373,6 +373,60 @@ SEGMENT_ROWS = "SELECT pred_var, pred_val, case_id, state, next_state, duration
 GLOBAL_CHAIN = "WITH RECURSIVE " + TRANSITIONS_CTE.strip() + "," + _chain_ctes(GLOBAL_ROWS)
 SEGMENT_CHAIN = "WITH RECURSIVE " + SEGMENTS_CTE.strip() + "," + _chain_ctes(SEGMENT_ROWS)
 
+HOURLY_CENSUS = "WITH " + DECODED_CTE + """,
+nxt AS (
+  SELECT case_id, event_time, lead(event_time) OVER (PARTITION BY case_id ORDER BY event_time) AS until
+  FROM (SELECT DISTINCT case_id, event_time FROM ev)
+),
+stays AS (
+  SELECT DISTINCT case_id, state, event_time AS since, until FROM ev JOIN nxt USING (case_id, event_time)
+  WHERE until IS NOT NULL AND state <> 'Check-out'
+),
+hours AS (
+  SELECT *, unnest(generate_series(
+    date_trunc('hour', since), date_trunc('hour', until - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour
+  FROM stays
+)
+SELECT hour, state, count(DISTINCT case_id) AS n_cases,
+       sum(epoch_us(least(until, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(since, hour))) / 60e6 AS occupied_minutes
+FROM hours GROUP BY ALL"""
+
+ENCOUNTER_PATHWAYS = "WITH " + ENDPOINTS_CTE + """,
+entries AS (
+  SELECT case_id, event_time, string_agg(DISTINCT state, '+' ORDER BY state) AS entry FROM ev
+  WHERE case_id IN (SELECT case_id FROM ends WHERE n_endpoint_rows = 2 AND n_visit_types = 1) GROUP BY ALL
+),
+compared AS (SELECT *, lag(entry) OVER (PARTITION BY case_id ORDER BY event_time) AS before FROM entries),
+routes AS (
+  SELECT case_id, string_agg(entry, ' > ' ORDER BY event_time) FILTER (before IS NULL OR entry <> before) AS pathway,
+         (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 60e6 AS minutes
+  FROM compared GROUP BY case_id
+)
+SELECT pathway, count(*) AS n_cases, count(*) / (SELECT count(*) FROM routes) AS share, median(minutes) AS median_minutes
+FROM routes GROUP BY pathway"""
+
+OPEN_ENCOUNTER_FORECAST = GLOBAL_CHAIN + """,
+last_events AS (
+  SELECT case_id, state, event_time AS since FROM ev
+  WHERE case_id NOT IN (SELECT case_id FROM ev WHERE state = 'Check-out')
+  QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY event_time DESC, id DESC) = 1
+),
+remaining AS (
+  SELECT v.starting_from AS state, sum(v.expected_visits * p.mean_minutes) AS expected_minutes
+  FROM visits v JOIN preds p ON v.state = p.state GROUP BY v.starting_from
+)
+SELECT case_id, state, since, expected_minutes FROM last_events LEFT JOIN remaining USING (state)"""
+
+EVENT_MOVES = """
+WITH versions AS (SELECT DISTINCT id, recorded_at, encounter_number FROM annex_events),
+compared AS (
+  SELECT *, lag(encounter_number) OVER (PARTITION BY id ORDER BY recorded_at) AS before,
+         lead(recorded_at) OVER (PARTITION BY id ORDER BY recorded_at) AS later FROM versions
+)
+SELECT id, recorded_at AS moved_at, before AS from_encounter, encounter_number AS to_encounter,
+       (SELECT count(*) FROM compared l WHERE l.later IS NULL AND l.encounter_number = c.before) AS events_left
+FROM compared c WHERE before <> encounter_number"""
+
 REFERENCE_SQL.update({
     "global_chain_predictions": GLOBAL_CHAIN
     + "\nSELECT starting_from, state, expected_visits, mean_minutes, predicted_duration FROM preds",
@@ -407,4 +461,8 @@ SELECT state, CAST(rank AS INTEGER) AS rank, pred_val AS doctor, predicted_durat
          row_number() OVER (PARTITION BY state ORDER BY predicted_duration DESC, pred_val) AS rank
   FROM preds WHERE pred_var = 'doctor')
 WHERE rank <= 3""",
+    "hourly_census": HOURLY_CENSUS,
+    "encounter_pathways": ENCOUNTER_PATHWAYS,
+    "open_encounter_forecast": OPEN_ENCOUNTER_FORECAST,
+    "event_moves": EVENT_MOVES,
 })

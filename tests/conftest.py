@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from sojourn.session import SESSION_SETTINGS
 from sojourn.sources.tables import SCHEMAS
 
-TABLES = ("flow_events", "flow_types", "visit_types", "location_pods", "doctors", "time_periods", "patients")
+TABLES = ("flow_events", "annex_events", "flow_types", "visit_types", "location_pods", "doctors", "time_periods", "patients")
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from sojourn.plans import blend, chains, feed, flow, stays, summaries
+from sojourn.plans import blend, chains, feed, flow, journeys, stays, summaries
 from sojourn.plans.reference_sql import REFERENCE_SQL
 
 from conftest import duck, same_rows
@@ -45,6 +45,10 @@ JOBS = {
     "outlier_scores": blend.outlier_scores,
     "outlier_inliers": blend.outlier_inliers,
     "case_state_totals": blend.case_state_totals,
+    "hourly_census": journeys.hourly_census,
+    "encounter_pathways": journeys.encounter_pathways,
+    "open_encounter_forecast": journeys.open_encounter_forecast,
+    "event_moves": journeys.event_moves,
     "patient_age_bins": stays.patient_age_bins,
     "encounter_stays": stays.encounter_stays,
     "encounter_stays_by_age": stays.encounter_stays_by_age,
