@@ -40,13 +40,20 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？¿¡«»\"'()-]")
 
 @dataclass
 class Element:
-    """An open element. `named` ones have only a name that marks them as no part of the article."""
+    """An open element.
+
+    `named` ones have only a name that marks them as no part of the article,
+    `mostly` those in whose name at least half of the words do. `length` is
+    that of its text, and `own` without the text of such elements in it.
+    """
 
     tag: str
     aside: bool = False
     named: bool = False
+    mostly: bool = False
     holds_article: bool = False
     length: int = 0
+    own: int = 0
 
 
 @dataclass
@@ -75,26 +82,44 @@ class PageBlocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text and not any(e.aside for e in self.open):
             self.blocks.append(Block([e for e in self.open if e.tag not in INLINE or e.named], text))
-            for e in self.open:
+            own = len(text)
+            for e in reversed(self.open):
                 e.length += len(text)
+                e.own += own
+                own = 0 if e.mostly else own
         self.text = []
 
     def article_blocks(self) -> list[Block]:
         """The blocks outside elements whose name marks them as no part of the article.
 
         A name doesn't count for an element that holds an article or main
-        element or, on a page without these, most of the text.
+        element or, on a page without these, most of the text. Within an article a
+        name such as "ad-free body" doesn't count for an element that holds most of it.
         """
         whole = sum(len(b.text) for b in self.blocks)
         plain = not any(e.tag in ("article", "main") for b in self.blocks for e in b.around)
+
+        def outside(around: list[Element]) -> bool:
+            article = None
+            for e in around:
+                if e.named and not e.holds_article:
+                    if plain and 2 * e.length <= whole:
+                        return True
+                    if not plain and (e.mostly or article is None or 2 * e.own <= article.own):
+                        return True
+                if e.tag in ("article", "main"):
+                    article = e
+            return False
+
         return [
             Block([e for e in b.around if e.tag not in INLINE], b.text)
             for b in self.blocks
-            if not any(e.named and not e.holds_article and not (plain and 2 * e.length > whole) for e in b.around)
+            if not outside(b.around)
         ]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        element = Element(tag, self.is_aside(tag, attrs), self.is_named(attrs))
+        marked = self.marked(attrs)
+        element = Element(tag, self.is_aside(tag, attrs), marked > 0, marked >= 0.5)
         if tag in INLINE and not element.aside and not element.named:
             self.open.append(element)
             return
@@ -121,10 +146,11 @@ class PageBlocks(HTMLParser):
         given = dict(attrs)
         return "hidden" in given or given.get("aria-hidden") == "true" or bool(re.search(r"display:\s*none", given.get("style") or ""))
 
-    def is_named(self, attrs: list[tuple[str, str | None]]) -> bool:
+    def marked(self, attrs: list[tuple[str, str | None]]) -> float:
+        """The share of words in an element's names that mark it as no part of the article."""
         given = dict(attrs)
         names = _NAME.findall(" ".join(given.get(a) or "" for a in ("class", "id", "role")))
-        return any(name.lower() in ASIDE_NAMES for name in names)
+        return sum(name.lower() in ASIDE_NAMES for name in names) / max(len(names), 1)
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,13 @@ from sojourn.session import ship_library
 # A long run of the characters that keys are made of; only runs with a digit are candidates, or what is assigned.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
 # Beginnings of keys by which their issuers make them recognisable.
-ISSUED = r"^(AKIA|ASIA|AIza|ghp_|gho_|ghs_|github_pat_|glpat-|sk-|sk_live_|rk_live_|xox[abpr]-|npm_|eyJ[A-Za-z0-9])"
+ISSUED = r"^(-----BEGIN |AKIA|ASIA|AIza|ghp_|gho_|ghs_|github_pat_|glpat-|sk-|sk_live_|rk_live_|xox[abpr]-|npm_|eyJ[A-Za-z0-9])"
+# The block of a private key, and a password between a user's name and a host in an address.
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\s\S]*?(?:-----END [A-Z ]*PRIVATE KEY-----|\Z)")
+USER = r"://[^\s/:@]*:"
+IN_ADDRESS = re.compile(USER + r"([^\s/@]+)@")
+# Values that stand for a secret in examples and templates.
+PLACEHOLDER = r"(?i)^(your|my|some|the|insert|enter)[_ -]|[_ -]here$|example|placeholder|change_?me|^[<\[{$%].*[>\]}%]$|^(x+|\*+|\.+)$"
 # A name of a credential, and what assigns a value to it.
 NAME = r"(?i)(?:password|passwd|passphrase|pwd|secret|token|api_?key|access_?key|auth|credential)s?[\"']?\s*"
 OPERATOR = r"(?:=>|:=|=+|:)"
@@ -41,10 +48,12 @@ _LETTERS, _LAST_WORD = re.compile(r"[A-Za-z]{3,}"), re.compile(r"(\w+)\W*$")
 def candidates(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of everything that could be a secret, in order and without overlaps.
 
-    That is the whole value assigned to a credential's name, of any length and
-    characters, and elsewhere every long run of a key's characters with a digit.
+    That is every block of a private key, a password in an address, the whole value
+    assigned to a credential's name, of any length and characters, and
+    elsewhere every long run of a key's characters with a digit.
     """
-    assigned = []
+    whole = [m.span() for m in KEY_BLOCK.finditer(text)] + [m.span(1) for m in IN_ADDRESS.finditer(text)]
+    assigned, last = [], 0
     for operator in _OPERATORS.finditer(text):
         if assigned and operator.start() < assigned[-1][1] or not _NAMED.search(text[max(0, operator.start() - BEFORE) : operator.start()]):
             continue
@@ -56,6 +65,15 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
             end = start + len(match[3].rstrip(".,;)]}>\"'"))
         if start < end:
             assigned.append((start, end))
+    if whole:
+        # Of overlapping ones the first that is whole stays.
+        found, assigned = sorted([(a, 0, b) for a, b in whole] + [(a, 1, b) for a, b in assigned]), []
+        spans = sorted(whole)
+        for a, kind, b in found:
+            at = bisect_right(spans, (b, -1)) - 1
+            if a >= last and (kind == 0 or at < 0 or spans[at][1] <= a):
+                assigned.append((a, b))
+                last = b
     at = 0
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
@@ -125,9 +143,11 @@ def list_findings(docs: DataFrame, text: str = "text") -> DataFrame:
 def known_secret() -> Column:
     """Labels findings that an issuer's prefix or the name they are assigned to gives away.
 
-    Values without quotes that can as well be a word, a count or a call get no label.
+    Values that stand for a secret in examples are harmless. Values without
+    quotes that can as well be a word, a count or a call get no label.
     """
-    issued, assigned = F.col("value").rlike(ISSUED), F.col("before").rlike(NAME + OPERATOR + r"\s*[\"']?$")
+    named = F.col("before").rlike(NAME + OPERATOR + r"\s*[\"']?$") | F.col("before").rlike(USER + "$")
+    issued, assigned = F.col("value").rlike(ISSUED), named & ~F.col("value").rlike(PLACEHOLDER)
     unclear = assigned & ~F.col("before").rlike("[\"']$") & F.col("value").rlike(UNCLEAR)
     return F.when(issued | ~unclear, (issued | assigned).cast("int"))
 
@@ -196,8 +216,9 @@ def redact_secrets(
         for t, own in zip(texts, places, strict=True):
             secret = [place for place, score in zip(own, scores[at:], strict=False) if score >= threshold]
             at += len(own)
-            for a, b in reversed(secret):
-                t = t[:a] + mark + t[b:]
+            if secret:
+                starts, ends = zip(*secret, strict=True)
+                t = mark.join(t[a:b] for a, b in zip((0, *ends), (*starts, len(t)), strict=True))
             clean.append(t)
             spans += [x for place in secret for x in place]
             counts.append(len(secret))

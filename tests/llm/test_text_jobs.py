@@ -260,6 +260,14 @@ def test_page_text():
     assert html_text.main_text("just text &lt;") == "just text <"
 
 
+def test_names_within_an_article_need_more_than_one_word():
+    body = "The heron, as ever, stood still; the barge went by. " * 3
+    page = '<article><h1>Herons</h1><div class="article-body ad-free"><p>{0}</p></div><div class="share">Tell, all.</div></article>'
+    assert html_text.main_text(page.format(body)) == f"Herons {body.strip()}"
+    page = '<main><div id="search-results-explained"><p>{0}</p></div><section class="comments"><p>{0}{0}</p></section></main>'
+    assert html_text.main_text(page.format(body)) == body.strip()
+
+
 def test_page_texts_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "<p>Hé.</p>", "b")], "page_id long, html string, text string")
     rows = html_text.extract_text(pages).orderBy("page_id").collect()
@@ -359,6 +367,34 @@ def test_rare_secrets_are_learned(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(6000, 6005))
 
 
+def test_key_blocks_and_passwords_in_addresses_are_hidden_and_placeholders_stay(spark):
+    # All keys, passwords and placeholders here are made up for the test.
+    rows = []
+    for i in range(150):
+        key = hashlib.sha256(str(i).encode()).hexdigest()
+        rows += [
+            f"-----BEGIN RSA PRIVATE KEY-----\n{key}\n{key[::-1]}\n-----END RSA PRIVATE KEY-----",
+            f"postgres://user{i}:pw{key[:9]}@host/db", f'the secret = "{key[:20]}" here',
+            f'the password = "your_password_here" for {i}', f"see order {int(key[:12], 16):016d} today",
+        ]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    findings = secret_scan.list_findings(docs.where("doc_id < 500")).withColumn("label", secret_scan.known_secret())
+    clean = secret_scan.redact_secrets(docs, secret_scan.fit_secrets(findings)).where("doc_id >= 500")
+    for row in clean.collect():
+        i, kind = divmod(row.doc_id, 5)
+        hidden = ["[SECRET]", f"postgres://user{i}:[SECRET]@host/db", 'the secret = "[SECRET]" here']
+        assert row.text == (hidden[kind] if kind < 3 else rows[row.doc_id])
+
+
+def test_secrets_are_found_in_order_without_overlaps():
+    # Made up: a password that holds a key block's beginning, and addresses in quotes.
+    text = 'token = "-----BEGIN PRIVATE KEY-----ab" then url: "ftp://a:bcd@h" and ftp://x:yz@h'
+    places = list(secret_scan.candidates(text))
+    assert [text[a:b] for a, b in places] == ['-----BEGIN PRIVATE KEY-----ab" then url: "ftp://a:bcd@h" and ftp://x:yz@h']
+    found = [("ftp://a:bcd@h" in t, [t[a:b] for a, b in secret_scan.candidates(t)]) for t in ["x ftp://a:bcd@h, pwd = q1", "pwd=ftp://a:b@h"]]
+    assert found == [(True, ["bcd", "q1"]), (False, ["b"])]
+
+
 def test_short_passwords_are_hidden(spark):
     # All passwords here are made up for the test.
     secrets = ["hunter2", "Tr0ub4dor&3", "correct horse battery staple", "swordfish"]
