@@ -8,7 +8,7 @@ as it was before any batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,9 +18,9 @@ BUCKET = "_bucket"
 
 
 class BucketTable:
-    """Rows in numbered buckets; `bucket` gives a row's number from its columns."""
+    """Rows in numbered buckets; `bucket` is the SQL expression of a row's number."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, bucket: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, bucket: str):
         self.spark, self.path, self.schema, self.bucket = spark, path, schema, bucket
         self.commits = T.StructType([T.StructField("batch", T.LongType()), T.StructField(BUCKET, T.LongType())])
 
@@ -34,7 +34,7 @@ class BucketTable:
 
     def touched(self, rows: DataFrame) -> list[int]:
         """The numbers of the buckets that these rows belong to."""
-        return [r[0] for r in rows.select(self.bucket.cast("long")).distinct().collect() if r[0] is not None]
+        return [r[0] for r in rows.select(F.expr(self.bucket).cast("long")).distinct().collect() if r[0] is not None]
 
     def read(self, buckets: list[int] | None = None, before: int | None = None) -> DataFrame:
         """All rows, or those of some buckets only; with `before`, as they were before that batch."""
@@ -54,7 +54,7 @@ class BucketTable:
     def write(self, rows: DataFrame, buckets: list[int], batch: int) -> None:
         """Replace the content of `buckets` by `rows`, all of which belong there."""
         names = self.schema.fieldNames()
-        numbered = rows.select(*names, self.bucket.cast("long").alias(BUCKET))
+        numbered = rows.select(*names, F.expr(self.bucket).cast("long").alias(BUCKET))
         numbered.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.path}/rows/batch={batch}")
         self.spark.createDataFrame([(int(batch), int(b)) for b in buckets], self.commits).coalesce(1).write.mode(
             "append"
@@ -71,7 +71,7 @@ class CurrentRows:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, span: int = 100_000):
         self.spark, self.path, self.schema = spark, path, schema
-        self.table = BucketTable(spark, f"{path}/current", schema, F.floor(F.col("id") / span))
+        self.table = BucketTable(spark, f"{path}/current", schema, f"floor(id / {span})")
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Let every row that was recorded later than the stored one with its id replace it."""

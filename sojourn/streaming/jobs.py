@@ -99,7 +99,7 @@ def live_state_counts(spark: SparkSession, feed: DataFrame, flow_types: DataFram
 
 # ---------------------------------------------------------------- transitions
 
-MONTH = (F.year("_day") * 12 + F.month("_day")).cast("long")
+MONTH = "year(_day) * 12 + month(_day)"
 DAY_EVENTS_SCHEMA = T.StructType(
     [T.StructField("_day", T.DateType())]
     + [
@@ -234,7 +234,7 @@ def length_of_stay(spark: SparkSession, feed: DataFrame, visit_types: DataFrame,
     Returns the histogram with an '(All)' row per stay.
     """
     vis = visit_types.select(F.col("id").alias("visit_type_id"), F.col("name").alias("visit_type"))
-    bucket = F.pmod(F.xxhash64("encounter_number"), F.lit(STAY_BUCKETS))
+    bucket = f"pmod(xxhash64(encounter_number), {STAY_BUCKETS})"
     sums = BucketTable(spark, f"{out_dir}/stays", STAY_SUM_SCHEMA, bucket)
     table = VersionedTable(spark, f"{out_dir}/histogram", HIST_SCHEMA)
     key = ["encounter_number", "visit_type"]
