@@ -42,9 +42,14 @@ def write_current_events(spark: SparkSession, feed_path: str, out_path: str) ->
 
 
 def current_flow_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current version of every event id, written as a clean table and read back."""
-    out = f"{run_dir(spark, 'current_flow_events')}/current"
-    write_current_events(spark, f"{tables_dir.rstrip('/')}/flow_events.parquet", out)
+    """The current version of every event id, written as a clean table and read back.
+
+    A table `counts` beside it has the rows read, re-sent copies and superseded versions.
+    """
+    folder = run_dir(spark, "current_flow_events")
+    out = f"{folder}/current"
+    counts = write_current_events(spark, f"{tables_dir.rstrip('/')}/flow_events.parquet", out)
+    write_table(counts, f"{folder}/counts")
     return spark.read.schema(FLOW_EVENTS_SCHEMA).parquet(out)
 
 
