@@ -2,39 +2,82 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sojourn.llm.batches import ranges
+from sojourn.functions.lineage import stored
+from sojourn.llm.batches import ranges, release_memory
 from sojourn.llm.tables import read
 from sojourn.session import ship_library
 
 SCALE = 1024
-# Scaled components beyond this could overflow a score; their vectors take no part.
-LARGEST = 1 << 26
+# Bytes of components in one block of vectors.
+BLOCK_BYTES = 8_000_000
+# Results that a task holds before it drops those that can't be among the best.
+HELD = 2_000_000
+LONG = (1 << 63) - 1
 
 
-def whole_vectors(ids: np.ndarray, vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scaled, rounded-down components of the usable vectors.
+def pack_vectors(vectors: DataFrame, rows: int) -> DataFrame:
+    """The usable vectors in blocks of at most `rows`, as (ids, lengths, components), all binary.
 
-    Vectors are unusable that are null or hold null, non-finite or overly
-    large components. Shorter vectors are filled up with zeros.
+    `vectors` has an id and a vector. Null vectors and those with null or
+    non-finite components are left out. Blocks don't move rows between tasks.
     """
-    offsets = vectors.offsets.to_numpy()
-    values = vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False) * SCALE
-    lengths = np.where(vectors.is_valid().to_numpy(zero_copy_only=False), np.diff(offsets), 0)
-    row, place = np.repeat(np.arange(len(ids)), lengths), ranges(np.zeros(len(ids), np.int64), lengths)
-    good = np.isfinite(values) & (np.abs(np.nan_to_num(values)) < LARGEST)
-    usable = vectors.is_valid().to_numpy(zero_copy_only=False) & (np.bincount(row[~good], minlength=len(ids)) == 0)
-    matrix = np.zeros((len(ids), int(lengths.max(initial=0))), np.int64)
-    matrix[row, place] = np.floor(np.where(good, values, 0)).astype(np.int64)
-    return ids[usable], matrix[usable]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n, size = [], 0, 0
+        for batch in batches:
+            longest = int(np.diff(batch.column(1).offsets.to_numpy()).max(initial=1))
+            step = max(min(rows, BLOCK_BYTES // (8 * max(longest, 1))), 1)
+            for at in range(0, batch.num_rows, step):
+                part = usable(batch.slice(at, step))
+                if held and (n + len(part[0]) > rows or size + part[2].nbytes > BLOCK_BYTES):
+                    yield output(held)
+                    held, n, size = [], 0, 0
+                held.append(part)
+                n, size = n + len(part[0]), size + part[2].nbytes
+        if n:
+            yield output(held)
+
+    def usable(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        column = batch.column(1)
+        valid = column.is_valid().to_numpy(zero_copy_only=False)
+        lengths = np.where(valid, np.diff(column.offsets.to_numpy()), 0)
+        values = column.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(lengths)), lengths)
+        good = valid & (np.bincount(row[~np.isfinite(values)], minlength=len(lengths)) == 0)
+        return batch.column(0).to_numpy()[good], lengths[good].astype(np.int64), values[good[row]]
+
+    def output(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        columns = [pa.array([np.concatenate(c).tobytes()], pa.binary()) for c in zip(*held, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["ids", "lengths", "components"])
+
+    return vectors.mapInArrow(pack, "ids binary, lengths binary, components binary")
+
+
+def unpack(ids: bytes, lengths: bytes, components: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a block and its vectors as the rows of a matrix; shorter ones are filled up with zeros."""
+    sizes = np.frombuffer(lengths, np.int64)
+    matrix = np.zeros((len(sizes), int(sizes.max(initial=0))))
+    matrix[np.repeat(np.arange(len(sizes)), sizes), ranges(np.zeros(len(sizes), np.int64), sizes)] = np.frombuffer(components)
+    return np.frombuffer(ids, np.int64), matrix
+
+
+def whole(x: float) -> int:
+    """A component scaled and rounded down, of any size."""
+    return int(x) * SCALE if abs(x) >= 1 << 53 else math.floor(x * SCALE)
+
+
+def is_wide(matrix: np.ndarray) -> np.ndarray:
+    """Rows with a component so large that a score could leave the range of a long."""
+    largest = math.isqrt(LONG // max(matrix.shape[1], 1)) // SCALE - 1
+    return (np.abs(matrix) > largest).any(axis=1)
 
 
 def add_slices(weighted: dict[int, list[np.ndarray]]) -> list[np.ndarray]:
@@ -127,35 +170,68 @@ class SlicedBlock:
         return self.ids[rows[order]], scores[order]
 
 
-def search_block(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int, rows: int) -> DataFrame:
-    """The k best rows of every part of the table for each of the queries."""
+def ranked_first(found: np.ndarray, k: int) -> np.ndarray:
+    """Of rows (query, id, score) in columns, the k best of each query; ties go to smaller ids."""
+    # Of the smallest long there is no negative, so the order is turned by its complement.
+    found = found[:, np.lexsort([found[1], ~found[2], found[0]])]
+    first = np.flatnonzero(np.diff(found[0], prepend=found[0, :1] - 1))
+    place = np.arange(found.shape[1]) - np.repeat(first, np.diff(np.append(first, found.shape[1])))
+    return found[:, place < k]
+
+
+class VectorBlock:
+    """A block of vectors that answers queries, through a bit-sliced index where scores surely fit a long."""
+
+    def __init__(self, ids: np.ndarray, matrix: np.ndarray):
+        self.ids, self.matrix = ids, matrix
+        self.wide = is_wide(matrix)
+        plain = ~self.wide
+        self.index = SlicedBlock(ids[plain], np.floor(matrix[plain] * SCALE).astype(np.int64)) if plain.any() else None
+
+    def search(self, asked: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """The k best rows of each query, as (query, id, score) in columns."""
+        width = min(self.matrix.shape[1], queries.shape[1])
+        found = [np.zeros((3, 0), np.int64)]
+        for own, query, wide in zip(asked.tolist(), queries, is_wide(queries), strict=True):
+            if self.index is not None and not wide:
+                scaled = np.zeros(self.matrix.shape[1], np.int64)
+                scaled[:width] = np.floor(query[:width] * SCALE)
+                best, scores = self.index.best(own, scaled, k)
+                found.append(np.stack([np.full(len(best), own), best, scores]))
+            rows = np.flatnonzero((self.wide | wide) & (self.ids != own))
+            if len(rows):
+                factors = [whole(x) for x in query[:width].tolist()]
+                exact = [sum(whole(x) * f for x, f in zip(v, factors, strict=True)) for v in self.matrix[rows, :width].tolist()]
+                scores = np.array([min(max(s, -LONG - 1), LONG) for s in exact], np.int64)
+                found.append(np.stack([np.full(len(rows), own), self.ids[rows], scores]))
+        return ranked_first(np.concatenate(found, axis=1), k)
+
+
+def search_blocks(pairs: DataFrame, k: int) -> DataFrame:
+    """The k best rows that each task finds for each query, from pairs of a block of vectors and one of queries."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, last, block = np.zeros((3, 0), np.int64), None, None
         for batch in batches:
-            held.append(batch)
-            size += batch.num_rows
-            if size >= rows:
-                yield answer(held)
-                held, size = [], 0
-        if size:
-            yield answer(held)
-
-    def answer(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks()
-        own, matrix = whole_vectors(table.column(0).to_numpy(), table.column(1).chunk(0))
-        width = max(matrix.shape[1], queries.shape[1])
-        matrix, asked = (np.pad(m, [(0, 0), (0, width - m.shape[1])]) for m in (matrix, queries))
-        found = []
-        if len(own):
-            block = SlicedBlock(own, matrix)
-            for i, query in zip(ids.tolist(), asked, strict=True):
-                best, scores = block.best(i, query, k)
-                found.append(np.stack([np.full(len(best), i), best, scores]))
-        columns = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "id", "score"])
-
-    return vectors.mapInArrow(search, "query_id long, id long, score long")
+            for at in range(batch.num_rows):
+                row = [c[at].as_py() for c in batch.columns]
+                # All queries of a block of vectors follow one another, so it is indexed once.
+                if row[:3] != last:
+                    last, block = row[:3], VectorBlock(*unpack(*row[:3]))
+                held = np.concatenate([held, block.search(*unpack(*row[3:]), k)], axis=1)
+                if held.shape[1] > HELD:
+                    held = ranked_first(held, k)
+                    if held.shape[1] > HELD // 2:
+                        yield output(held)
+                        held = held[:, :0]
+        yield output(ranked_first(held, k))
+        del held, last, block
+        release_memory()
+
+    def output(found: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "id", "score"])
+
+    return pairs.mapInArrow(search, "query_id long, id long, score long")
 
 
 def top_products(
@@ -164,30 +240,31 @@ def top_products(
     k: int = 10,
     key: str = "vec_id",
     vector: str = "embedding",
-    block: int = 2_000,
+    block: int = 1_000,
     rows: int = 65_536,
 ) -> DataFrame:
     """For each query, the k vectors with the highest inner product, as (query_id, rank, key, score).
 
     Components are scaled by 1024 and rounded down, so scores are exact whole
-    numbers. Both tables have the columns `key` (whole numbers, no nulls) and
-    `vector`; a vector with the query's key is no candidate. Ties go to the
-    smaller key. Null vectors and those with null or non-finite components
-    take no part, as queries or candidates. Queries are sent to the tasks in
-    blocks of `block`, each of which reads the table once; a task indexes and
-    searches `rows` vectors at a time, and only its k best per query leave it.
+    numbers; one beyond the range of a long counts as the nearest long. Both
+    tables have the columns `key` (whole numbers, no nulls) and `vector`; a
+    vector with the query's key is no candidate, and of queries with equal
+    keys one counts. Ties go to the smaller key. Null vectors and those with
+    null or non-finite components take no part, as queries or candidates.
+
+    Queries are stored in blocks of `block`, and every block of up to `rows`
+    vectors meets every block of queries, whole blocks being the rows of that
+    join. Neither table passes through one task or the driver, and only the k
+    best rows per query leave a task.
     """
     ship_library(vectors.sparkSession)
-    table = vectors.select(F.col(key).cast("long"), vector)
-    asked = queries.select(F.col(key).cast("long"), vector).toLocalIterator()
-    parts = []
-    while held := list(islice(asked, block)):
-        ids, matrix = whole_vectors(np.array([r[0] for r in held]), pa.array([r[1] for r in held], pa.list_(pa.float64())))
-        parts.append(search_block(table, ids, matrix, k, rows))
-    if not parts:
-        parts = [search_block(table.limit(0), np.zeros(0, np.int64), np.zeros((0, 1), np.int64), k, rows)]
+    table = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+    asked = queries.groupBy(F.col(key).cast("long").alias("id")).agg(F.min(vector).alias("vector"))
+    names = ["query_ids", "query_lengths", "query_components"]
+    blocks = stored(pack_vectors(asked, block).toDF(*names), "query-blocks")
+    found = search_blocks(pack_vectors(table, rows).crossJoin(blocks), k)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = reduce(DataFrame.union, parts).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
 
 

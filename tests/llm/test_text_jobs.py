@@ -5,6 +5,7 @@ import io
 import os
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -250,6 +251,21 @@ def test_top_products_equal_brute_force(spark):
     assert top_vectors.top_products(frame.where("vec_id < 3"), frame.where("vec_id = 1")).count() == 2
 
 
+def test_top_products_of_very_large_components(spark):
+    """Scores that leave the range of a long count as the nearest long; all others are exact."""
+    values = [[1e5, -2.5], [3e6, 1.0], [-7e7, 0.5], [1e300, 0.0], [0.25, 0.125], [-1e300, 3.0], [0.0, 9e15], [2.0], []]
+    frame = spark.createDataFrame(list(enumerate(values)), "vec_id long, embedding array<double>").repartition(2)
+    scaled = [[int(Fraction(x) * 1024 // 1) for x in v] for v in values]
+    expected = []
+    for q, query in enumerate(scaled):
+        scores = {i: sum(a * b for a, b in zip(v, query, strict=False)) for i, v in enumerate(scaled) if i != q}
+        cut = {i: min(max(s, -(1 << 63)), (1 << 63) - 1) for i, s in scores.items()}
+        best = sorted(cut, key=lambda i: (-cut[i], i))[:6]
+        expected += [(q, rank + 1, i, cut[i]) for rank, i in enumerate(best)]
+    got = top_vectors.top_products(frame, frame.union(frame), k=6, block=2, rows=3)
+    assert sorted(map(tuple, got.collect())) == expected
+
+
 def test_page_text():
     page = """<html><head><title>t</title></head><body><header><h1>Site</h1></header><nav><a>Home</a></nav>
     <div class="ad">Buy, now.</div><article><h1>On&nbsp;herons</h1><p>They <b>stand</b>,<br>they&amp;wait.
