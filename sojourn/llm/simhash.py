@@ -102,7 +102,61 @@ def group_links(keys: np.ndarray, prints: np.ndarray, ids: np.ndarray, distance:
     return ids[np.concatenate(a)], ids[np.concatenate(b)]
 
 
-def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
+def indexed(prints: DataFrame, masks: list[int]) -> DataFrame:
+    """Every fingerprint under the value of its bytes at the positions of each mask, sorted by these keys."""
+    chosen = F.array(*[F.lit(np.uint64(m).astype(np.int64).item()) for m in masks])
+    keyed = prints.select("id", "fingerprint", F.posexplode(chosen).alias("part", "mask")).select(
+        "id", "fingerprint", F.xxhash64("part", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key")
+    )
+    return keyed.repartition("key").sortWithinPartitions("key")
+
+
+def link_groups(keyed: DataFrame, distance: int, limit: int | None = None) -> DataFrame:
+    """Links between near fingerprints with equal keys, as (a, b, linked).
+
+    A key that more than `limit` rows turn out to share isn't compared or kept in
+    memory: its rows pass through as (id, fingerprint, false).
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, passing = [], 0, None
+        for batch in batches:
+            rows = np.stack([batch.column(c).to_numpy() for c in ("key", "fingerprint", "id")], axis=1)
+            if passing is not None:
+                through = int(np.searchsorted(rows[:, 0], passing, side="right"))
+                yield output(rows[:through, 2], rows[:through, 1], False)
+                rows = rows[through:]
+            if not len(rows):
+                continue
+            passing = None
+            # The last key may go on in the next batch.
+            whole = int(np.searchsorted(rows[:, 0], rows[-1, 0]))
+            if held and (whole or held[-1][-1, 0] != rows[-1, 0]):
+                yield compared(np.concatenate([*held, rows[:whole]]))
+                held, size = [], 0
+            elif whole:
+                yield compared(rows[:whole])
+            held.append(rows[whole:])
+            size += len(rows) - whole
+            if limit is not None and size > limit:
+                group = np.concatenate(held)
+                yield output(group[:, 2], group[:, 1], False)
+                held, size, passing = [], 0, group[0, 0]
+        if held:
+            yield compared(np.concatenate(held))
+
+    def compared(rows: np.ndarray) -> pa.RecordBatch:
+        prints = np.ascontiguousarray(rows[:, 1]).view(np.uint64)
+        return output(*group_links(rows[:, 0], prints, rows[:, 2], distance), True)
+
+    def output(a: np.ndarray, b: np.ndarray, linked: bool) -> pa.RecordBatch:
+        columns = [pa.array(a), pa.array(b), pa.array(np.full(len(a), linked))]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b", "linked"])
+
+    return keyed.mapInArrow(link, "a long, b long, linked boolean")
+
+
+def fingerprint_links(prints: DataFrame, distance: int = 3, limit: int = 10_000) -> DataFrame:
     """Links (a, b) between the ids of distinct fingerprints that differ in at most `distance` bits.
 
     `prints` has one row (id, fingerprint) per fingerprint. Each is indexed
@@ -110,31 +164,17 @@ def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     equal values meet in one task, which tallies the bytes that pairs share,
     drops pairs with fewer than 8 - distance and verifies the rest. The links
     connect all that the full set of links connects. `distance` is 0 to 7.
+
+    Where more than `limit` fingerprints share a value, they are indexed again by
+    every choice of 8 - distance bytes, all that near pairs surely share. Such a
+    finer group differs in `distance` bytes at most.
     """
     ship_library(prints.sparkSession)
-    masks = F.array(*[F.lit(np.uint64(m).astype(np.int64).item()) for m in byte_masks(distance)])
-    indexed = prints.select("id", "fingerprint", F.posexplode(masks).alias("part", "mask")).select(
-        "id", "fingerprint", F.xxhash64("part", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key")
-    )
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((0, 3), np.int64)
-        for batch in batches:
-            rows = np.stack([batch.column(c).to_numpy() for c in ("key", "fingerprint", "id")], axis=1)
-            held = np.concatenate([held, rows])
-            # The last key may go on in the next batch.
-            whole = int(np.searchsorted(held[:, 0], held[-1, 0])) if len(held) else 0
-            if whole:
-                yield output(held[:whole])
-                held = held[whole:]
-        if len(held):
-            yield output(held)
-
-    def output(rows: np.ndarray) -> pa.RecordBatch:
-        a, b = group_links(rows[:, 0], np.ascontiguousarray(rows[:, 1]).view(np.uint64), rows[:, 2], distance)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    return indexed.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long").distinct()
+    first = stored(link_groups(indexed(prints, byte_masks(distance)), distance, limit), "fingerprint-links")
+    crowded = first.where("not linked").select(F.col("a").alias("id"), F.col("b").alias("fingerprint")).distinct()
+    finer = [sum(0xFF << 8 * i for i in chosen) for chosen in combinations(range(8), 8 - distance)]
+    second = link_groups(indexed(crowded, finer), distance)
+    return first.where("linked").union(second).select("a", "b").distinct()
 
 
 def near_copies(

@@ -199,6 +199,25 @@ def test_fingerprint_links_lose_no_connection(spark, distance):
     assert found == whole
 
 
+def test_crowded_fingerprint_groups_are_split(spark):
+    """Fingerprints that share three bytes but are far apart, with some near ones among them."""
+    pick = random.Random(9)
+    prints = [0xABCDEF | pick.getrandbits(40) << 24 for _ in range(120)]
+    prints += [p ^ (1 << pick.randrange(24, 64)) ^ (1 << pick.randrange(24, 64)) for p in prints[:40]]
+    prints = dict(enumerate(dict.fromkeys(prints)))
+    frame = spark.createDataFrame([(i, x - (1 << 64) if x >> 63 else x) for i, x in prints.items()], "id long, fingerprint long")
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        crowded = simhash.link_groups(simhash.indexed(frame, simhash.byte_masks(3)), 3, limit=20)
+        assert crowded.where("not linked").select("a").distinct().count() == len(prints)
+        links = connected(simhash.fingerprint_links(frame, 3, limit=20)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    found = {i: i for i in prints} | {r.id: r.component for r in links}
+    assert found == plain_components(prints, 3)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (60, 50)], "a long, b long")
     found = {r.id: r.component for r in connected(links).collect()}
