@@ -7,6 +7,8 @@ models in the same Spark job, keyed by the model columns.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -182,6 +184,12 @@ def segment_expected_state_duration(spark: SparkSession, tables_dir: str,
     return segment_predictions(transitions_table(spark, tables_dir, spec), spec)
 
 
+def calendar_segment_predictions(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
+    """Expected minutes in each state for every month, weekday and hour of the day, each with a chain of its own."""
+    calendar = replace(spec, predictors=("month_name", "day_of_week", "hour"))
+    return segment_predictions(transitions_frame(FlowTables(spark, tables_dir), calendar), calendar)
+
+
 def segment_expected_total_duration(spark: SparkSession, tables_dir: str,
                                     spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
     """Per solvable segment, expected minutes from start to absorption beside the observed mean per case."""
@@ -306,3 +314,11 @@ def segment_models(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAUL
 def bagged_predictions(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
     """Per segment and state, the bootstrap mean of the expected minutes in that state."""
     return BootstrapModels(transitions_table(spark, tables_dir, spec), spec).bagged()
+
+
+def bootstrap_segment_predictions(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per segment, replicate and state, the expected minutes of every bootstrapped chain that can be solved."""
+    models = BootstrapModels(transitions_table(spark, tables_dir, spec), spec)
+    return models.chains.predictions().select(
+        *SEGMENT, F.col("replicate").cast("int"), "starting_from", "state", "predicted_duration"
+    )

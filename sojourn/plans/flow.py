@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.lineage import materialize, stored
 from sojourn.operators import events as ev
+from sojourn.operators.spellings import completed_by_repair, right_spellings
+from sojourn.operators.transitions import TRANSITION_COLUMNS
 from sojourn.operators.transitions import transitions as build_transitions
 from sojourn.sources.tables import FlowTables
-from sojourn.spec import DEFAULT_SPEC, FlowSpec
+from sojourn.spec import CALENDAR_SPEC, DEFAULT_SPEC, FlowSpec
 
 
 def current_events(tables: FlowTables) -> DataFrame:
@@ -72,6 +74,43 @@ def transitions(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_S
     return stored(transitions_frame(FlowTables(spark, tables_dir), spec), "transitions")
 
 
+def transitions_by_calendar(spark: SparkSession, tables_dir: str, spec: FlowSpec = CALENDAR_SPEC) -> DataFrame:
+    """The transitions with the month, weekday and hour of the time period that their event is filed under."""
+    return transitions_frame(FlowTables(spark, tables_dir), spec).select(
+        *TRANSITION_COLUMNS, "month_name", "day_of_week", "hour"
+    )
+
+
+def repaired_events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All current events under their encounter's right spelling, written as a table, and the spellings.
+
+    The number that an event was filed under stays in the column filed_number.
+    """
+    current = current_events(FlowTables(spark, tables_dir))
+    spellings = stored(right_spellings(current), "spellings")
+    filed = current.withColumn("filed_number", F.col("encounter_number"))
+    repaired = filed.join(spellings, "encounter_number", "left").withColumn(
+        "encounter_number", F.coalesce("repaired_number", "encounter_number")
+    )
+    return stored(repaired.select(*current.columns, "filed_number"), "repaired-events"), spellings
+
+
+def encounter_number_repair(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every current event filed under a misspelled encounter number, and whether the repair completes its encounter."""
+    repaired, spellings = repaired_events(spark, tables_dir)
+    filed = repaired.withColumn("encounter_number", F.col("filed_number"))
+    decoded = ev.decode_states(filed, FlowTables(spark, tables_dir).flow_types)
+    completed = completed_by_repair(decoded, spellings, spec).select(
+        F.col("case_id").alias("repaired_number"), F.lit(True).alias("completed")
+    )
+    misspelled = repaired.where("filed_number != encounter_number").select(
+        "id", F.col("filed_number").alias("encounter_number"), F.col("encounter_number").alias("repaired_number")
+    )
+    return misspelled.join(completed, "repaired_number", "left").select(
+        "id", "encounter_number", "repaired_number", F.coalesce("completed", F.lit(False)).alias("completes_case")
+    )
+
+
 def hourly_state_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events entering each state per weekday and hour of day, with distinct encounters."""
 

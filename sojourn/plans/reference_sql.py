@@ -466,3 +466,84 @@ WHERE rank <= 3""",
     "open_encounter_forecast": OPEN_ENCOUNTER_FORECAST,
     "event_moves": EVENT_MOVES,
 })
+
+TRANSITIONS_BY_CALENDAR = TRANSITIONS_CTE.replace(
+    "p.next_state, p.duration\n", "p.next_state, p.duration,\n         t.month_name, t.day_of_week, hour(t.date_time_stamp) AS hour\n"
+)
+
+CALENDAR_CHAIN = "WITH RECURSIVE " + TRANSITIONS_BY_CALENDAR.strip() + "," + _chain_ctes("""
+  SELECT 'month_name' AS pred_var, month_name AS pred_val, case_id, state, next_state, duration FROM trans
+  UNION ALL SELECT 'day_of_week', day_of_week, case_id, state, next_state, duration FROM trans
+  UNION ALL SELECT 'hour', CAST(hour AS VARCHAR), case_id, state, next_state, duration FROM trans""")
+
+DOCTOR_CASE_MIX = "WITH " + TRANSITIONS_CTE + """,
+usual AS (
+  SELECT *, avg(duration) OVER (PARTITION BY state, location, visit_type) AS expected FROM trans WHERE doctor IS NOT NULL
+),
+cases AS (
+  SELECT doctor, case_id, sum(duration) AS observed, sum(expected) AS expected FROM usual GROUP BY ALL
+)
+SELECT doctor, count(*) AS n_cases, CAST(sum(observed) AS BIGINT) AS observed_minutes, sum(expected) AS expected_minutes,
+       sum(observed) / nullif(sum(expected), 0) AS ratio,
+       sqrt(sum((observed - expected) ** 2)) / nullif(sum(expected), 0) AS standard_error
+FROM cases GROUP BY doctor"""
+
+MARKOV_MEMORY = "WITH " + ENDPOINTS_CTE + """,
+entries AS (
+  SELECT case_id, event_time, list_sort(list(DISTINCT state)) AS states FROM ev
+  WHERE case_id IN (SELECT case_id FROM ends WHERE n_endpoint_rows = 2 AND n_visit_types = 1) GROUP BY ALL
+),
+merged AS (
+  SELECT * FROM entries
+  QUALIFY lag(states) OVER (PARTITION BY case_id ORDER BY event_time) IS DISTINCT FROM states
+),
+around AS (
+  SELECT lag(states) OVER w AS previous, states, lead(states) OVER w AS following FROM merged
+  WINDOW w AS (PARTITION BY case_id ORDER BY event_time)
+),
+triples AS (
+  SELECT p.x AS previous, s.x AS state, f.x AS next
+  FROM around, unnest(previous) p(x), unnest(states) s(x), unnest(following) f(x)
+  WHERE s.x <> 'Check-out' AND s.x <> p.x AND s.x <> f.x
+),
+counts AS (SELECT state, previous, next, count(*) AS k FROM triples GROUP BY ALL),
+totals AS (
+  SELECT *, sum(k) OVER (PARTITION BY state) AS n, sum(k) OVER (PARTITION BY state, previous) AS a,
+         sum(k) OVER (PARTITION BY state, next) AS b FROM counts
+)
+SELECT state, CAST(sum(k) AS BIGINT) AS n, 2 * sum(k * ln(k * n / (a * b))) AS g,
+       (count(DISTINCT previous) - 1) * (count(DISTINCT next) - 1) AS degrees_of_freedom,
+       sum(k * ln(k * n / (a * b))) / (sum(k) * ln(2)) AS information_bits
+FROM totals GROUP BY state"""
+
+ENCOUNTER_NUMBER_REPAIR = "WITH " + ENDPOINTS_CTE + r""",
+spelled AS (
+  SELECT encounter_number, count(*) AS n, lower(regexp_replace(encounter_number, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS plain
+  FROM cur GROUP BY encounter_number
+),
+spellings AS (
+  SELECT encounter_number, first(encounter_number) OVER (PARTITION BY plain ORDER BY n DESC, encounter_number) AS repaired_number
+  FROM spelled
+),
+repaired_ends AS (
+  SELECT repaired_number FROM (
+    SELECT DISTINCT repaired_number, state, visit_type_id FROM ev JOIN spellings USING (encounter_number)
+    WHERE state IN ('Arrived', 'Check-out'))
+  GROUP BY repaired_number HAVING count(*) = 2 AND count(DISTINCT visit_type_id) = 1
+)
+SELECT id, encounter_number, repaired_number,
+       repaired_number IN (SELECT repaired_number FROM repaired_ends)
+       AND repaired_number NOT IN (SELECT case_id FROM ends WHERE n_endpoint_rows = 2 AND n_visit_types = 1) AS completes_case
+FROM cur JOIN spellings USING (encounter_number) WHERE encounter_number <> repaired_number"""
+
+REFERENCE_SQL.update({
+    "transitions_by_calendar": _with(TRANSITIONS_BY_CALENDAR, "SELECT * FROM trans"),
+    "calendar_segment_predictions": CALENDAR_CHAIN
+    + "\nSELECT pred_var, pred_val, starting_from, state, predicted_duration FROM preds",
+    "stay_by_age_slice": _with(
+        REPORT_CTE, f"SELECT {STAY_BIN} AS stay_bin, count(*) AS n_cases FROM aged_stays WHERE age_bin = '50-60' GROUP BY ALL"
+    ),
+    "doctor_case_mix_report": DOCTOR_CASE_MIX,
+    "markov_memory_check": MARKOV_MEMORY,
+    "encounter_number_repair": ENCOUNTER_NUMBER_REPAIR,
+})

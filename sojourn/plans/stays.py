@@ -101,6 +101,14 @@ def stay_histogram_slice(spark: SparkSession, tables_dir: str, visit_type: str =
     )
 
 
+def stay_by_age_slice(spark: SparkSession, tables_dir: str, visit_type: str = ALL_TYPES, age_bin: str = "50-60",
+                      spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
+    """The (stay_bin, n_cases) series of one age band, for one visit type or all together."""
+    return length_of_stay_by_age_report(spark, tables_dir, spec).where(
+        (F.col("visit_type") == visit_type) & (F.col("age_bin") == age_bin)
+    ).select("stay_bin", "n_cases")
+
+
 def rank_visit_types(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
     """Visit types and '(All)' ranked by their tallest stay bin."""
     peaks = length_of_stay_report(spark, tables_dir, spec).groupBy("visit_type").agg(

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from sojourn.plans import blend, chains, feed, flow, journeys, stays, summaries
+from sojourn.plans import blend, chains, comparisons, feed, flow, journeys, stays, summaries
 from sojourn.plans.reference_sql import REFERENCE_SQL
 
 from conftest import duck, same_rows
@@ -49,6 +49,12 @@ JOBS = {
     "encounter_pathways": journeys.encounter_pathways,
     "open_encounter_forecast": journeys.open_encounter_forecast,
     "event_moves": journeys.event_moves,
+    "transitions_by_calendar": flow.transitions_by_calendar,
+    "calendar_segment_predictions": chains.calendar_segment_predictions,
+    "stay_by_age_slice": stays.stay_by_age_slice,
+    "doctor_case_mix_report": comparisons.doctor_case_mix_report,
+    "markov_memory_check": comparisons.markov_memory_check,
+    "encounter_number_repair": flow.encounter_number_repair,
     "patient_age_bins": stays.patient_age_bins,
     "encounter_stays": stays.encounter_stays,
     "encounter_stays_by_age": stays.encounter_stays_by_age,
