@@ -23,7 +23,7 @@ def edges(rows):
 def test_visit_lengths_of_a_worked_example():
     rows = [
         ("Arrived", "Waiting", 2, 1), ("Arrived", "Waiting", 4, 1), ("Waiting", "Exam", 10, 1), ("Waiting", "Exam", 20, 1), ("Waiting", "Exam", 6, 1),
-        ("Exam", "Waiting", 6, 1), ("Exam", "Check-out", 20, 1), ("Exam", "Check-out", 30, 1), ("Check-out", "Check-out", 0, 2),
+        ("Exam", "Waiting", 10, 1), ("Exam", "Check-out", 20, 1), ("Exam", "Check-out", 30, 1), ("Check-out", "Check-out", 0, 2),
     ]
     states, found, means = ending_times(edges(rows), "Check-out", SHARES)
     lengths = dict(zip(states, [[*p, round(m, 9)] for p, m in zip(found.tolist(), means, strict=True)], strict=True))
