@@ -38,110 +38,127 @@ _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+(?![a-z])")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？¿¡«»\"'()-]")
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
-    """An open element.
+    """An element of a page, with what it takes over from those around it.
 
     `named` ones have only a name that marks them as no part of the article,
-    `mostly` those in whose name at least half of the words do. `length` is
-    that of its text, and `own` without the text of such elements in it.
+    `mostly` those in whose name at least half of the words do. `path` numbers
+    the tags that lead to it, `block` is its place among the open elements or that of the
+    nearest one around it that isn't inline. `holder` is the nearest element
+    that doesn't structure text. `length` is that of its text, and
+    `own` without the text of such elements in it.
     """
 
     tag: str
+    around: Element | None = None
     aside: bool = False
     named: bool = False
     mostly: bool = False
+    path: int = 0
+    block: int = -1
+    in_text: bool = False
+    holder: Element | None = None
+    article: Element | None = None
+    outermost: Element | None = None
+    is_article: bool = False
     holds_article: bool = False
+    outside: bool = False
     length: int = 0
     own: int = 0
 
 
-@dataclass
-class Block:
-    """A run of text and the elements around it, outermost first."""
-
-    around: list[Element]
-    text: str
-
-    @property
-    def path(self) -> tuple[str, ...]:
-        return tuple(e.tag for e in self.around)
-
-
 class PageBlocks(HTMLParser):
-    """Collects a page's blocks of text with the elements that lead to each."""
+    """Collects a page's blocks of text with the element around each, in time that grows with the page's length."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+        self.root = Element("")
+        self.elements: list[Element] = []
         self.open: list[Element] = []
-        self.blocks: list[Block] = []
+        # Where the open elements of each tag are.
+        self.places: dict[str, list[int]] = defaultdict(list)
+        # The number of each path by that of the path around it and its last tag.
+        self.paths: dict[tuple[int, str], int] = {}
+        self.blocks: list[tuple[Element, str]] = []
         self.text: list[str] = []
 
+    def innermost(self) -> Element:
+        return self.open[-1] if self.open else self.root
+
     def end_block(self) -> None:
-        """Store the text so far with the block elements that are open."""
+        """Store the text so far with the element that it is in."""
         text = " ".join("".join(self.text).split())
-        if text and not any(e.aside for e in self.open):
-            self.blocks.append(Block([e for e in self.open if e.tag not in INLINE or e.named], text))
-            own = len(text)
-            for e in reversed(self.open):
-                e.length += len(text)
-                e.own += own
-                own = 0 if e.mostly else own
+        if text and not self.innermost().aside:
+            self.blocks.append((self.innermost(), text))
         self.text = []
 
-    def article_blocks(self) -> list[Block]:
+    def add(self, element: Element) -> None:
+        """Open an element inside the innermost one."""
+        around = element.around = self.innermost()
+        element.aside |= around.aside
+        element.path, element.block, element.in_text, element.holder = around.path, around.block, around.in_text, around.holder
+        element.article, element.outermost = around.article, around.outermost
+        if element.tag not in INLINE:
+            element.path = self.paths.setdefault((around.path, element.tag), len(self.paths) + 1)
+            element.block = len(self.open)
+            element.in_text = element.tag in TEXT
+            element.holder = around.holder if element.in_text else element
+        if element.tag in ("article", "main"):
+            element.article, element.outermost = element, around.outermost or element
+        self.places[element.tag].append(len(self.open))
+        self.open.append(element)
+        self.elements.append(element)
+
+    def close_from(self, at: int) -> None:
+        for e in self.open[at:]:
+            self.places[e.tag].pop()
+        del self.open[at:]
+
+    def article_blocks(self) -> list[tuple[Element, str]]:
         """The blocks outside elements whose name marks them as no part of the article.
 
         A name doesn't count for an element that holds an article or main
         element or, on a page without these, most of the text. Within an article a
         name such as "ad-free body" doesn't count for an element that holds most of it.
         """
-        whole = sum(len(b.text) for b in self.blocks)
-        plain = not any(e.tag in ("article", "main") for b in self.blocks for e in b.around)
-
-        def outside(around: list[Element]) -> bool:
-            article = None
-            for e in around:
-                if e.named and not e.holds_article:
-                    if plain and 2 * e.length <= whole:
-                        return True
-                    if not plain and (e.mostly or article is None or 2 * e.own <= article.own):
-                        return True
-                if e.tag in ("article", "main"):
-                    article = e
-            return False
-
-        return [
-            Block([e for e in b.around if e.tag not in INLINE], b.text)
-            for b in self.blocks
-            if not outside(b.around)
-        ]
+        for e, text in self.blocks:
+            e.length += len(text)
+            e.own += len(text)
+        for e in reversed(self.elements):
+            e.around.length += e.length
+            e.around.own += 0 if e.mostly else e.own
+            e.around.holds_article |= e.holds_article or e.is_article
+        plain = not any(e.article for e, _ in self.blocks)
+        for e in self.elements:
+            e.outside = e.around.outside
+            if e.named and not e.holds_article:
+                article = e.around.article
+                if plain:
+                    e.outside |= 2 * e.length <= self.root.length
+                else:
+                    e.outside |= e.mostly or article is None or 2 * e.own <= article.own
+        return [(e, text) for e, text in self.blocks if not e.outside]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         marked = self.marked(attrs)
-        element = Element(tag, self.is_aside(tag, attrs), marked > 0, marked >= 0.5)
+        element = Element(tag, aside=self.is_aside(tag, attrs), named=marked > 0, mostly=marked >= 0.5)
         if tag in INLINE and not element.aside and not element.named:
-            self.open.append(element)
+            self.add(element)
             return
         self.end_block()
         if tag in VOID:
             return
-        for at in range(len(self.open) - 1, -1, -1):
-            name = self.open[at].tag
-            if name in ENDS and (ENDS[name] is None or tag in ENDS[name]):
-                del self.open[at:]
-                break
-            if name not in INLINE:
-                break
-        if tag in ("article", "main") and not element.named:
-            for e in self.open:
-                e.holds_article = True
+        at = self.innermost().block
+        if at >= 0 and (name := self.open[at].tag) in ENDS and (ENDS[name] is None or tag in ENDS[name]):
+            self.close_from(at)
+        element.is_article = tag in ("article", "main") and not element.named
         if tag in ("html", "body", "main", "article"):
             element.named = False
-        self.open.append(element)
+        self.add(element)
 
     def is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ASIDE or tag == "header" and not any(e.tag in ("article", "main") for e in self.open):
+        if tag in ASIDE or tag == "header" and self.innermost().article is None:
             return True
         given = dict(attrs)
         return "hidden" in given or given.get("aria-hidden") == "true" or bool(re.search(r"display:\s*none", given.get("style") or ""))
@@ -153,19 +170,18 @@ class PageBlocks(HTMLParser):
         return sum(name.lower() in ASIDE_NAMES for name in names) / max(len(names), 1)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at].tag == tag:
-                if any(e.tag not in INLINE or e.aside or e.named for e in self.open[at:]):
-                    self.end_block()
-                del self.open[at:]
-                return
+        if places := self.places[tag]:
+            at = places[-1]
+            if any(e.tag not in INLINE or e.aside or e.named for e in self.open[at:]):
+                self.end_block()
+            self.close_from(at)
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
 
 
-def content_paths(blocks: list[Block], share: float) -> set[tuple[str, ...]]:
-    """The element paths that hold an article.
+def content_paths(blocks: list[tuple[Element, str]], outer: dict[int, int], share: float) -> set[int]:
+    """The element paths that hold an article; `outer` has the path around each.
 
     For every path, the length of its text and its punctuation are taken per
     block. Both are smoothed with those of the paths under the same parent, so
@@ -173,42 +189,36 @@ def content_paths(blocks: list[Block], share: float) -> set[tuple[str, ...]]:
     `share` of the highest product are content.
     """
     totals = defaultdict(lambda: [0, 0, 0])
-    for block in blocks:
-        total = totals[block.path]
-        total[0] += len(block.text)
-        total[1] += len(_PUNCTUATION.findall(block.text))
+    for element, text in blocks:
+        total = totals[element.path]
+        total[0] += len(text)
+        total[1] += len(_PUNCTUATION.findall(text))
         total[2] += 1
-    under = defaultdict(list)
+    longest, densest = defaultdict(float), defaultdict(float)
     for path, (length, marks, n) in totals.items():
-        under[path[:-1]].append((length / n, marks / n))
-    fused = {}
-    for path, (length, marks, n) in totals.items():
-        around = under[path[:-1]]
-        ratio = (length / n + max(r for r, _ in around)) / 2
-        fused[path] = ratio * (1 + (marks / n + max(m for _, m in around)) / 2)
+        longest[outer[path]] = max(longest[outer[path]], length / n)
+        densest[outer[path]] = max(densest[outer[path]], marks / n)
+    fused = {
+        path: (length / n + longest[outer[path]]) / 2 * (1 + (marks / n + densest[outer[path]]) / 2)
+        for path, (length, marks, n) in totals.items()
+    }
     highest = max(fused.values(), default=0)
     return {path for path, value in fused.items() if value >= share * highest}
 
 
-def content_blocks(blocks: list[Block], share: float) -> list[Block]:
-    """The blocks on content paths, and what else belongs to the elements that hold them.
+def content_blocks(blocks: list[tuple[Element, str]], outer: dict[int, int], share: float) -> list[str]:
+    """The texts on content paths, and what else belongs to the elements that hold them.
 
     That is all in the same article or main element, and elsewhere the lists,
     tables, quotes and headings directly in the element around a content block.
     """
-    paths = content_paths(blocks, share)
-    whole, holders = set(), set()
-    for block in blocks:
-        if block.path in paths:
-            whole |= {id(e) for e in block.around if e.tag in ("article", "main")}
-            holders |= {id(e) for e in [e for e in block.around if e.tag not in TEXT][-1:]}
-
-    def belongs(block: Block) -> bool:
-        outer = [e for e in block.around if e.tag not in TEXT][-1:]
-        in_text = len(block.around) > 0 and block.around[-1].tag in TEXT and any(id(e) in holders for e in outer)
-        return block.path in paths or in_text or any(id(e) in whole for e in block.around)
-
-    return [b for b in blocks if belongs(b)]
+    paths = content_paths(blocks, outer, share)
+    content = [e for e, _ in blocks if e.path in paths]
+    whole = {e.outermost for e in content} - {None}
+    holders = {e.holder for e in content} - {None}
+    return [
+        text for e, text in blocks if e.path in paths or e.outermost in whole or e.in_text and e.holder in holders
+    ]
 
 
 def main_text(html: str, share: float = 0.1) -> str:
@@ -217,7 +227,8 @@ def main_text(html: str, share: float = 0.1) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return " ".join(b.text for b in content_blocks(parser.article_blocks(), share))
+    outer = {0: 0} | {path: around for (around, _), path in parser.paths.items()}
+    return " ".join(content_blocks(parser.article_blocks(), outer, share))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

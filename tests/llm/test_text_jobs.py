@@ -5,6 +5,7 @@ import io
 import os
 import random
 import re
+import time
 from fractions import Fraction
 
 import numpy as np
@@ -303,6 +304,22 @@ def test_names_within_an_article_need_more_than_one_word():
     assert html_text.main_text(page.format(body)) == body.strip()
 
 
+def test_paths_choose_the_content_of_pages_without_an_article():
+    body = "The heron, as ever, stood still; the barge went by. " * 4
+    links = "".join(f"<div><b>Page {i}</b></div>" for i in range(9))
+    page = f"<body><section>{links}</section><div><div><p>{body}</p><h2>Later</h2><p>{body}</p></div></div><section>{links}</section></body>"
+    assert html_text.main_text(page) == f"{body}Later {body}".strip()
+    assert html_text.main_text(page, share=0).startswith("Page 0 Page 1")
+
+
+@pytest.mark.parametrize("part", ["<font><div>a, b", "<article>a", "<b>x<p>", "<i><b></u>c</p>", "<div class='ad'>z<span>"])
+def test_time_of_pages_with_unclosed_elements_grows_with_their_length(part):
+    """Made-up broken pages; their elements are nested as deeply as the page is long."""
+    started = time.process_time()
+    html_text.main_text(part * 40_000)
+    assert time.process_time() - started < 20
+
+
 def test_page_texts_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "<p>Hé.</p>", "b")], "page_id long, html string, text string")
     rows = html_text.extract_text(pages).orderBy("page_id").collect()
