@@ -154,10 +154,10 @@ class TransitionsTable:
         ).groupBy(CASE_DAY).agg(F.max("held").alias("held"), F.max("touched").alias("touched"))
         order = Window.partitionBy("case_id").orderBy("_day")
         held_day = F.when(F.col("held"), F.col("_day"))
-        around = known.withColumns({
+        around = materialize(known.withColumns({
             "before": F.last(held_day, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)),
             "after": F.first(held_day, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing)),
-        })
+        }))
         # From the touched days back to the ones before, and on to the days that these lead to.
         stale = materialize(
             around.where("touched").select("case_id", F.explode(F.array("_day", "before")).alias("_day"))

@@ -3,9 +3,11 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sojourn.operators.events import current_versions
 from sojourn.plans import chains, incremental
+from sojourn.streaming.buckets import BucketTable
 from sojourn.streaming.upsert import CurrentEventsTable, upsert_days
 
 from conftest import frame, ts, write_tables
@@ -124,3 +126,11 @@ def test_model_refresh_after_a_stop_and_a_moved_event(spark, tmp_path):
     found = predictions(incremental.run_model_refresh(spark, both, target, days_at_once=1))
     assert found == predictions(chains.segment_expected_state_duration(spark, both))
     assert ("doctor", "Okafor", "Arrived", 25.0) in found
+
+
+def test_a_bucket_is_written_by_one_task(spark, tmp_path):
+    """Otherwise the number of files grows with tasks times buckets."""
+    table = BucketTable(spark, str(tmp_path), T.StructType([T.StructField("id", T.LongType())]), "floor(id / 100)")
+    table.write(spark.range(300).repartition(8), [0, 1, 2], 0)
+    assert len(list(tmp_path.glob("rows/batch=0/_bucket=*/*.parquet"))) == 3
+    assert sorted(r.id for r in table.read([1, 2]).collect()) == list(range(100, 300))
