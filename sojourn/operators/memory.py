@@ -9,6 +9,9 @@ from sojourn.functions.lineage import materialize
 from sojourn.operators.events import local_steps
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
 
+# Of one case, by one task.
+PLACES_AT_ONCE = 10_000
+
 
 def route_entries(decoded: DataFrame) -> DataFrame:
     """The entries of every case's route: case_id, place (from 1, without gaps) and states.
@@ -17,7 +20,9 @@ def route_entries(decoded: DataFrame) -> DataFrame:
     entry before is left out. Steps are compared and numbered per case and day,
     and only one row per day is looked at to join the days.
     """
-    stepped = materialize(local_steps(decoded.select("case_id", "state", "event_time")))
+    # Cases chosen by a join lie whole in one partition; their days are spread again.
+    days = decoded.select("case_id", "state", "event_time").repartition("case_id", F.to_date("event_time"))
+    stepped = materialize(local_steps(days))
     steps = stepped.groupBy("case_id", "_day", "_local_step").agg(F.array_sort(F.collect_set("state")).alias("states"))
     order = Window.partitionBy("case_id", "_day").orderBy("_local_step")
     before = F.lag("states").over(order)
@@ -51,18 +56,17 @@ def memory_check(entries: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame
     (choices), g (the statistic), degrees_of_freedom and information_bits, what
     the previous state tells about the next one on average.
     """
-    # Each entry is sent to its own place and its two neighbours', where three rows at most meet.
-    roles = entries.select(
-        "case_id", "states",
-        F.explode(F.array(*[
-            F.struct((F.col("place") + shift).alias("at"), F.lit(role).alias("role"))
-            for shift, role in ((1, "previous"), (0, "state"), (-1, "next"))
-        ])).alias("r"),
-    ).select("case_id", "states", "r.*")
-    met = roles.groupBy("case_id", "at").agg(
-        *[F.max(F.when(F.col("role") == role, F.col("states"))).alias(role) for role in ("previous", "state", "next")]
+    # A long route is compared in blocks of places; each also gets the entries just before and after it.
+    def block(shift: int) -> Column:
+        return F.floor((F.col("place") + shift) / PLACES_AT_ONCE)
+
+    blocks = entries.withColumn("_block", F.explode(F.array_distinct(F.array(block(-1), block(0), block(1)))))
+    order = Window.partitionBy("case_id", "_block").orderBy("place")
+    met = blocks.select(
+        F.lag("states").over(order).alias("previous"), F.col("states").alias("state"),
+        F.lead("states").over(order).alias("next"), (F.col("_block") == block(0)).alias("_own"),
     )
-    triples = met.where("previous is not null and state is not null and next is not null")
+    triples = met.where("_own and previous is not null and next is not null").drop("_own")
     for role in ("previous", "state", "next"):
         triples = triples.withColumn(role, F.explode(role))
     counts = materialize(

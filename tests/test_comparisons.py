@@ -50,6 +50,15 @@ def test_memory_of_a_worked_example(spark):
     assert tuple(found) == ("B", 4, pytest.approx(8 * np.log(2)), 1, pytest.approx(1))
 
 
+def test_memory_of_a_route_longer_than_a_block(spark, monkeypatch):
+    """Entries at the edges of blocks keep both neighbours, and no array is sorted to be aggregated."""
+    monkeypatch.setattr("sojourn.operators.memory.PLACES_AT_ONCE", 3)
+    route = "ABCABDABCBACDBABCDAB"
+    rows = [(case, place, [state]) for case in "xy" for place, state in enumerate(route, 1)]
+    found = memory_check(spark.createDataFrame(rows, "case_id string, place long, states array<string>"))
+    assert {r.state: r.n for r in found.collect()} == {s: 2 * route[1:-1].count(s) for s in "ABCD"}
+
+
 def test_right_spelling_is_on_most_events(spark):
     numbers = ["EN1", "EN1", "en1 ", " EN1", "EN2", "en2", "EN3", None]
     found = right_spellings(spark.createDataFrame([(n,) for n in numbers], "encounter_number string"))
