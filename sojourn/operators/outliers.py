@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sojourn.functions.lineage import stored
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
 
 GROUP = ["state", "location"]
@@ -110,8 +111,11 @@ def outlier_scores(trans: DataFrame, spec: FlowSpec = DEFAULT_SPEC, group: list[
 
 
 def outlier_inliers(trans: DataFrame, spec: FlowSpec = DEFAULT_SPEC, group: list[str] = GROUP) -> DataFrame:
-    """The transitions kept by the spread test, duplicates kept, in the input's columns."""
-    flags = duration_flags(trans, spec, group).where("keep").select(*group, "duration")
+    """The transitions kept by the spread test, duplicates kept, in the input's columns.
+
+    The durations to keep are stored first, so that Spark knows how few they are when it joins them.
+    """
+    flags = stored(duration_flags(trans, spec, group).where("keep").select(*group, "duration"), "kept-durations")
     return trans.join(flags, [*group, "duration"], "left_semi")
 
 

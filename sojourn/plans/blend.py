@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.functions.lineage import materialize
+from sojourn.functions.lineage import materialize, stored
 from sojourn.operators import lasso as ls
 from sojourn.operators import outliers as ol
 from sojourn.operators import sampling as sp
@@ -68,8 +68,10 @@ def attach_predictions(target_rows: DataFrame, predictions: DataFrame, spec: Flo
     """Join each predictor's segment prediction at the row's state; rows lacking any drop.
 
     `predictions` has pred_var, pred_val, state, predicted_duration; it holds
-    one row per segment and state, so its size is bounded by the lookups.
+    one row per segment and state, so its size is bounded by the lookups. It is
+    stored first: knowing its size, Spark sends it to the rows instead of shuffling them for each predictor.
     """
+    predictions = stored(predictions.select("pred_var", "pred_val", "state", "predicted_duration"), "predictions")
     out = target_rows
     for p in spec.predictors:
         pr = predictions.where(F.col("pred_var") == p).select(

@@ -257,16 +257,14 @@ class BootstrapModels:
 
     def __init__(self, trans: DataFrame, spec: FlowSpec = DEFAULT_SPEC):
         self.spec = spec
-        cases = sp.segment_rows(trans, spec).select(*SEGMENT, "case_id").distinct()
+        cases = materialize(sp.segment_rows(trans, spec).select(*SEGMENT, "case_id").distinct())
         self.sizes = materialize(
             cases.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("n_cases")).withColumn(
                 "n_draws", sp.draw_count(F.col("n_cases"), spec.sample_fraction)
             )
         )
-        draws = sp.bootstrap_cases(cases, spec)
-        cells = sp.segment_case_cells(trans, spec)
-        weighted = cells.join(draws, [*SEGMENT, "case_id"], "inner")
-        edges = mk.edge_counts(weighted, REPLICATE, weight="weight", n_col="n_rows", sum_col="sum_minutes")
+        drawn = sp.drawn_rows(trans, sp.bootstrap_cases(cases, spec), spec)
+        edges = mk.edge_counts(drawn, REPLICATE, weight="weight")
         self.chains = mk.fit_chains(edges, REPLICATE, spec)
         self.keys = self.sizes.select(
             *SEGMENT, F.explode(F.sequence(F.lit(0), F.lit(spec.n_replicates - 1))).alias("replicate")

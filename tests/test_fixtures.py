@@ -189,6 +189,39 @@ def test_seeded_hash(spark):
     assert got == 1056994697073940307
 
 
+def test_draws_take_the_transitions_of_their_segment(spark):
+    """A case drawn for one doctor brings only that doctor's transitions, as often as it was drawn."""
+    trans = spark.createDataFrame(
+        [("1", "L", "Smith", None, "A", "B", 5), ("1", "L", "Jones", "New", "B", "C", 7), ("2", "L", "Smith", "New", "A", "C", 9)],
+        "case_id string, location string, doctor string, visit_type string, state string, next_state string, duration long",
+    )
+    draws = spark.createDataFrame(
+        [("doctor", "Smith", 0, "1", 2), ("location", "L", 3, "1", 1), ("visit_type", "New", 1, "2", 1)],
+        "pred_var string, pred_val string, replicate int, case_id string, weight long",
+    )
+    assert sorted(tuple(r) for r in sp.drawn_rows(trans, draws).collect()) == [
+        ("doctor", "Smith", 0, 2, "A", "B", 5), ("location", "L", 3, 1, "A", "B", 5),
+        ("location", "L", 3, 1, "B", "C", 7), ("visit_type", "New", 1, 1, "A", "C", 9),
+    ]
+
+
+def test_predictions_are_sent_to_the_rows(spark):
+    """Rows aren't shuffled to get their predictions, however large Spark takes an unmeasured table to be."""
+    from sojourn.plans.blend import attach_predictions
+
+    rows = spark.createDataFrame(
+        [("1", "L", "Smith", "New", "A", 5)],
+        "case_id string, location string, doctor string, visit_type string, state string, duration long",
+    )
+    predictions = spark.createDataFrame(
+        [("location", "L", "A", 1.0), ("doctor", "Smith", "A", 2.0), ("visit_type", "New", "A", 3.0)],
+        "pred_var string, pred_val string, state string, predicted_duration double",
+    )
+    found = attach_predictions(rows, predictions)
+    assert [tuple(r) for r in found.collect()] == [("1", "L", "Smith", "New", "A", 5, 1.0, 2.0, 3.0)]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("n, draws", [(1, 0), (2, 1), (5, 2), (10, 3), (15, 4), (25, 8), (35, 10)])
 def test_bootstrap_sizes(spark, n, draws):
     cases = spark.createDataFrame([("doctor", "Smith", f"case{i}") for i in range(n)],
