@@ -25,8 +25,8 @@ REPLICATE = ["pred_var", "pred_val", "replicate"]
 
 
 def transitions_table(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
-    """The transitions, materialized once because every chain job reads them several times."""
-    return materialize(transitions_frame(FlowTables(spark, tables_dir), spec))
+    """The transitions, stored once because every chain job reads them several times, each time other columns."""
+    return stored(transitions_frame(FlowTables(spark, tables_dir), spec), "transitions")
 
 
 # ---------------------------------------------------------------- global chain
@@ -257,14 +257,14 @@ class BootstrapModels:
 
     def __init__(self, trans: DataFrame, spec: FlowSpec = DEFAULT_SPEC):
         self.spec = spec
-        cases = materialize(sp.segment_rows(trans, spec).select(*SEGMENT, "case_id").distinct())
+        cases = stored(sp.segment_rows(trans, spec).select(*SEGMENT, "case_id").distinct(), "segment-cases")
         self.sizes = materialize(
             cases.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("n_cases")).withColumn(
                 "n_draws", sp.draw_count(F.col("n_cases"), spec.sample_fraction)
             )
         )
-        drawn = sp.drawn_rows(trans, sp.bootstrap_cases(cases, spec), spec)
-        edges = mk.edge_counts(drawn, REPLICATE, weight="weight")
+        drawn = sp.drawn_rows(trans, sp.case_weights(cases, spec), spec)
+        edges = mk.replicate_edges(drawn, SEGMENT, spec.n_replicates)
         self.chains = mk.fit_chains(edges, REPLICATE, spec)
         self.keys = self.sizes.select(
             *SEGMENT, F.explode(F.sequence(F.lit(0), F.lit(spec.n_replicates - 1))).alias("replicate")

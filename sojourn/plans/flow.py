@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.functions.lineage import materialize, stored
+from sojourn.functions.lineage import stored
 from sojourn.operators import events as ev
 from sojourn.operators.spellings import completed_by_repair, right_spellings
 from sojourn.operators.transitions import TRANSITION_COLUMNS
@@ -44,7 +44,7 @@ def event_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def step_successors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current event paired with every event of its case's next step (NULLs for the last step)."""
     t = FlowTables(spark, tables_dir)
-    stepped = materialize(ev.local_steps(decoded_events(t).select("id", "case_id", "state", "event_time")))
+    stepped = ev.local_steps(stored(decoded_events(t).select("id", "case_id", "state", "event_time"), "events"))
     pairs = ev.successor_pairs(stepped)
     return pairs.select(
         "id", "case_id", "state", "event_time", "successor_id", "successor_state", "successor_time"

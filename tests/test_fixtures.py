@@ -205,6 +205,19 @@ def test_draws_take_the_transitions_of_their_segment(spark):
     ]
 
 
+def test_replicates_are_counted_in_one_pass(spark):
+    """A transition meets its case once, with the case's weights in all replicates."""
+    drawn = spark.createDataFrame(
+        [("Smith", [2, 0, 1], "A", "B", 5), ("Smith", [0, 0, 3], "A", "B", 7)],
+        "pred_val string, weights array<long>, state string, next_state string, duration long",
+    )
+    edges = mk.replicate_edges(drawn, ["pred_val"], 3)
+    assert sorted(tuple(r) for r in edges.collect()) == [("Smith", 0, "A", "B", 2, 10), ("Smith", 2, "A", "B", 4, 26)]
+    cases = spark.createDataFrame([("doctor", "Smith", f"case{i}") for i in range(10)], "pred_var string, pred_val string, case_id string")
+    weights = [r.weights for r in sp.case_weights(cases).collect()]
+    assert len(weights) <= 10 and [sum(w) for w in zip(*weights)] == [3] * 10
+
+
 def test_predictions_are_sent_to_the_rows(spark):
     """Rows aren't shuffled to get their predictions, however large Spark takes an unmeasured table to be."""
     from sojourn.plans.blend import attach_predictions
