@@ -140,7 +140,7 @@ def training_rows(split: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
 
 def lasso_cv_error(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
     """Per state and penalty, the five-fold cross-validated mean squared error on training rows."""
-    split = materialize(split_frame(full_regression_frame(spark, tables_dir, spec), spec))
+    split = stored(split_frame(full_regression_frame(spark, tables_dir, spec), spec), "split")
     return ls.lasso_table(training_rows(split, spec), _features(spec), list(spec.predictors), "cv", spec,
                           fold="fold")
 
@@ -165,7 +165,7 @@ def state_fits(split: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
 
 def lasso_state_fit(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
     """Per state, the cross-validated non-negative Lasso blend and its training and test scores."""
-    split = materialize(split_frame(full_regression_frame(spark, tables_dir, spec), spec))
+    split = stored(split_frame(full_regression_frame(spark, tables_dir, spec), spec), "split")
     return state_fits(split, spec).select(
         "state", "alpha", "intercept", *[f"w_{p}" for p in spec.predictors],
         "r2_train", "r2_test", "mae_train", "mae_test",
@@ -174,7 +174,7 @@ def lasso_state_fit(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAU
 
 def blend_predictions(spark: SparkSession, tables_dir: str, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
     """Blended expected minutes for every regression row of a fitted state, beside the observed minutes."""
-    split = materialize(split_frame(full_regression_frame(spark, tables_dir, spec), spec))
+    split = stored(split_frame(full_regression_frame(spark, tables_dir, spec), spec), "split")
     fits = state_fits(split, spec).select("state", "intercept", *[f"w_{p}" for p in spec.predictors])
     pred = ls.predict(split, fits, _features(spec), list(spec.predictors))
     return pred.select("case_id", *spec.predictors, "state", "split", "duration", "predicted")
@@ -185,7 +185,7 @@ METRIC_COLUMNS = ["state", "n_train", "n_test", "r2_train", "r2_test", "mae_trai
 
 def evaluation_metrics(trans: DataFrame, spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per state with regression rows: sizes, and R-squared and MAE per split (NULL if unfitted)."""
-    split = materialize(split_frame(bagged_frame(trans, spec), spec))
+    split = stored(split_frame(bagged_frame(trans, spec), spec), "split")
     sizes = split.groupBy("state").agg(
         F.sum((F.col("split") == "train").cast("long")).alias("n_train"),
         F.sum((F.col("split") == "test").cast("long")).alias("n_test"),
