@@ -40,19 +40,21 @@ def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> D
     )
 
 
-def follow(feed: DataFrame, out_dir: str, apply: Callable[[CurrentRows, int], None]) -> None:
+def follow(feed: DataFrame, columns: tuple[str, ...], out_dir: str, apply: Callable[[CurrentRows, int], None]) -> None:
     """Merge all input available now into current events, resuming where the last run stopped.
 
     `apply` is called after every merge with the table of current events and the number of the batch.
+    Of the events only `columns` are read and kept, besides their id and the time they were recorded.
     """
-    current = CurrentRows(feed.sparkSession, f"{out_dir}/events", FLOW_EVENTS_SCHEMA)
+    schema = T.StructType([f for f in FLOW_EVENTS_SCHEMA if f.name in ("id", "recorded_at", *columns)])
+    current = CurrentRows(feed.sparkSession, f"{out_dir}/events", schema)
 
     def sink(rows: DataFrame, batch: int) -> None:
         current.merge(rows, batch)
         apply(current, batch)
 
     q = (
-        feed.writeStream.outputMode("append")
+        feed.select(schema.fieldNames()).writeStream.outputMode("append")
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .foreachBatch(sink)
         .trigger(availableNow=True)
@@ -93,7 +95,7 @@ def live_state_counts(spark: SparkSession, feed: DataFrame, flow_types: DataFram
         )
         table.write(merged.where("n_events != 0"), batch)
 
-    follow(feed, out_dir, apply)
+    follow(feed, ("event_time", "flow_type_id"), out_dir, apply)
     return table.read()
 
 
@@ -124,6 +126,8 @@ class TransitionsTable:
     for all encounters; which of these are complete is decided on reading.
     """
 
+    COLUMNS = ("encounter_number", "event_time", "flow_type_id", "doctor_id", "visit_type_id", "location_pod_id", "date_id")
+
     def __init__(self, spark: SparkSession, path: str, lookups: dict[str, DataFrame], spec: FlowSpec = DEFAULT_SPEC):
         self.lookups, self.spec = lookups, spec
         self.events = BucketTable(spark, f"{path}/days", DAY_EVENTS_SCHEMA, MONTH)
@@ -184,7 +188,7 @@ def transitions_table(spark: SparkSession, feed: DataFrame, lookups: dict[str, D
                       spec: FlowSpec = DEFAULT_SPEC) -> DataFrame:
     """Maintain the transitions table; only the encounters' days that a micro-batch touches are made anew."""
     table = TransitionsTable(spark, out_dir, lookups, spec)
-    follow(feed, out_dir, table.apply)
+    follow(feed, TransitionsTable.COLUMNS, out_dir, table.apply)
     return table.read()
 
 
@@ -261,5 +265,5 @@ def length_of_stay(spark: SparkSession, feed: DataFrame, visit_types: DataFrame,
         sums.write(held.join(delta.select(key), key, "left_anti").unionByName(after), buckets, batch)
         table.write(merged.where("n_cases != 0"), batch)
 
-    follow(feed, out_dir, apply)
+    follow(feed, ("encounter_number", "visit_type_id", "appointment_time", "minutes"), out_dir, apply)
     return with_all_types(table.read(), ["stay"], weight="n_cases").select("stay", "visit_type", "n_cases")

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from sojourn.operators.events import current_versions
 from sojourn.plans import chains, incremental
+from sojourn.streaming import jobs
 from sojourn.streaming.buckets import BucketTable
 from sojourn.streaming.upsert import CurrentEventsTable, upsert_days
 
@@ -134,3 +135,12 @@ def test_a_bucket_is_written_by_one_task(spark, tmp_path):
     table.write(spark.range(300).repartition(8), [0, 1, 2], 0)
     assert len(list(tmp_path.glob("rows/batch=0/_bucket=*/*.parquet"))) == 3
     assert sorted(r.id for r in table.read([1, 2]).collect()) == list(range(100, 300))
+
+
+def test_live_counts_keep_only_the_columns_they_need(spark, tmp_path):
+    frame(spark, "flow_events", FEED).write.parquet(str(tmp_path / "feed"))
+    types = frame(spark, "flow_types", [(1, "Arrived")])
+    counts = jobs.live_state_counts(spark, jobs.read_feed(spark, str(tmp_path / "feed")), types, str(tmp_path / "out"))
+    assert as_set(counts) == [(ts("2016-01-01 09:00:00"), "Arrived", 2), (ts("2016-01-01 10:00:00"), "Arrived", 1)]
+    kept = spark.read.parquet(str(tmp_path / "out/events/current/rows")).columns
+    assert set(kept) == {"id", "event_time", "flow_type_id", "recorded_at", "batch", "_bucket"}
