@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from sojourn.functions.scalar import wall_clock
 from sojourn.operators.events import complete_cases, event_features, local_steps
 from sojourn.operators.transitions import EVENT_COLUMNS, TRANSITION_COLUMNS, paired_transitions
-from sojourn.functions.lineage import materialize
+from sojourn.functions.lineage import materialize, stored
 from sojourn.plans.stays import with_all_types
 from sojourn.sources.tables import FLOW_EVENTS_SCHEMA
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
@@ -250,19 +250,24 @@ def length_of_stay(spark: SparkSession, feed: DataFrame, visit_types: DataFrame,
         counted = differences(current.changes(batch)).where(
             F.col("appointment_time") >= wall_clock(spec.report_since)
         ).join(vis, "visit_type_id")
-        delta = materialize(added(counted.select(
+        delta = stored(added(counted.select(
             *key, (F.coalesce("minutes", F.lit(0)) * F.col("sign")).cast("long").alias("minutes"),
             (F.col("minutes").isNotNull().cast("long") * F.col("sign")).alias("known"),
-        )))
+        )), "changed-stays")
         buckets = sums.touched(delta)
-        held = sums.read(buckets, before=batch)
-        before = held.join(delta.select(key), key, "left_semi")
-        after = added(before.unionByName(delta)).where("known > 0")
-        moved = _kept_stays(before, -1).unionByName(_kept_stays(after, 1))
+        # The sums as they were and as they are now, side by side.
+        held = sums.read(buckets, before=batch).select(*key, "minutes", "known", F.struct("minutes", "known").alias("held"))
+        both = stored(held.unionByName(delta, allowMissingColumns=True).groupBy(*key).agg(
+            F.sum("minutes").alias("minutes"), F.sum("known").alias("known"),
+            F.sum("held.minutes").alias("held_minutes"), F.sum("held.known").alias("held_known"),
+        ), "merged-stays")
+        changed = both.where("not (held_minutes <=> minutes and held_known <=> known)")
+        before = changed.select(*key, F.col("held_minutes").alias("minutes"), F.col("held_known").alias("known"))
+        moved = _kept_stays(before, -1).unionByName(_kept_stays(changed, 1))
         merged = table.read(before=batch).unionByName(moved).groupBy("stay", "visit_type").agg(
             F.sum("n_cases").alias("n_cases")
         )
-        sums.write(held.join(delta.select(key), key, "left_anti").unionByName(after), buckets, batch)
+        sums.write(both.where("known > 0"), buckets, batch)
         table.write(merged.where("n_cases != 0"), batch)
 
     follow(feed, ("encounter_number", "visit_type_id", "appointment_time", "minutes"), out_dir, apply)

@@ -144,3 +144,16 @@ def test_live_counts_keep_only_the_columns_they_need(spark, tmp_path):
     assert as_set(counts) == [(ts("2016-01-01 09:00:00"), "Arrived", 2), (ts("2016-01-01 10:00:00"), "Arrived", 1)]
     kept = spark.read.parquet(str(tmp_path / "out/events/current/rows")).columns
     assert set(kept) == {"id", "event_time", "flow_type_id", "recorded_at", "batch", "_bucket"}
+
+
+def test_a_corrected_stay_moves_its_count(spark, tmp_path):
+    """The second delivery corrects a stay of 12 minutes to 14 and adds another of 5."""
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    types = frame(spark, "visit_types", [(1, "New")])
+    found = []
+    for delivery in (FEED[:4], FEED[4:]):
+        frame(spark, "flow_events", delivery).coalesce(1).write.mode("append").parquet(feed)
+        found.append(as_set(jobs.length_of_stay(spark, jobs.read_feed(spark, feed), types, out)))
+    assert [[r for r in rows if r[1] == "New"] for rows in found] == [[(5, "New", 1), (12, "New", 1)], [(5, "New", 2), (14, "New", 1)]]
+    kept = spark.read.parquet(f"{out}/events/current/rows").columns
+    assert not {"doctor_id", "location_pod_id", "date_id", "patient_id"} & set(kept)
