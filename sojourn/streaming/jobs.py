@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from sojourn.functions.scalar import wall_clock
 from sojourn.operators.events import complete_cases, event_features, local_steps
 from sojourn.operators.transitions import EVENT_COLUMNS, TRANSITION_COLUMNS, paired_transitions
-from sojourn.functions.lineage import materialize, stored
+from sojourn.functions.lineage import stored
 from sojourn.plans.stays import with_all_types
 from sojourn.sources.tables import FLOW_EVENTS_SCHEMA
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
@@ -142,7 +142,7 @@ class TransitionsTable:
         )
 
     def apply(self, current: CurrentRows, batch: int) -> None:
-        changed = materialize(self.placed(differences(current.changes(batch))))
+        changed = stored(self.placed(differences(current.changes(batch))), "changed-events")
         touched = changed.select(CASE_DAY).distinct()
         months = self.events.touched(touched)
         held = self.events.read(months, before=batch).join(changed.select("id"), "id", "left_anti")
@@ -158,19 +158,19 @@ class TransitionsTable:
         ).groupBy(CASE_DAY).agg(F.max("held").alias("held"), F.max("touched").alias("touched"))
         order = Window.partitionBy("case_id").orderBy("_day")
         held_day = F.when(F.col("held"), F.col("_day"))
-        around = materialize(known.withColumns({
+        around = stored(known.withColumns({
             "before": F.last(held_day, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)),
             "after": F.first(held_day, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing)),
-        }))
+        }), "days-around")
         # From the touched days back to the ones before, and on to the days that these lead to.
-        stale = materialize(
+        stale = stored(
             around.where("touched").select("case_id", F.explode(F.array("_day", "before")).alias("_day"))
-            .where("_day is not null").distinct()
+            .where("_day is not null").distinct(), "stale-days"
         )
         following = around.join(stale, CASE_DAY, "left_semi").select("case_id", F.col("after").alias("_day"))
         needed = stale.union(following.where("_day is not null")).distinct()
         events = self.events.read(self.events.touched(needed), before=batch + 1).join(needed, CASE_DAY, "left_semi")
-        stepped = materialize(local_steps(events.drop("_day")))
+        stepped = local_steps(stored(events.drop("_day"), "stale-events"))
         fresh = paired_transitions(stepped, self.spec).join(stale, CASE_DAY, "left_semi")
         tables = (self.lookups[n] for n in ("doctors", "visit_types", "location_pods", "time_periods"))
         months = self.rows.touched(stale)
