@@ -8,7 +8,14 @@ from sojourn.operators import lasso as ls
 from sojourn.operators import markov as mk
 from sojourn.operators import outliers as ol
 from sojourn.operators import sampling as sp
-from sojourn.operators.events import current_versions, decode_states
+from sojourn.operators.events import (
+    complete_cases,
+    current_versions,
+    decode_states,
+    endpoint_counts,
+    local_steps,
+    successor_pairs,
+)
 from sojourn.operators.transitions import transitions
 from sojourn.plans import chains, stays
 from sojourn.spec import DEFAULT_SPEC
@@ -189,6 +196,34 @@ def test_seeded_hash(spark):
     assert got == 1056994697073940307
 
 
+def test_complete_cases_take_one_grouping(spark):
+    """Cases with two endpoint rows and one visit type are found by a single shuffle."""
+    visits = {
+        "both": [("Arrived", 1), ("Check-out", 1), ("Exam", 2)], "twice": [("Arrived", 1), ("Arrived", 1), ("Check-out", 1)],
+        "mixed": [("Arrived", 1), ("Check-out", 2)], "open": [("Arrived", 1)], "untyped": [("Arrived", None), ("Check-out", None)],
+        "half typed": [("Arrived", 1), ("Check-out", None)], "arrivals": [("Arrived", 1), ("Arrived", None)],
+        "three": [("Arrived", 1), ("Arrived", None), ("Check-out", 1)],
+    }
+    rows = [(case, *end) for case, ends in visits.items() for end in ends]
+    events = spark.createDataFrame(rows, "case_id string, state string, visit_type_id long")
+    counted = endpoint_counts(events).where("n_endpoint_rows = 2 and n_visit_types = 1")
+    found = complete_cases(events)
+    assert {r.case_id for r in found.collect()} == {r.case_id for r in counted.collect()} == {"both", "twice", "half typed", "arrivals"}
+    assert found._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2
+
+
+def test_next_day_is_looked_up_without_ranking_events(spark):
+    """A day's last event is followed by all tied events that begin the case's next day."""
+    rows = [
+        (1, "x", "A", ts("2016-05-01 09:00:00")), (2, "x", "B", ts("2016-05-01 10:00:00")), (3, "x", "C", ts("2016-05-04 08:00:00")),
+        (4, "x", "D", ts("2016-05-04 08:00:00")), (5, "x", "E", ts("2016-05-04 09:00:00")), (6, "y", "A", ts("2016-05-04 08:00:00")),
+    ]
+    events = spark.createDataFrame(rows, "id long, case_id string, state string, event_time timestamp_ntz")
+    pairs = successor_pairs(local_steps(events))
+    assert sorted((r.id, r.successor_id or 0) for r in pairs.collect()) == [(1, 2), (2, 3), (2, 4), (3, 5), (4, 5), (5, 0), (6, 0)]
+    assert "WindowGroupLimit" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_draws_take_the_transitions_of_their_segment(spark):
     """A case drawn for one doctor brings only that doctor's transitions, as often as it was drawn."""
     trans = spark.createDataFrame(
