@@ -257,13 +257,9 @@ class BootstrapModels:
 
     def __init__(self, trans: DataFrame, spec: FlowSpec = DEFAULT_SPEC):
         self.spec = spec
-        cases = stored(sp.segment_rows(trans, spec).select(*SEGMENT, "case_id").distinct(), "segment-cases")
-        self.sizes = materialize(
-            cases.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("n_cases")).withColumn(
-                "n_draws", sp.draw_count(F.col("n_cases"), spec.sample_fraction)
-            )
-        )
-        drawn = sp.drawn_rows(trans, sp.case_weights(cases, spec), spec)
+        numbered = sp.numbered_cases(sp.segment_rows(trans, spec).select(*SEGMENT, "case_id").distinct(), spec)
+        self.sizes = materialize(sp.segment_draws(numbered, spec))
+        drawn = sp.drawn_rows(trans, sp.numbered_weights(numbered, spec), spec)
         edges = mk.replicate_edges(drawn, SEGMENT, spec.n_replicates)
         self.chains = mk.fit_chains(edges, REPLICATE, spec)
         self.keys = self.sizes.select(

@@ -224,6 +224,12 @@ def test_next_day_is_looked_up_without_ranking_events(spark):
     assert "WindowGroupLimit" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_segment_sizes_follow_from_the_numbered_cases(spark):
+    cases = [("doctor", "Smith", f"case{i}") for i in range(15)] + [("location", "L", "case0")]
+    numbered = sp.numbered_cases(spark.createDataFrame(cases, "pred_var string, pred_val string, case_id string"))
+    assert sorted(tuple(r) for r in sp.segment_draws(numbered).collect()) == [("doctor", "Smith", 15, 4), ("location", "L", 1, 0)]
+
+
 def test_draws_take_the_transitions_of_their_segment(spark):
     """A case drawn for one doctor brings only that doctor's transitions, as often as it was drawn."""
     trans = spark.createDataFrame(
