@@ -246,6 +246,17 @@ def test_draws_take_the_transitions_of_their_segment(spark):
     ]
 
 
+def test_drawn_cases_are_sorted_by_a_hash(spark):
+    """Case ids that begin alike aren't compared letter by letter to tell them apart."""
+    trans = spark.createDataFrame(
+        [("1", "L", "Smith", "New", "A", "B", 5)],
+        "case_id string, location string, doctor string, visit_type string, state string, next_state string, duration long",
+    )
+    draws = spark.createDataFrame([("doctor", "Smith", "1", [1])], "pred_var string, pred_val string, case_id string, weights array<long>")
+    plan = sp.drawn_rows(trans, draws.hint("merge"))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [xxhash64(case_id" in plan
+
+
 def test_replicates_are_counted_in_one_pass(spark):
     """A transition meets its case once, with the case's weights in all replicates."""
     drawn = spark.createDataFrame(
