@@ -145,7 +145,7 @@ class TransitionsTable:
         changed = stored(self.placed(differences(current.changes(batch))), "changed-events")
         touched = changed.select(CASE_DAY).distinct()
         months = self.events.touched(touched)
-        held = self.events.read(months, before=batch).join(changed.select("id"), "id", "left_anti")
+        held = self.events.read(months, before=batch).join(current.replaced(batch), "id", "left_anti")
         now = changed.where("sign = 1").select(DAY_EVENTS_SCHEMA.fieldNames())
         self.events.write(held.unionByName(now), months, batch)
 

@@ -61,6 +61,16 @@ def test_upsert_reads_as_before_a_merge(spark, tmp_path):
     assert as_of == {1: 5, 2: 7}
 
 
+def test_only_ids_with_an_earlier_version_are_replaced(spark, tmp_path):
+    """New ids, and rows without one, need no search among the stored rows."""
+    table = upsert_days(spark, frame(spark, "flow_events", FEED), str(tmp_path / "t"), days_at_once=1)
+    assert [as_set(table.rows.replaced(batch)) for batch in range(3)] == [[], [(2,)], []]
+    nameless = row(None, "a", "2016-01-04 09:00:00", "2016-01-04 09:01:00")
+    table.apply(frame(spark, "flow_events", [nameless, nameless]), 3, dt.date(2016, 1, 4))
+    assert as_set(table.rows.replaced(3)) == []
+    assert as_set(table.read()) == as_set(current_versions(frame(spark, "flow_events", FEED)))
+
+
 def test_merge_writes_only_the_buckets_it_touches(spark, tmp_path):
     rows = [row(i, "a", "2016-01-01 09:00:00", "2016-01-01 09:01:00") for i in (1, 150_000, 950_000)]
     table = upsert_days(spark, frame(spark, "flow_events", rows), str(tmp_path / "t"))
