@@ -143,7 +143,7 @@ class TransitionsTable:
 
     def apply(self, current: CurrentRows, batch: int) -> None:
         changed = stored(self.placed(differences(current.changes(batch))), "changed-events")
-        touched = changed.select(CASE_DAY).distinct()
+        touched = stored(changed.select(CASE_DAY).distinct(), "touched-days")
         months = self.events.touched(touched)
         held = self.events.read(months, before=batch).join(current.replaced(batch), "id", "left_anti")
         now = changed.where("sign = 1").select(DAY_EVENTS_SCHEMA.fieldNames())
@@ -153,22 +153,17 @@ class TransitionsTable:
         days = self.events.read(before=batch + 1).select(CASE_DAY).join(
             touched.select("case_id").distinct(), "case_id", "left_semi"
         )
-        known = days.withColumns({"held": F.lit(True), "touched": F.lit(False)}).unionByName(
-            touched.withColumns({"held": F.lit(False), "touched": F.lit(True)})
-        ).groupBy(CASE_DAY).agg(F.max("held").alias("held"), F.max("touched").alias("touched"))
+        known = days.withColumn("touched", F.lit(False)).unionByName(touched.withColumn("touched", F.lit(True))).groupBy(
+            CASE_DAY
+        ).agg(F.max("touched").alias("touched"))
         order = Window.partitionBy("case_id").orderBy("_day")
-        held_day = F.when(F.col("held"), F.col("_day"))
-        around = stored(known.withColumns({
-            "before": F.last(held_day, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)),
-            "after": F.first(held_day, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing)),
-        }), "days-around")
-        # From the touched days back to the ones before, and on to the days that these lead to.
-        stale = stored(
-            around.where("touched").select("case_id", F.explode(F.array("_day", "before")).alias("_day"))
-            .where("_day is not null").distinct(), "stale-days"
-        )
-        following = around.join(stale, CASE_DAY, "left_semi").select("case_id", F.col("after").alias("_day"))
-        needed = stale.union(following.where("_day is not null")).distinct()
+        # The day before a touched one leads to it, or past it if it is empty now. So these two are
+        # made anew, for which the day after them is needed as well.
+        needed = stored(known.withColumns({
+            "stale": F.col("touched") | F.lead("touched", 1, False).over(order),
+            "follows": F.lag("touched", 1, False).over(order),
+        }).where("stale or follows"), "days-around")
+        stale = needed.where("stale").select(CASE_DAY)
         events = self.events.read(self.events.touched(needed), before=batch + 1).join(needed, CASE_DAY, "left_semi")
         stepped = local_steps(stored(events.drop("_day"), "stale-events"))
         fresh = paired_transitions(stepped, self.spec).join(stale, CASE_DAY, "left_semi")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sojourn.operators.events import current_versions
-from sojourn.plans import chains, incremental
+from sojourn.plans import chains, flow, incremental
+from sojourn.sources.tables import SCHEMAS
 from sojourn.streaming import jobs
 from sojourn.streaming.buckets import BucketTable
 from sojourn.streaming.upsert import CurrentEventsTable, upsert_days
@@ -139,6 +140,35 @@ def test_model_refresh_after_a_stop_and_a_moved_event(spark, tmp_path):
     assert ("doctor", "Okafor", "Arrived", 25.0) in found
 
 
+def test_days_around_changed_events(spark, tmp_path, monkeypatch):
+    """Corrections empty two days in the middle of an encounter, so the day before leads past them."""
+    def on(i, enc, day, flow, recorded="2016-01-05 09:00:00"):
+        return row(i, enc, f"2016-01-{day:02d} 09:00:00", recorded, flow=flow)
+
+    first = [on(1, "a", 1, 1), on(2, "a", 2, 2), on(3, "a", 3, 1), on(4, "a", 4, 3), on(4, "a", 4, 3),
+             on(5, "b", 1, 1), on(6, "b", 4, 3), on(7, None, 2, 1)]
+    later = "2016-01-06 09:00:00"
+    second = [on(2, "b", 2, 2, later), on(3, "b", 2, 2, later), on(7, None, 3, 1, later)]
+    folder = lookup_tables(spark, tmp_path / "tables", [*first, *second])
+    lookups = {n: spark.read.schema(SCHEMAS[n]).parquet(f"{folder}/{n}.parquet") for n in incremental.LOOKUPS}
+    read, keep = [], jobs.stored
+
+    def stored(df, name):
+        if name == "days-around":
+            read.extend(df.inputFiles())
+        return keep(df, name)
+
+    monkeypatch.setattr(jobs, "stored", stored)
+    feed = str(tmp_path / "feed")
+    for delivery in (first, second):
+        frame(spark, "flow_events", delivery).coalesce(1).write.mode("append").parquet(feed)
+        found = jobs.transitions_table(spark, jobs.read_feed(spark, feed), lookups, str(tmp_path / "out"))
+    assert as_set(found) == as_set(flow.transitions(spark, folder))
+    assert {(r.case_id, r.state, r.next_state, r.duration) for r in found.collect()} >= {("a", "Arrived", "Check-out", 3 * 1440)}
+    # The changed days are listed once; their events aren't read again.
+    assert read and not [f for f in read if "changed-events" in f]
+
+
 def test_a_bucket_is_written_by_one_task(spark, tmp_path):
     """Otherwise the number of files grows with tasks times buckets."""
     table = BucketTable(spark, str(tmp_path), T.StructType([T.StructField("id", T.LongType())]), "floor(id / 100)")
