@@ -26,7 +26,7 @@ from sojourn.functions.lineage import stored
 from sojourn.plans.stays import with_all_types
 from sojourn.sources.tables import FLOW_EVENTS_SCHEMA
 from sojourn.spec import DEFAULT_SPEC, FlowSpec
-from sojourn.streaming.buckets import BucketTable, CurrentRows
+from sojourn.streaming.buckets import BucketTable, CurrentRows, differences
 from sojourn.streaming.sinks import VersionedTable
 
 
@@ -63,12 +63,6 @@ def follow(feed: DataFrame, columns: tuple[str, ...], out_dir: str, apply: Calla
     q.awaitTermination()
 
 
-def differences(changes: DataFrame) -> DataFrame:
-    """The rows of changed events with `sign`: -1 as they were before, 1 as they are now."""
-    before = changes.where(F.col("before").isNotNull()).select("before.*", F.lit(-1).alias("sign"))
-    return before.unionByName(changes.select("after.*", F.lit(1).alias("sign")))
-
-
 # ------------------------------------------------------------- hourly counts
 
 COUNT_SCHEMA = T.StructType(

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from sojourn.operators.events import current_versions
 from sojourn.plans import chains, flow, incremental
 from sojourn.sources.tables import SCHEMAS
-from sojourn.streaming import jobs
+from sojourn.streaming import jobs, upsert
 from sojourn.streaming.buckets import BucketTable
 from sojourn.streaming.upsert import CurrentEventsTable, upsert_days
 
@@ -72,6 +72,21 @@ def test_only_ids_with_an_earlier_version_are_replaced(spark, tmp_path):
     assert as_set(table.read()) == as_set(current_versions(frame(spark, "flow_events", FEED)))
 
 
+def test_merges_do_not_read_the_feed_again(spark, tmp_path, monkeypatch):
+    frame(spark, "flow_events", FEED).write.parquet(str(tmp_path / "feed"))
+    read, merge = [], CurrentEventsTable.apply
+
+    def apply(table, rows, batch, last_day):
+        read.append(rows.inputFiles())
+        merge(table, rows, batch, last_day)
+
+    monkeypatch.setattr(CurrentEventsTable, "apply", apply)
+    feed = spark.read.schema(SCHEMAS["flow_events"]).parquet(str(tmp_path / "feed"))
+    table = upsert_days(spark, feed, str(tmp_path / "t"), days_at_once=1)
+    assert len(read) == 3 and not {f for files in read for f in files} & set(feed.inputFiles())
+    assert as_set(table.read()) == as_set(current_versions(feed))
+
+
 def test_merge_writes_only_the_buckets_it_touches(spark, tmp_path):
     rows = [row(i, "a", "2016-01-01 09:00:00", "2016-01-01 09:01:00") for i in (1, 150_000, 950_000)]
     table = upsert_days(spark, frame(spark, "flow_events", rows), str(tmp_path / "t"))
@@ -140,6 +155,17 @@ def test_model_refresh_after_a_stop_and_a_moved_event(spark, tmp_path):
     assert ("doctor", "Okafor", "Arrived", 25.0) in found
 
 
+def test_model_refresh_works_out_transitions_once_per_merge(spark, tmp_path, monkeypatch):
+    """Encounters before and after a merge are worked out together, without a number or twice in the feed too."""
+    calls, work_out = [], upsert.transitions
+    monkeypatch.setattr(upsert, "transitions", lambda *args: calls.append(1) or work_out(*args))
+    odd = [visit(6, None, 9, 0, 1), visit(7, None, 9, 5, 3), VISITS[0]]
+    tables = lookup_tables(spark, tmp_path / "tables", [*VISITS, *odd, MOVED])
+    found = predictions(incremental.run_model_refresh(spark, tables, str(tmp_path / "target"), days_at_once=1))
+    assert len(calls) == 2
+    assert found == predictions(chains.segment_expected_state_duration(spark, tables))
+
+
 def test_days_around_changed_events(spark, tmp_path, monkeypatch):
     """Corrections empty two days in the middle of an encounter, so the day before leads past them."""
     def on(i, enc, day, flow, recorded="2016-01-05 09:00:00"):
